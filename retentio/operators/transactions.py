@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.functions.dates import as_date, months_before, parse_yyyymmdd
+from retentio.functions.dates import as_date, parse_yyyymmdd
 
 RAW_COLUMNS = (
     "msno", "payment_method_id", "payment_plan_days", "plan_list_price", "actual_amount_paid",
@@ -65,11 +65,23 @@ def merge_extracts(*extracts: DataFrame, cutoff: str | _dt.date | None = None) -
     return parsed
 
 
-def _rollup_aggs(cutoff: _dt.date) -> list:
+def cutoff_column(cutoff: str | _dt.date, columns: list[str]) -> F.Column:
+    """The as-of date: a DATE column when ``cutoff`` names one of ``columns`` (one
+    cutoff per row, for several as-of dates in one pass), otherwise a literal."""
+    if isinstance(cutoff, str) and cutoff in columns:
+        return F.col(cutoff)
+    return F.lit(as_date(cutoff))
+
+
+def _keys(cut: DataFrame, cutoff, key: str = "msno") -> list[str]:
+    return [cutoff, key] if isinstance(cutoff, str) and cutoff in cut.columns else [key]
+
+
+def _rollup_aggs(cutoff: F.Column) -> list:
     non_cancel = F.col("is_cancel") == 0
     discounted = (F.col("plan_list_price") - F.col("actual_amount_paid")) > 0
-    window_start = months_before(cutoff, 6)
-    in_window = (F.col("transaction_date") >= window_start) & (F.col("transaction_date") <= F.lit(cutoff))
+    window_start = F.add_months(cutoff, -6)
+    in_window = (F.col("transaction_date") >= window_start) & (F.col("transaction_date") <= cutoff)
     return [
         F.count(F.lit(1)).alias("n_transactions_total"),
         F.countDistinct("payment_method_id").alias("n_payment_methods"),
@@ -89,11 +101,11 @@ def _rollup_aggs(cutoff: _dt.date) -> list:
     ]
 
 
-def _finish_rollup(agg: DataFrame, cutoff: _dt.date) -> DataFrame:
+def _finish_rollup(agg: DataFrame, cutoff: F.Column) -> DataFrame:
     n_recent = F.col("_n_recent")
     return agg.withColumns({
         "pct_discounted": F.col("n_discounted_tx").cast("double") / F.col("n_transactions_total").cast("double"),
-        "days_since_last_tx": F.datediff(F.lit(cutoff), F.col("_last_tx")),
+        "days_since_last_tx": F.datediff(cutoff, F.col("_last_tx")),
         "auto_renew_pct": F.coalesce(F.col("_auto_renew_mean"), F.lit(0.0)),
         "auto_renew_current": F.col("_latest.is_auto_renew"),
         "most_recent_plan_days": F.col("_latest.payment_plan_days"),
@@ -105,9 +117,10 @@ def _finish_rollup(agg: DataFrame, cutoff: _dt.date) -> DataFrame:
 
 def transaction_rollup(cut: DataFrame, cutoff: str | _dt.date) -> DataFrame:
     """Per-user counts, amounts, cancellations, discounts, recency and auto-renew share."""
-    c = as_date(cutoff)
-    agg = cut.groupBy("msno").agg(*_rollup_aggs(c))
-    return _finish_rollup(agg, c).select("msno", *ROLLUP_COLUMNS)
+    c = cutoff_column(cutoff, cut.columns)
+    keys = _keys(cut, cutoff)
+    agg = cut.groupBy(*keys).agg(*_rollup_aggs(c))
+    return _finish_rollup(agg, c).select(*keys, *ROLLUP_COLUMNS)
 
 
 def latest_plan(cut: DataFrame) -> DataFrame:
@@ -126,21 +139,22 @@ def latest_plan(cut: DataFrame) -> DataFrame:
 
 def recent_transactions(cut: DataFrame, cutoff: str | _dt.date) -> DataFrame:
     """Non-cancel payments in the six calendar months up to the cutoff; -1 and a flag when none."""
-    c = as_date(cutoff)
+    c = cutoff_column(cutoff, cut.columns)
+    keys = _keys(cut, cutoff)
     in_window = (
         (F.col("is_cancel") == 0)
-        & (F.col("transaction_date") >= months_before(c, 6))
-        & (F.col("transaction_date") <= F.lit(c))
+        & (F.col("transaction_date") >= F.add_months(c, -6))
+        & (F.col("transaction_date") <= c)
     )
     n = F.col("_n")
-    return cut.groupBy("msno").agg(F.count_if(in_window).alias("_n")).select(
-        "msno",
+    return cut.groupBy(*keys).agg(F.count_if(in_window).alias("_n")).select(
+        *keys,
         F.when(n == 0, F.lit(-1).cast("bigint")).otherwise(n).alias("n_transactions_6m"),
         F.when(n == 0, 1).otherwise(0).alias("no_recent_tx_flag"),
     )
 
 
-def covered_days(intervals: DataFrame, key: str = "msno", start: str = "start", end: str = "end") -> DataFrame:
+def covered_days(intervals: DataFrame, keys: tuple[str, ...] = ("msno",), start: str = "start", end: str = "end") -> DataFrame:
     """Number of distinct days covered by half-open ``[start, end)`` date intervals, per key.
 
     Overlapping, nested and touching intervals merge; an interval whose end is on
@@ -150,25 +164,26 @@ def covered_days(intervals: DataFrame, key: str = "msno", start: str = "start",
     summed per (key, day) before the per-key sweep, so the sweep sees at most one
     row per distinct date of a key however many intervals a hot key has.
     """
+    keys = list(keys)
     valid = intervals.where(F.col(end) > F.col(start))
     events = (
         valid.select(
-            F.col(key),
+            *keys,
             F.explode(F.array(
                 F.struct(F.col(start).alias("day"), F.lit(1).alias("delta")),
                 F.struct(F.col(end).alias("day"), F.lit(-1).alias("delta")),
             )).alias("e"),
         )
-        .groupBy(key, F.col("e.day").alias("day"))
+        .groupBy(*keys, F.col("e.day").alias("day"))
         .agg(F.sum("e.delta").alias("delta"))
     )
-    w = Window.partitionBy(key).orderBy("day")
+    w = Window.partitionBy(*keys).orderBy("day")
     swept = events.select(
-        key, "day",
+        *keys, "day",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("open"),
         F.lead("day").over(w).alias("next_day"),
     )
-    return swept.groupBy(key).agg(
+    return swept.groupBy(*keys).agg(
         F.sum(F.when(F.col("open") > 0, F.datediff("next_day", "day")).otherwise(0)).cast("bigint").alias("total_membership_days")
     )
 
@@ -190,18 +205,23 @@ def membership_tenure(cut: DataFrame) -> DataFrame:
 def transaction_features(cut: DataFrame, cutoff: str | _dt.date) -> DataFrame:
     """The sixteen per-user payment features as of ``cutoff``.
 
+    ``cutoff`` is a date, or the name of a DATE column holding one as-of date per
+    row; then the key is (cutoff, msno) and each row must be dated on or before
+    its own cutoff, so several as-of dates are computed in one pass.
+
     The rollup, latest plan and recent-window count are one fused aggregation
     over ``msno``; tenure is a sweep over pre-aggregated interval events. The two
     per-user results are joined on the key they are both partitioned by.
     """
-    c = as_date(cutoff)
-    agg = _finish_rollup(cut.groupBy("msno").agg(*_rollup_aggs(c)), c)
+    c = cutoff_column(cutoff, cut.columns)
+    keys = _keys(cut, cutoff)
+    agg = _finish_rollup(cut.groupBy(*keys).agg(*_rollup_aggs(c)), c)
     days = covered_days(cut.select(
-        "msno",
+        *keys,
         F.col("transaction_date").alias("start"),
         F.col("membership_expire_date").alias("end"),
-    ))
-    joined = agg.join(days, "msno", "left").withColumn(
+    ), keys=tuple(keys))
+    joined = agg.join(days, keys, "left").withColumn(
         "total_membership_days", F.coalesce("total_membership_days", F.lit(0).cast("bigint"))
     )
-    return joined.select("msno", *FEATURE_COLUMNS)
+    return joined.select(*keys, *FEATURE_COLUMNS)

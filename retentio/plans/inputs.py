@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio import DEFAULT_CUTOFF
@@ -37,6 +39,14 @@ def cohort_scores(spark: SparkSession, data_dir: str, threshold: float = 0.30, c
     )
 
 
+def state_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of a job that keeps state between runs (skip markers, ledgers, stream
+    checkpoints), kept apart for each input folder so that state built from one
+    set of tables is never applied to another."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/{name}/{tag}"
+
+
 def store(spark: SparkSession, df: DataFrame, name: str, **kwargs) -> DataFrame:
     """Store ``df`` as table ``name`` under the session's output folder, replacing any
     earlier copy, and return it read back from storage."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import reports, value
-from retentio.plans.inputs import cohort_scores, raw
+from retentio.plans.inputs import COHORT_CTE, EXPECTED_MONTHS_SQL, SUMMARY_CTE, cohort_scores, raw
 from retentio.plans.value import segment_summary
 
 
@@ -60,3 +60,87 @@ def retention_cohort_roi(spark: SparkSession, data_dir: str, threshold: float =
         "n_flagged", "avg_ltv_12m", "n_contacted", "n_saved", "revenue_saved_ntd", "cost_ntd",
         "net_roi_ntd", "roi_multiple",
     )
+
+
+# Reference SQL (DuckDB) for the campaign jobs; see retentio.plans.inputs.
+
+_ROI_NTD = """
+SELECT segment, segment_name, n_flagged, avg_ltv_12m, n_contacted, n_saved,
+       n_saved * avg_ltv_12m AS revenue_saved_ntd, n_contacted * 100.0 AS cost_ntd,
+       n_saved * avg_ltv_12m - n_contacted * 100.0 AS net_roi_ntd,
+       CASE WHEN n_contacted = 0 THEN NULL ELSE round_even(n_saved * avg_ltv_12m / (n_contacted * 100.0), 2) END AS roi_multiple
+FROM (
+    SELECT *, CAST(floor(n_contacted * CAST(0.30 AS DOUBLE)) AS BIGINT) AS n_saved
+    FROM (SELECT *, CAST(floor(n_flagged * CAST(0.15 AS DOUBLE)) AS BIGINT) AS n_contacted FROM summary)
+)"""
+
+CAMPAIGN_ROI_BY_SEGMENT_SQL = "WITH " + SUMMARY_CTE + """,
+roi AS (""" + _ROI_NTD + """)
+SELECT *, CAST(row_number() OVER (ORDER BY net_roi_ntd DESC, segment) AS INTEGER) AS roi_rank FROM roi"""
+
+_SCENARIOS = """,
+scen AS (
+    SELECT g.scenario_id, s.segment, s.n_flagged, c.n_contacted, c.n_saved, s.avg_ltv_12m, g.cost_usd
+    FROM campaign_scenarios g CROSS JOIN summary s,
+    LATERAL (SELECT CAST(floor(s.n_flagged * (g.reach_pct / 100.0)) AS BIGINT) AS n_contacted) c0,
+    LATERAL (SELECT c0.n_contacted, CAST(floor(c0.n_contacted * (g.response_pct / 100.0)) AS BIGINT) AS n_saved) c
+),
+scen_roi AS (
+    SELECT scenario_id, segment, n_flagged, n_contacted, n_saved,
+           round_even(n_saved * avg_ltv_12m / 30, 0) AS revenue_saved_usd,
+           CAST(n_contacted * cost_usd AS DOUBLE) AS cost_usd_total
+    FROM scen
+),
+roi_usd AS (
+    SELECT scenario_id, segment, n_flagged, n_contacted, n_saved, revenue_saved_usd, cost_usd_total,
+           revenue_saved_usd - cost_usd_total AS net_roi_usd,
+           CASE WHEN cost_usd_total = 0 THEN 0.0 ELSE round_even(revenue_saved_usd / cost_usd_total, 2) END AS roi_multiple
+    FROM scen_roi
+)"""
+
+ROI_SCENARIOS_SQL = "WITH " + SUMMARY_CTE + _SCENARIOS + """
+SELECT scenario_id, segment, n_contacted, n_saved, revenue_saved_usd, cost_usd_total, net_roi_usd, roi_multiple
+FROM roi_usd"""
+
+CAMPAIGN_TOTALS_SQL = "WITH " + SUMMARY_CTE + _SCENARIOS + """
+SELECT scenario_id, CAST(sum(n_flagged) AS BIGINT) AS n_flagged, CAST(sum(n_contacted) AS BIGINT) AS n_contacted,
+       CAST(sum(n_saved) AS BIGINT) AS n_saved, sum(revenue_saved_usd) AS revenue_saved_usd,
+       sum(cost_usd_total) AS cost_usd_total, sum(net_roi_usd) AS net_roi_usd,
+       CASE WHEN sum(cost_usd_total) = 0 THEN 0.0 ELSE sum(revenue_saved_usd) / sum(cost_usd_total) END AS overall_multiple,
+       (CASE WHEN sum(cost_usd_total) = 0 THEN 0.0 ELSE sum(revenue_saved_usd) / sum(cost_usd_total) END) >= 1 AS break_even,
+       count(*) FILTER (WHERE roi_multiple >= 1) AS n_segments_break_even
+FROM roi_usd GROUP BY scenario_id"""
+
+RANK_SEGMENTS_SQL = "WITH " + SUMMARY_CTE + """,
+roi AS (""" + _ROI_NTD + """),
+metrics AS (
+    SELECT 'actual_churn_rate' AS metric, s.segment, s.actual_churn_rate AS value FROM summary s
+    UNION ALL SELECT 'avg_ltv_12m', s.segment, s.avg_ltv_12m FROM summary s
+    UNION ALL SELECT 'net_roi_ntd', r.segment, r.net_roi_ntd FROM roi r
+    UNION ALL SELECT 'roi_multiple', r.segment, r.roi_multiple FROM roi r
+)
+SELECT metric, segment, value,
+       CAST(row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST, segment) AS INTEGER) AS rank
+FROM metrics"""
+
+ROI_REPORT_SQL = "WITH " + SUMMARY_CTE + _SCENARIOS + """
+SELECT r.segment, s.segment_name AS segment_label, s.n_flagged AS flagged, r.n_contacted AS contacted,
+       r.n_saved AS retained, s.avg_ltv_12m_usd AS avg_ltv_usd,
+       '$' || format('{:,}', CAST(round_even(r.revenue_saved_usd, 0) AS BIGINT)) AS revenue_saved,
+       '$' || format('{:,}', CAST(round_even(r.cost_usd_total, 0) AS BIGINT)) AS cost,
+       '$' || format('{:,}', CAST(round_even(r.net_roi_usd, 0) AS BIGINT)) AS net_roi,
+       printf('%.1f', round_even(r.roi_multiple, 1)) || '×' AS multiple
+FROM roi_usd r
+JOIN campaign_scenarios g ON g.scenario_id = r.scenario_id AND g.reach_pct = 15 AND g.response_pct = 30 AND g.cost_usd = 3
+JOIN summary s ON s.segment = r.segment"""
+
+RETENTION_COHORT_ROI_SQL = "WITH " + COHORT_CTE.replace("WHEN prob_churn >= 0.30", "WHEN prob_churn >= 0.05") + """,
+summary AS (
+    SELECT segment, segment_name, count(*) AS n_users, avg(is_churn) AS churn_rate,
+           CAST(sum(flagged_0_30) AS BIGINT) AS n_flagged,
+           avg(149 * (""" + EXPECTED_MONTHS_SQL + """)) AS avg_ltv_12m
+    FROM (SELECT *, least(greatest(prob_churn, 1e-6), 1 - 1e-6) AS p FROM scores)
+    GROUP BY segment, segment_name
+),
+roi AS (""" + _ROI_NTD.replace("SELECT segment, segment_name, n_flagged,", "SELECT segment, segment_name, n_users, churn_rate, n_flagged,") + """)
+SELECT * FROM roi"""

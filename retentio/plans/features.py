@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from retentio import DEFAULT_CUTOFF
 from retentio.functions.dates import as_date
 from retentio.operators import activity, matrix, members, quality, transactions
-from retentio.plans.inputs import cut_transactions, raw, state_root, store
+from retentio.plans.inputs import (
+    ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions, raw,
+    state_root, store,
+)
 from retentio.sources.schemas import SUBSCRIBER_TABLES
 from retentio.sources.sinks import store_table
 
@@ -230,3 +233,95 @@ def point_in_time_features(spark: SparkSession, data_dir: str, cutoffs=HISTORY_C
         "no_recent_log_flag",
     ), ["cutoff", "msno"], "full")
     return out
+
+
+# Reference SQL (DuckDB) for the feature jobs; see retentio.plans.inputs.
+
+MEMBER_FEATURES_SQL = "WITH " + MEMBER_FEATURES_CTE + "\nSELECT * FROM member_feats"
+
+ACTIVITY_FEATURES_SQL = "WITH " + ACTIVITY_FEATURES_CTE + "\nSELECT * FROM act_features"
+
+_ROLLUP_COLUMNS_SQL = """count(*) AS total_days, coalesce(sum(secs), 0.0) AS total_secs,
+           CAST(sum(plays) AS BIGINT) AS total_plays, CAST(sum(num_unq) AS BIGINT) AS total_unique_songs,
+           CAST(sum(num_100) AS BIGINT) AS num_100_sum, CAST(sum(num_25) AS BIGINT) AS num_25_sum,
+           min(d) AS first_active_date, max(d) AS last_active_date"""
+
+ROLLUP_ACTIVITY_BATCHES_SQL = "WITH " + LOGS_CTE.replace(
+    "SELECT * FROM user_logs UNION ALL SELECT * FROM user_logs_v2",
+    "SELECT 'user_logs' AS batch, * FROM user_logs UNION ALL SELECT 'user_logs_v2', * FROM user_logs_v2",
+).replace("SELECT msno, CAST(strptime", "SELECT batch, msno, CAST(strptime") + """
+SELECT batch, msno, """ + _ROLLUP_COLUMNS_SQL + """
+FROM logs_clean GROUP BY batch, msno"""
+
+COMBINE_ACTIVITY_ROLLUPS_SQL = "WITH " + LOGS_CTE + """,
+r AS (SELECT msno, """ + _ROLLUP_COLUMNS_SQL + """ FROM logs_clean GROUP BY msno)
+SELECT *, CASE WHEN total_days = 0 THEN 0.0 ELSE total_secs / total_days END AS avg_secs_per_day,
+       CASE WHEN total_days = 0 THEN 0.0 ELSE total_plays / total_days END AS avg_plays_per_day,
+       CASE WHEN total_plays = 0 THEN 0.0 ELSE num_100_sum / total_plays END AS completion_rate,
+       CASE WHEN total_plays = 0 THEN 0.0 ELSE num_25_sum / total_plays END AS skip_rate
+FROM r"""
+
+UPSERT_ACTIVITY_ROLLUP_SQL = COMBINE_ACTIVITY_ROLLUPS_SQL
+
+CHECK_SOURCE_COVERAGE_SQL = "WITH " + PAYMENTS_CTE + """,
+lab AS (SELECT DISTINCT msno FROM churn_labels),
+flags AS (
+    SELECT l.msno,
+           l.msno IN (SELECT msno FROM members) AS m,
+           l.msno IN (SELECT msno FROM tx_cut) AS t,
+           l.msno IN (SELECT msno FROM user_logs UNION SELECT msno FROM user_logs_v2) AS g
+    FROM lab l
+),
+counts AS (
+    SELECT 'members' AS source, count(*) FILTER (WHERE m) AS n_users FROM flags
+    UNION ALL SELECT 'transactions', count(*) FILTER (WHERE t) FROM flags
+    UNION ALL SELECT 'user_logs', count(*) FILTER (WHERE g) FROM flags
+    UNION ALL SELECT 'all_three', count(*) FILTER (WHERE m AND t AND g) FROM flags
+    UNION ALL SELECT 'none', count(*) FILTER (WHERE NOT m AND NOT t AND NOT g) FROM flags
+)
+SELECT source, n_users, round_even(100.0 * n_users / (SELECT count(*) FROM lab), 1) AS pct FROM counts"""
+
+_FILLED_COLUMNS = ", ".join(
+    f"coalesce({c}, -1) AS {c}" for c in matrix.FEATURE_COLUMNS
+)
+
+FILLED_MATRIX_CTE = MATRIX_CTE + """,
+filled AS (SELECT msno, is_churn, """ + _FILLED_COLUMNS + """ FROM unfilled)"""
+
+BUILD_FEATURE_MATRIX_SQL = "WITH " + FILLED_MATRIX_CTE + """
+SELECT * REPLACE (least(avg_secs_per_day, 86400.0) AS avg_secs_per_day) FROM filled"""
+
+MISSINGNESS_FLAGS_SQL = "WITH " + MATRIX_CTE + """
+SELECT msno, has_no_transactions, has_no_demographics, has_no_logs, inactive_payer FROM flagged"""
+
+DROP_UNOBSERVED_USERS_SQL = "WITH " + MATRIX_CTE + """
+SELECT msno, is_churn FROM flagged
+WHERE has_no_transactions = 1 AND has_no_demographics = 1 AND has_no_logs = 1"""
+
+MEDIAN_IMPUTE_SQL = "WITH " + MATRIX_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, median(CAST({c} AS DOUBLE)) AS median, count(*) FILTER (WHERE {c} IS NULL) AS n_filled FROM unfilled"
+    for c in matrix.IMPUTABLE_COLUMNS
+)
+
+VALIDATE_FEATURE_MATRIX_SQL = "WITH " + FILLED_MATRIX_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS rule, CAST({lo} AS DOUBLE) AS min_allowed, CAST({hi} AS DOUBLE) AS max_allowed, "
+    f"CAST(min({c}) AS DOUBLE) AS observed_min, CAST(max({c}) AS DOUBLE) AS observed_max, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"(count({c}) > 0 AND min({c}) >= {lo} AND max({c}) <= {hi}) AS passed FROM filled"
+    for c, lo, hi in quality.VALIDATION_RANGES
+) + "\nUNION ALL\nSELECT 'no_nulls', NULL, NULL, NULL, NULL, n, n = 0 FROM (SELECT " + " + ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL)" for c in matrix.MATRIX_COLUMNS
+) + " AS n FROM filled)"
+
+COVERAGE_GROUPS_SQL = "WITH " + MATRIX_CTE + """
+SELECT has_no_transactions, has_no_demographics, has_no_logs, count(*) AS n_users, avg(is_churn) AS churn_rate
+FROM flagged GROUP BY ALL"""
+
+CLUSTERING_POPULATION_SQL = "WITH " + MATRIX_CTE + """
+SELECT msno, CASE WHEN has_no_transactions = 1 THEN 'held_out' ELSE 'clustered' END AS population FROM unfilled"""
+
+INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE msno IS NULL) AS null_key_rows, "
+    f"count(DISTINCT msno) AS distinct_keys FROM {t}"
+    for t in SUBSCRIBER_TABLES
+)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio import DEFAULT_CUTOFF
 from retentio.operators import transactions as tx
-from retentio.plans.inputs import all_transactions, cut_transactions, store
+from retentio.plans.inputs import (
+    LATEST_PLAN_CTE, PAYMENTS_CTE, TRANSACTION_FEATURES_CTE, all_transactions, cut_transactions, store,
+)
 
 
 def merge_transaction_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,23 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen payment features per user, stored as ``transaction_features``."""
     return store(spark, tx.transaction_features(cut_transactions(spark, data_dir), DEFAULT_CUTOFF),
                  "transaction_features")
+
+
+# Reference SQL (DuckDB) for the payment jobs; see retentio.plans.inputs.
+
+MERGED_CUT_TRANSACTIONS_SQL = "WITH " + PAYMENTS_CTE + "\nSELECT * FROM tx_cut"
+
+TRANSACTION_ROLLUP_SQL = "WITH " + TRANSACTION_FEATURES_CTE + """
+SELECT msno, n_transactions_total, n_payment_methods, n_plan_days, total_amount_paid, n_cancellations,
+       ever_canceled, n_discounted_tx, pct_discounted, days_since_last_tx, auto_renew_pct
+FROM tx_features"""
+
+LATEST_PLAN_SQL = "WITH " + LATEST_PLAN_CTE + "\nSELECT * FROM latest"
+
+RECENT_TRANSACTIONS_SQL = "WITH " + TRANSACTION_FEATURES_CTE + """
+SELECT msno, n_transactions_6m, no_recent_tx_flag FROM tx_features"""
+
+MEMBERSHIP_TENURE_SQL = "WITH " + TRANSACTION_FEATURES_CTE + """
+SELECT msno, total_membership_days FROM tx_features"""
+
+TRANSACTION_FEATURES_SQL = "WITH " + TRANSACTION_FEATURES_CTE + "\nSELECT * FROM tx_features"

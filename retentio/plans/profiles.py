@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import profiles
 from retentio.operators.matrix import CLUSTERING_FEATURES
-from retentio.plans.features import feature_matrix
-from retentio.plans.inputs import cohort_scores
+from retentio.plans.features import FILLED_MATRIX_CTE, feature_matrix
+from retentio.plans.inputs import COHORT_CTE, LATEST_PLAN_CTE, cohort_scores
 
 
 def segmented_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,27 @@ def profile_heatmap_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per segment, ranked, beside the overall rate."""
     return profiles.churn_by_segment(segmented_matrix(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the profile jobs; see retentio.plans.features.
+
+_SEGMENTED_CTE = FILLED_MATRIX_CTE + COHORT_CTE[len(LATEST_PLAN_CTE):] + """,
+segmented AS (SELECT f.*, s.segment FROM filled f JOIN scores s ON s.msno = f.msno)"""
+
+SEGMENT_PROFILE_SQL = "WITH " + _SEGMENTED_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, segment, round_even(avg(CAST({c} AS DOUBLE)), 3) AS value FROM segmented GROUP BY segment"
+    for c in (*CLUSTERING_FEATURES, "is_churn")
+)
+
+PROFILE_HEATMAP_SCALING_SQL = "WITH " + _SEGMENTED_CTE + ",\nprofile AS (" + SEGMENT_PROFILE_SQL[len("WITH " + _SEGMENTED_CTE):] + """)
+SELECT feature, segment,
+       CASE WHEN max(value) OVER w = min(value) OVER w THEN value
+            ELSE (value - min(value) OVER w) / (max(value) OVER w - min(value) OVER w) END AS scaled
+FROM profile WINDOW w AS (PARTITION BY segment)"""
+
+CHURN_BY_SEGMENT_SQL = "WITH " + _SEGMENTED_CTE + """,
+per AS (SELECT segment, count(*) AS n_users, avg(is_churn) AS churn_rate FROM segmented GROUP BY segment)
+SELECT segment, n_users, churn_rate,
+       CAST(row_number() OVER (ORDER BY churn_rate DESC, segment) AS INTEGER) AS churn_rank FROM per
+UNION ALL
+SELECT NULL, count(*), avg(is_churn), NULL FROM segmented"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import reports, value
-from retentio.plans.inputs import cohort_scores, store
+from retentio.plans.inputs import COHORT_CTE, LTV_CTE, SUMMARY_CTE, cohort_scores, store
 from retentio.session import output_dir
 from retentio.sources.schemas import SEGMENT_SUMMARY
 from retentio.sources.sinks import read_csv_report, write_csv_report
@@ -81,3 +81,57 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segment_median_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median LTV per segment from mergeable quantile sketches."""
     return reports.approx_median_by_segment(customer_ltv(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the value jobs; see retentio.plans.inputs.
+
+RENEWAL_COHORT_SCORES_SQL = "WITH " + COHORT_CTE + "\nSELECT * FROM scores"
+
+PROJECT_CUSTOMER_LTV_SQL = "WITH " + LTV_CTE + "\nSELECT * FROM ltv"
+
+WEIBULL_SCALE_SQL = "WITH " + LTV_CTE + """
+SELECT msno, p AS p_clipped, pow(-ln(1 - p), -1 / 0.95) AS weibull_lambda FROM clipped"""
+
+HAZARD_SCHEDULE_SQL = "WITH " + LTV_CTE + """,
+lam AS (SELECT msno, pow(-ln(1 - p), -1 / 0.95) AS scale FROM clipped)
+SELECT msno, CAST(t AS INTEGER) AS month,
+       1 - exp(-pow(t / scale, 0.95)) / exp(-pow((t - 1) / scale, 0.95)) AS hazard
+FROM lam CROSS JOIN range(1, 13) r(t)"""
+
+SURVIVAL_CURVES_SQL = "WITH " + COHORT_CTE + """,
+q AS (SELECT segment, least(greatest(avg(prob_churn), 1e-6), 1 - 1e-6) AS q FROM scores GROUP BY segment)
+SELECT segment, CAST(t AS INTEGER) AS month, pow(1 - q, pow(t, 0.95)) AS survival
+FROM q CROSS JOIN range(0, 13) r(t)"""
+
+LIFETIME_DISTRIBUTION_SQL = "WITH " + LTV_CTE + """,
+tiered AS (
+    SELECT 'all' AS tier, expected_months AS x FROM ltv WHERE expected_months IS NOT NULL
+    UNION ALL
+    SELECT CASE WHEN prob_churn >= 0.30 THEN 'high' ELSE 'low' END, expected_months
+    FROM ltv WHERE expected_months IS NOT NULL AND prob_churn IS NOT NULL
+),
+stats AS (
+    SELECT tier, min(x) AS lo, max(x) AS hi, count(*) AS n_group, avg(x) AS mean_months, median(x) AS median_months
+    FROM tiered GROUP BY tier
+),
+binned AS (
+    SELECT t.tier, CASE WHEN s.hi = s.lo THEN 0 ELSE CAST(least(floor(50 * (t.x - s.lo) / (s.hi - s.lo)), 49) AS INTEGER) END AS bin
+    FROM tiered t JOIN stats s USING (tier)
+)
+SELECT b.tier, b.bin, s.lo + b.bin * (s.hi - s.lo) / 50 AS bin_lo,
+       CASE WHEN s.hi = s.lo THEN s.hi ELSE s.lo + (b.bin + 1) * (s.hi - s.lo) / 50 END AS bin_hi,
+       count(*) AS n_users, s.n_group, s.mean_months, s.median_months
+FROM binned b JOIN stats s USING (tier)
+GROUP BY b.tier, b.bin, s.lo, s.hi, s.n_group, s.mean_months, s.median_months"""
+
+SUMMARIZE_LTV_BY_SEGMENT_SQL = "WITH " + SUMMARY_CTE + "\nSELECT * FROM summary"
+
+PORTFOLIO_KPIS_SQL = "WITH " + LTV_CTE + """
+SELECT count(*) AS n_users, avg(is_churn) AS churn_rate, avg(ltv_12m) / 30 AS avg_ltv_usd,
+       count(*) FILTER (WHERE prob_churn >= 0.30) AS n_high_risk
+FROM ltv"""
+
+SEGMENT_SHARES_SQL = "WITH " + SUMMARY_CTE + """
+SELECT segment, segment_name, 100.0 * n_users / sum(n_users) OVER () AS pct_users,
+       100 * actual_churn_rate AS churn_pct, 100 * actual_churn_rate > 20 AS high_churn, avg_ltv_12m_usd
+FROM summary"""

@@ -52,6 +52,8 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGED_CUT_TRANSACTIONS_SQL = "WITH " + PAYMENTS_CTE + "\nSELECT * FROM tx_cut"
 
+MERGED_FULL_TRANSACTIONS_SQL = "WITH " + PAYMENTS_CTE + "\nSELECT * FROM tx_parsed"
+
 TRANSACTION_ROLLUP_SQL = "WITH " + TRANSACTION_FEATURES_CTE + """
 SELECT msno, n_transactions_total, n_payment_methods, n_plan_days, total_amount_paid, n_cancellations,
        ever_canceled, n_discounted_tx, pct_discounted, days_since_last_tx, auto_renew_pct

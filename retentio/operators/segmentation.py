@@ -276,7 +276,7 @@ def silhouette(points: DataFrame, features: list[str], label: str = "segment", k
         pair_sums, f"{key} string, _lab {lab_type}, _olab {lab_type}, _sum double, _cnt long"
     )
     per_cluster = partial.groupBy(key, "_lab", "_olab").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
-    mean_d = F.col("_sum") / F.col("_cnt")
+    mean_d = F.try_divide(F.col("_sum"), F.col("_cnt").cast("double"))
     per_point = per_cluster.groupBy(key, "_lab").agg(
         F.max(F.when(F.col("_olab") == F.col("_lab"), mean_d)).alias("_a"),
         F.max(F.when(F.col("_olab") == F.col("_lab"), F.col("_cnt"))).alias("_own"),

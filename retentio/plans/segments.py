@@ -114,3 +114,79 @@ def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     named = attach_segment_names(matrix.join(segments, "msno"), raw(spark, data_dir, "segment_names"))
     stored = store(spark, named, "segmented_matrix")
     return stored.select("msno", "is_churn", "segment", "segment_name")
+
+
+#: Candidate feature sets of the cluster-count sweep: behavioural core, core plus
+#: the five flags (the chosen set), core plus demographics, and all of them.
+CORE_FEATURES = [
+    "n_transactions_total", "n_payment_methods", "n_plan_days", "most_recent_plan_days",
+    "total_membership_days", "total_amount_paid", "n_cancellations", "ever_canceled",
+    "n_transactions_6m", "n_discounted_tx", "pct_discounted", "days_since_last_tx", "auto_renew_pct",
+    "auto_renew_current", "auto_renew_delta", "completion_rate", "skip_rate", "avg_secs_per_day",
+    "days_since_last_active", "listening_tenure_days", "total_days", "total_plays",
+]
+FLAG_FEATURES = ["has_no_demographics", "has_no_logs", "no_recent_tx_flag", "no_recent_log_flag", "inactive_payer"]
+DEMOGRAPHIC_FEATURES = ["bd", "gender", "city", "registered_via"]
+CANDIDATE_SETS = {
+    "core": CORE_FEATURES,
+    "core_flags": CORE_FEATURES + FLAG_FEATURES,
+    "core_demographics": CORE_FEATURES + DEMOGRAPHIC_FEATURES,
+    "all": CORE_FEATURES + FLAG_FEATURES + DEMOGRAPHIC_FEATURES,
+}
+SWEEP_SAMPLE = 50_000
+
+
+def select_cluster_count(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init: int = 1) -> DataFrame:
+    """Score k-means clusterings for k in 3..15 over the four candidate feature sets.
+
+    The sweep runs on an exact-size stratified sample of the clustered users
+    (50,000, or all when fewer); silhouette uses a 10,000-user uniform sample of
+    it. Each (set, k) fit is an independent Spark job, and the fits are submitted
+    side by side. Returns one row per set and k with inertia, silhouette,
+    Davies-Bouldin and Calinski-Harabasz, and which k each metric prefers per
+    set (the smaller k on ties).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.sql import Window
+
+    from retentio.operators.sampling import stratified_sample
+
+    all_feats = sorted(set().union(*CANDIDATE_SETS.values()))
+    matrix = feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0)
+    sample = stratified_sample(matrix.select("msno", "is_churn", *all_feats), SWEEP_SAMPLE).persist()
+    scaled = {}
+    for name, feats in CANDIDATE_SETS.items():
+        stats = seg.fit_scaler(sample, feats)
+        scaled[name] = seg.apply_scaler(sample, stats).persist()
+    sil_keys = uniform_sample(sample.select("msno"), SILHOUETTE_SAMPLE).persist()
+
+    def run(task):
+        name, k = task
+        feats = CANDIDATE_SETS[name]
+        vec = VectorAssembler(inputCols=feats, outputCol="_vec").transform(scaled[name])
+        best = None
+        for i in range(n_init):
+            model = KMeans(k=k, seed=42 + i, maxIter=300, featuresCol="_vec").fit(vec)
+            if best is None or model.summary.trainingCost < best.summary.trainingCost:
+                best = model
+        labelled = best.setPredictionCol("segment").transform(vec).drop("_vec")
+        m = seg.separation_metrics(labelled, feats)
+        sil = seg.silhouette(labelled.join(sil_keys, "msno"), feats).where(F.col("segment").isNull()).first()
+        return (name, k, len(feats), m["inertia"], sil["silhouette"] if sil else None, m["davies_bouldin"], m["calinski_harabasz"])
+
+    tasks = [(name, k) for name in CANDIDATE_SETS for k in ks]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = list(pool.map(run, tasks))
+    df = spark.createDataFrame(rows, "feature_set string, k int, n_features int, inertia double, silhouette double, "
+                                     "davies_bouldin double, calinski_harabasz double")
+    by = Window.partitionBy("feature_set")
+    best = {
+        "best_silhouette": Window.partitionBy("feature_set").orderBy(F.col("silhouette").desc_nulls_last(), "k"),
+        "best_davies_bouldin": Window.partitionBy("feature_set").orderBy(F.col("davies_bouldin").asc_nulls_last(), "k"),
+        "best_calinski_harabasz": Window.partitionBy("feature_set").orderBy(F.col("calinski_harabasz").desc_nulls_last(), "k"),
+    }
+    out = df.withColumns({n: F.row_number().over(w) == 1 for n, w in best.items()})
+    return out.withColumn("n_candidates", F.count(F.lit(1)).over(by))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions.numeric import round_half_even
+from retentio.operators.quantiles import exact_median, long_features
 
 #: Inclusive value ranges the filled feature matrix must respect.
 VALIDATION_RANGES = (
@@ -81,17 +82,14 @@ def unobserved(matrix: DataFrame) -> F.Column:
 
 
 def median_fill_values(matrix: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact median of each column's non-NULL values and its NULL count, one row per column."""
-    aggs = []
-    for c in columns:
-        aggs.append(F.median(F.col(c).cast("double")).alias(f"med__{c}"))
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"nul__{c}"))
-    wide = matrix.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"med__{c}").alias("median"), F.col(f"nul__{c}").alias("n_filled"))
-        for c in columns
-    ])).alias("r")
-    return wide.select(stacked).select("r.column_name", "r.median", F.col("r.n_filled").cast("bigint").alias("n_filled"))
+    """Exact median of each column's non-NULL values and its NULL count, one row per column.
+
+    Columns are unpivoted to (column, value) rows so that every median is computed
+    by the distributed exact quantile, without a per-column value buffer."""
+    long = long_features(matrix, columns, name_col="column_name")
+    nulls = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).cast("bigint").alias("n_filled"))
+    medians = exact_median(long, "value", ("column_name",))
+    return nulls.join(medians, "column_name", "left").select("column_name", "median", "n_filled")
 
 
 def validate(matrix: DataFrame, columns: list[str], ranges=VALIDATION_RANGES) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.numeric import clip
+from retentio.operators.quantiles import exact_quantiles, long_features
 
 LOWER_Q = 0.01
 UPPER_Q = 0.99
@@ -29,9 +30,11 @@ UPPER_Q = 0.99
 
 def winsor_bounds(df: DataFrame, features: list[str], lower: float = LOWER_Q, upper: float = UPPER_Q) -> dict[str, tuple]:
     """Exact per-feature quantile bounds (linear interpolation at position (n - 1) q,
-    NULLs skipped), from one aggregation over all features."""
-    row = df.agg(*[F.percentile(F.col(f).cast("double"), [lower, upper]).alias(f) for f in features]).first()
-    return {f: (None, None) if row[f] is None else (float(row[f][0]), float(row[f][1])) for f in features}
+    NULLs skipped). Features are unpivoted and ranked by the distributed exact
+    quantile; only the 2 x features bounds reach the driver."""
+    q = exact_quantiles(long_features(df, features), "value", [lower, upper], ("feature",)).collect()
+    got = {(r["feature"], r["prob"]): r["quantile"] for r in q}
+    return {f: (got.get((f, lower)), got.get((f, upper))) for f in features}
 
 
 def approx_winsor_bounds(df: DataFrame, features: list[str], lower: float = LOWER_Q, upper: float = UPPER_Q,

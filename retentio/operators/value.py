@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions.numeric import clip
+from retentio.operators.quantiles import exact_median
 
 #: Defaults of the value model: Weibull shape, horizon in months, monthly revenue
 #: in NTD, monthly structural churn, and the NTD per USD rate of the reports.
@@ -126,8 +127,8 @@ def lifetime_distribution(ltv: DataFrame, bins: int = 50, threshold: float = 0.3
     ).where(F.col("tier").isNotNull())
     stats = tiered.groupBy("tier").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n_group"),
-        F.avg("x").alias("mean_months"), F.median("x").alias("median_months"),
-    )
+        F.avg("x").alias("mean_months"),
+    ).join(exact_median(tiered, "x", ("tier",)).withColumnRenamed("median", "median_months"), "tier")
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     bin_expr = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor(F.lit(float(bins)) * (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))),

@@ -33,6 +33,26 @@ FEATURE_COLUMNS = (
 )
 
 
+def membership_intervals(*extracts: DataFrame, cutoff: str | _dt.date) -> DataFrame:
+    """``(msno, start, end)`` membership intervals of the payment rows dated on or before
+    ``cutoff``, read without the exact-row dedupe.
+
+    Coverage is a union of intervals, so a repeated row changes nothing; skipping
+    the dedupe avoids a nine-column shuffle and lets the scan read three columns.
+    """
+    union = None
+    for extract in extracts:
+        part = extract.select("msno", "transaction_date", "membership_expire_date").where(
+            F.col("transaction_date") <= F.lit(_yyyymmdd(cutoff)))
+        union = part if union is None else union.unionByName(part)
+    parsed = union.select(
+        "msno",
+        parse_yyyymmdd("transaction_date").alias("start"),
+        parse_yyyymmdd("membership_expire_date", strict=True).alias("end"),
+    )
+    return parsed.where(F.col("start") <= F.lit(as_date(cutoff)))
+
+
 def _yyyymmdd(value: str | _dt.date) -> int:
     d = as_date(value)
     return d.year * 10000 + d.month * 100 + d.day
@@ -188,26 +208,31 @@ def covered_days(intervals: DataFrame, keys: tuple[str, ...] = ("msno",), start:
     )
 
 
-def membership_tenure(cut: DataFrame) -> DataFrame:
+def _intervals_of(cut: DataFrame, keys: list[str]) -> DataFrame:
+    return cut.select(*keys, F.col("transaction_date").alias("start"), F.col("membership_expire_date").alias("end"))
+
+
+def membership_tenure(cut: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
     """Days covered by at least one ``[transaction_date, membership_expire_date)``
-    interval of the user, cancellations included (they never shorten coverage)."""
+    interval of the user, cancellations included (they never shorten coverage).
+
+    ``intervals`` (see :func:`membership_intervals`) may supply the same intervals
+    straight from the extracts; by default they are taken from ``cut``."""
     users = cut.select("msno").distinct()
-    days = covered_days(cut.select(
-        "msno",
-        F.col("transaction_date").alias("start"),
-        F.col("membership_expire_date").alias("end"),
-    ))
+    days = covered_days(intervals if intervals is not None else _intervals_of(cut, ["msno"]))
     return users.join(days, "msno", "left").select(
         "msno", F.coalesce("total_membership_days", F.lit(0).cast("bigint")).alias("total_membership_days"),
     )
 
 
-def transaction_features(cut: DataFrame, cutoff: str | _dt.date) -> DataFrame:
+def transaction_features(cut: DataFrame, cutoff: str | _dt.date, intervals: DataFrame | None = None) -> DataFrame:
     """The sixteen per-user payment features as of ``cutoff``.
 
     ``cutoff`` is a date, or the name of a DATE column holding one as-of date per
     row; then the key is (cutoff, msno) and each row must be dated on or before
     its own cutoff, so several as-of dates are computed in one pass.
+    ``intervals`` optionally supplies the membership intervals (with the same keys)
+    from :func:`membership_intervals`.
 
     The rollup, latest plan and recent-window count are one fused aggregation
     over ``msno``; tenure is a sweep over pre-aggregated interval events. The two
@@ -216,11 +241,7 @@ def transaction_features(cut: DataFrame, cutoff: str | _dt.date) -> DataFrame:
     c = cutoff_column(cutoff, cut.columns)
     keys = _keys(cut, cutoff)
     agg = _finish_rollup(cut.groupBy(*keys).agg(*_rollup_aggs(c)), c)
-    days = covered_days(cut.select(
-        *keys,
-        F.col("transaction_date").alias("start"),
-        F.col("membership_expire_date").alias("end"),
-    ), keys=tuple(keys))
+    days = covered_days(intervals if intervals is not None else _intervals_of(cut, keys), keys=tuple(keys))
     joined = agg.join(days, keys, "left").withColumn(
         "total_membership_days", F.coalesce("total_membership_days", F.lit(0).cast("bigint"))
     )

@@ -9,8 +9,8 @@ from retentio import DEFAULT_CUTOFF
 from retentio.functions.dates import as_date
 from retentio.operators import activity, matrix, members, quality, transactions
 from retentio.plans.inputs import (
-    ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions, raw,
-    state_root, store,
+    ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions,
+    payment_intervals, raw, state_root, store,
 )
 from retentio.sources.schemas import SUBSCRIBER_TABLES
 from retentio.sources.sinks import store_table
@@ -139,7 +139,8 @@ def flagged_matrix(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) ->
     any user is dropped or any value filled."""
     return matrix.assemble(
         raw(spark, data_dir, "churn_labels"),
-        transactions.transaction_features(cut_transactions(spark, data_dir, cutoff), cutoff),
+        transactions.transaction_features(cut_transactions(spark, data_dir, cutoff), cutoff,
+                                          intervals=payment_intervals(spark, data_dir, cutoff)),
         members.member_features(raw(spark, data_dir, "members")),
         activity_feature_table(spark, data_dir, cutoff),
     )

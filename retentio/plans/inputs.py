@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio import DEFAULT_CUTOFF
 from retentio.operators.cohorts import renewal_cohort_scores
-from retentio.operators.transactions import latest_plan, merge_extracts
+from retentio.operators.transactions import latest_plan, membership_intervals, merge_extracts
 from retentio.session import output_dir
 from retentio.sources.raw import read_raw
 from retentio.sources.sinks import store_table
@@ -24,6 +24,12 @@ def cut_transactions(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
     return merge_extracts(raw(spark, data_dir, "transactions_v1"), raw(spark, data_dir, "transactions_v2"), cutoff=cutoff)
 
 
+def payment_intervals(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Membership intervals of payments up to ``cutoff``, straight from both extracts."""
+    return membership_intervals(raw(spark, data_dir, "transactions_v1"), raw(spark, data_dir, "transactions_v2"),
+                                cutoff=cutoff)
+
+
 def all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full distinct payment history of both extracts, dates parsed, NULL dates kept."""
     return merge_extracts(raw(spark, data_dir, "transactions_v1"), raw(spark, data_dir, "transactions_v2"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from retentio import DEFAULT_CUTOFF
 from retentio.operators import transactions as tx
 from retentio.plans.inputs import (
-    LATEST_PLAN_CTE, PAYMENTS_CTE, TRANSACTION_FEATURES_CTE, all_transactions, cut_transactions, store,
+    LATEST_PLAN_CTE, PAYMENTS_CTE, TRANSACTION_FEATURES_CTE, all_transactions, cut_transactions, payment_intervals,
+    store,
 )
 
 
@@ -39,13 +40,14 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days covered by the union of each user's membership intervals."""
-    return tx.membership_tenure(cut_transactions(spark, data_dir))
+    return tx.membership_tenure(cut_transactions(spark, data_dir), payment_intervals(spark, data_dir))
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen payment features per user, stored as ``transaction_features``."""
-    return store(spark, tx.transaction_features(cut_transactions(spark, data_dir), DEFAULT_CUTOFF),
-                 "transaction_features")
+    features = tx.transaction_features(cut_transactions(spark, data_dir), DEFAULT_CUTOFF,
+                                       intervals=payment_intervals(spark, data_dir))
+    return store(spark, features, "transaction_features")
 
 
 # Reference SQL (DuckDB) for the payment jobs; see retentio.plans.inputs.

@@ -12,6 +12,7 @@ from retentio.plans.inputs import (
     ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions,
     payment_intervals, raw, state_root, store,
 )
+from retentio.sources.raw import path_exists
 from retentio.sources.schemas import SUBSCRIBER_TABLES
 from retentio.sources.sinks import store_table
 
@@ -24,10 +25,7 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from retentio.functions.dates import as_date
 from retentio.operators import activity, matrix, members, quality, transactions
 from retentio.plans.inputs import (
     ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions,
-    payment_intervals, raw, state_root, store,
+    TRANSACTION_FEATURES_CTE, payment_intervals, raw, state_root, store,
 )
 from retentio.sources.raw import path_exists
 from retentio.sources.schemas import SUBSCRIBER_TABLES
@@ -324,3 +324,19 @@ INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"count(DISTINCT msno) AS distinct_keys FROM {t}"
     for t in SUBSCRIBER_TABLES
 )
+
+
+def _as_of(sql: str, cutoff: str) -> str:
+    """A feature statement rewritten for another as-of date and its six-month window."""
+    return sql.replace("DATE '2016-08-28'", f"CAST(DATE '{cutoff}' - INTERVAL 6 MONTH AS DATE)").replace(
+        "DATE '2017-02-28'", f"DATE '{cutoff}'")
+
+
+POINT_IN_TIME_FEATURES_SQL = "\nUNION ALL\n".join(
+    "SELECT * FROM (WITH " + _as_of(TRANSACTION_FEATURES_CTE + "," + ACTIVITY_FEATURES_CTE, c) + f"""
+SELECT DATE '{c}' AS cutoff, coalesce(t.msno, a.msno) AS msno, t.n_transactions_total, t.total_amount_paid,
+       t.days_since_last_tx, t.auto_renew_current, t.n_transactions_6m, t.total_membership_days,
+       a.total_days, a.total_plays, a.avg_secs_per_day, a.days_since_last_active, a.no_recent_log_flag
+FROM tx_features t FULL OUTER JOIN act_features a ON a.msno = t.msno)"""
+    for c in HISTORY_CUTOFFS
+)

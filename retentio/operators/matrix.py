@@ -62,6 +62,44 @@ def fill_missing(matrix: DataFrame, value: int = FILL_VALUE) -> DataFrame:
     return matrix.fillna(value, subset=list(FEATURE_COLUMNS))
 
 
+def impute(matrix: DataFrame, strategy: str = "sentinel", columns: tuple[str, ...] = IMPUTABLE_COLUMNS,
+           group_cols: tuple[str, ...] = (), value: int = FILL_VALUE) -> DataFrame:
+    """Fill NULLs in ``columns`` by one of three strategies.
+
+    * ``sentinel``: the constant ``value`` (-1 by default), as the pipeline does.
+    * ``observed_median``: each column's exact median over all non-NULL values.
+    * ``group_median``: each column's exact median within the groups of
+      ``group_cols`` (for example the missing-source flags), falling back to NULL
+      when a group has no value for the column.
+
+    Medians come from the distributed exact quantile; the per-group medians are
+    joined back on the group keys, one row per group.
+    """
+    from retentio.operators.quantiles import exact_median, long_features
+
+    cols = list(columns)
+    if strategy == "sentinel":
+        return matrix.fillna(value, subset=cols)
+    if strategy == "observed_median":
+        medians = exact_median(long_features(matrix, cols), "value", ("feature",)).collect()
+        fills = {r["feature"]: r["median"] for r in medians if r["median"] is not None}
+        return matrix.withColumns({c: F.coalesce(F.col(c), F.lit(fills[c]).cast(matrix.schema[c].dataType))
+                                   for c in cols if c in fills})
+    if strategy == "group_median":
+        g = list(group_cols)
+        long = matrix.select(*g, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols
+        ])).alias("_r")).select(*g, "_r.*")
+        med = exact_median(long, "value", (*g, "feature"))
+        wide = med.groupBy(*g).pivot("feature", cols).agg(F.first("median"))
+        wide = wide.select(*g, *[F.col(c).alias(f"_med_{c}") for c in cols])
+        joined = matrix.join(wide, g, "left")
+        return joined.withColumns({
+            c: F.coalesce(F.col(c), F.col(f"_med_{c}").cast(matrix.schema[c].dataType)) for c in cols
+        }).drop(*[f"_med_{c}" for c in cols])
+    raise ValueError(f"unknown imputation strategy {strategy!r}")
+
+
 def cap_seconds(matrix: DataFrame) -> DataFrame:
     """Cap seconds per day at one day, after validation has seen the values."""
     return matrix.withColumn("avg_secs_per_day", F.least(F.col("avg_secs_per_day"), F.lit(SECONDS_CAP)))

@@ -18,11 +18,21 @@ def segment_profile(segmented: DataFrame, features: list[str], digits: int = 3)
     return long.select("feature", "segment", round_half_even("value", digits).alias("value"))
 
 
-def scale_within_segment(profile: DataFrame) -> DataFrame:
-    """Min-max scale profile values within each segment; a constant segment keeps its values.
+def profile_wide(profile: DataFrame, segments: list[int]) -> DataFrame:
+    """The profile as features x segments: one row per feature, one column per segment id."""
+    return profile.groupBy("feature").pivot("segment", segments).agg(F.first("value"))
 
-    Partitions hold one segment's feature rows, a number fixed by the feature list."""
-    w = Window.partitionBy("segment")
+
+def scale_within_segment(profile: DataFrame, axis: str = "segment") -> DataFrame:
+    """Min-max scale profile values within each segment (``axis="segment"``) or
+    within each feature across segments (``axis="feature"``); a constant group
+    keeps its values.
+
+    Partitions hold one segment's feature rows (or one feature's segment rows), a
+    number fixed by the feature list and the segment count."""
+    if axis not in ("segment", "feature"):
+        raise ValueError("axis must be 'segment' or 'feature'")
+    w = Window.partitionBy(axis)
     lo, hi = F.min("value").over(w), F.max("value").over(w)
     return profile.select(
         "feature", "segment",

@@ -125,3 +125,16 @@ def validate(matrix: DataFrame, columns: list[str], ranges=VALIDATION_RANGES) ->
         (F.col("nul__all") == 0).alias("passed"),
     ))
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+class ValidationFailed(ValueError):
+    """The feature matrix broke at least one validation rule."""
+
+
+def assert_valid(report: DataFrame) -> DataFrame:
+    """Raise :class:`ValidationFailed` naming the failed rules of a :func:`validate`
+    report (a handful of rows); return the report otherwise."""
+    failed = [r["rule"] for r in report.where(~F.col("passed")).select("rule").collect()]
+    if failed:
+        raise ValidationFailed("feature validation failed: " + ", ".join(sorted(failed)))
+    return report

@@ -58,10 +58,28 @@ def label_quotas(df: DataFrame, n: int, label_col: str = "is_churn") -> DataFram
 
 
 def stratified_sample(df: DataFrame, n: int, label_col: str = "is_churn", seed: int = SPLIT_SEED,
-                      key: str = "msno") -> DataFrame:
-    """Exactly ``min(n, N)`` distinct rows, drawn without replacement, equally likely
-    within a label, with per-label counts fixed by :func:`label_quotas`."""
+                      key: str = "msno", replace: bool = False) -> DataFrame:
+    """Exactly ``min(n, N)`` rows with per-label counts fixed by :func:`label_quotas`.
+
+    Without replacement (the default) the rows are distinct and equally likely
+    within a label. With ``replace=True`` each of a label's places independently
+    draws one of the label's ranks uniformly, so a row may appear more than once;
+    the draws are a generated table of quota size joined to the ranked rows.
+    """
     quotas = label_quotas(df, n, label_col)
+    if replace:
+        counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_m"))
+        # One row per label value: bounded broadcasts.
+        plan = quotas.join(counts, label_col)
+        spark = df.sparkSession
+        draws = spark.range(n).withColumnRenamed("id", "_draw")
+        places = plan.withColumn("_start", F.coalesce(F.sum("_quota").over(
+            Window.orderBy(label_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        picked = draws.join(F.broadcast(places), (F.col("_draw") >= F.col("_start"))
+                            & (F.col("_draw") < F.col("_start") + F.col("_quota")))
+        picked = picked.withColumn("_rank", (F.floor(uniform01(seed, F.col("_draw")) * F.col("_m")) + 1).cast("bigint"))
+        ranked = rank_within(df, label_col, seed + 1, key=key)
+        return picked.select(label_col, "_rank", "_draw").join(ranked, [label_col, "_rank"]).drop("_rank", "_draw")
     ranked = rank_within(df, label_col, seed, key=key)
     # One row per label value: a bounded broadcast.
     return ranked.join(F.broadcast(quotas), label_col).where(F.col("_rank") <= F.col("_quota")).drop("_rank", "_quota")

@@ -85,6 +85,12 @@ def merge_extracts(*extracts: DataFrame, cutoff: str | _dt.date | None = None) -
     return parsed
 
 
+def latest_date(payments: DataFrame, date_col: str = "transaction_date") -> _dt.date | None:
+    """The latest parsed payment date: the as-of date to use when none is given.
+    One aggregation; a single date reaches the driver."""
+    return payments.agg(F.max(date_col)).first()[0]
+
+
 def cutoff_column(cutoff: str | _dt.date, columns: list[str]) -> F.Column:
     """The as-of date: a DATE column when ``cutoff`` names one of ``columns`` (one
     cutoff per row, for several as-of dates in one pass), otherwise a literal."""

@@ -106,3 +106,34 @@ def test_split_and_samples_are_exact_and_partition_independent(spark):
     assert u1.distinct().count() == 100
     assert sorted(r["msno"] for r in u1.collect()) == sorted(r["msno"] for r in uniform_sample(df.repartition(7), 100).collect())
     assert uniform_sample(df, 10_000).count() == 5000
+
+
+def test_imputation_strategies(spark):
+    from retentio.operators.matrix import impute
+    df = spark.createDataFrame([("a", 0, 1.0), ("b", 0, 3.0), ("c", 1, 10.0), ("d", 1, None), ("e", 0, None)],
+                               "msno string, grp int, x double")
+    sentinel = {r["msno"]: r["x"] for r in impute(df, "sentinel", ("x",)).collect()}
+    assert sentinel["d"] == -1.0 and sentinel["a"] == 1.0
+    observed = {r["msno"]: r["x"] for r in impute(df, "observed_median", ("x",)).collect()}
+    assert observed["d"] == 3.0 and observed["e"] == 3.0
+    grouped = {r["msno"]: r["x"] for r in impute(df, "group_median", ("x",), group_cols=("grp",)).collect()}
+    assert grouped["e"] == 2.0 and grouped["d"] == 10.0
+
+
+def test_validation_can_raise(spark):
+    from retentio.operators.quality import ValidationFailed, assert_valid, validate
+    bad = spark.createDataFrame([(2.0, 0.5)], "completion_rate double, skip_rate double")
+    report = validate(bad, ["completion_rate", "skip_rate"], ranges=(("completion_rate", -1.0, 1.0), ("skip_rate", -1.0, 1.0)))
+    with pytest.raises(ValidationFailed, match="completion_rate"):
+        assert_valid(report)
+
+
+def test_sampling_with_replacement_keeps_quotas(spark):
+    rows = [(f"u{i:04d}", 1 if i % 4 == 0 else 0) for i in range(400)]
+    df = spark.createDataFrame(rows, "msno string, is_churn int")
+    s = stratified_sample(df, 1000, replace=True)
+    assert s.count() == 400  # n is capped at the population
+    s = stratified_sample(df, 200, replace=True)
+    counts = {r["is_churn"]: r["count"] for r in s.groupBy("is_churn").count().collect()}
+    assert counts == {0: 150, 1: 50}
+    assert s.select("msno").distinct().count() < 200  # some users drawn twice

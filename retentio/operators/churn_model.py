@@ -79,7 +79,7 @@ def best_round(curve: dict[int, float], patience: int = PATIENCE) -> tuple[int,
 
 def train_with_early_stopping(name: str, train: DataFrame, validation: DataFrame, features: list[str],
                               max_rounds: int, label: str = "is_churn", patience: int = PATIENCE,
-                              first_chunk: int = 60, params: dict | None = None) -> ChurnModel:
+                              first_chunk: int = 100, params: dict | None = None) -> ChurnModel:
     """Fit boosted trees, choosing the number of rounds by validation AUROC.
 
     A model with ``first_chunk`` rounds (doubled while no stop is found, up to

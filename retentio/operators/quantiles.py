@@ -49,8 +49,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
         (F.col("prob") * (F.col("_n") - 1)).alias("_pos"),
     ).withColumn("_r", F.floor("_pos").cast("bigint")).withColumn("_frac", F.col("_pos") - F.col("_r"))
     counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # One row per group and probability: bounded by the groups times the probabilities.
-    tagged = counted.join(F.broadcast(targets), g) if g else counted.crossJoin(F.broadcast(targets))
+    # Each distinct value is paired with each requested probability, then joined to
+    # its band: one row per group and probability, a bounded broadcast.
+    per_prob = counted.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+    tagged = per_prob.join(F.broadcast(targets), [*g, "prob"])
     below = tagged.groupBy(*g, "prob").agg(F.sum(F.when(F.col("_v") < F.col("_band_lo"), F.col("_c")).otherwise(0)).alias("_below"))
     band = tagged.where((F.col("_v") >= F.col("_band_lo")) & (F.col("_v") <= F.col("_band_hi")))
     w = Window.partitionBy(*g, "prob").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)

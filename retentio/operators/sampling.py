@@ -69,14 +69,21 @@ def stratified_sample(df: DataFrame, n: int, label_col: str = "is_churn", seed:
     quotas = label_quotas(df, n, label_col)
     if replace:
         counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("_m"))
-        # One row per label value: bounded broadcasts.
-        plan = quotas.join(counts, label_col)
-        spark = df.sparkSession
-        draws = spark.range(n).withColumnRenamed("id", "_draw")
-        places = plan.withColumn("_start", F.coalesce(F.sum("_quota").over(
-            Window.orderBy(label_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        picked = draws.join(F.broadcast(places), (F.col("_draw") >= F.col("_start"))
-                            & (F.col("_draw") < F.col("_start") + F.col("_quota")))
+        # One row per label value, read once; the draws are then assigned to
+        # labels by consecutive ranges of draw numbers.
+        plan = sorted(quotas.join(counts, label_col).collect(), key=lambda r: r[label_col])
+        total = sum(r["_quota"] for r in plan)
+        label_of, size_of, start = None, None, 0
+        draw = F.col("_draw")
+        for r in plan:
+            end = start + r["_quota"]
+            hit = (draw >= start) & (draw < end)
+            label_of = F.when(hit, F.lit(r[label_col])) if label_of is None else label_of.when(hit, F.lit(r[label_col]))
+            size_of = F.when(hit, F.lit(r["_m"])) if size_of is None else size_of.when(hit, F.lit(r["_m"]))
+            start = end
+        draws = df.sparkSession.range(total).withColumnRenamed("id", "_draw")
+        picked = draws.select("_draw", label_of.cast(df.schema[label_col].dataType).alias(label_col),
+                              size_of.alias("_m"))
         picked = picked.withColumn("_rank", (F.floor(uniform01(seed, F.col("_draw")) * F.col("_m")) + 1).cast("bigint"))
         ranked = rank_within(df, label_col, seed + 1, key=key)
         return picked.select(label_col, "_rank", "_draw").join(ranked, [label_col, "_rank"]).drop("_rank", "_draw")

@@ -233,54 +233,64 @@ def separation_metrics(points: DataFrame, features: list[str], label: str = "seg
     return {"n_points": int(n), "n_clusters": k, "inertia": inertia, "davies_bouldin": db, "calinski_harabasz": ch}
 
 
-def silhouette(points: DataFrame, features: list[str], label: str = "segment", key: str = "msno",
-               block_size: int = 2048) -> DataFrame:
-    """Exact mean silhouette with Euclidean distance, per cluster and overall.
+def silhouettes(points: DataFrame, features: list[str], label_cols: list[str], key: str = "msno",
+                block_size: int = 2048) -> DataFrame:
+    """Exact mean Euclidean silhouette of several labellings of the same points.
 
     The silhouette needs every point's mean distance to every cluster, a quadratic
     amount of arithmetic. Points are cut into hash blocks; each (block, block) pair
-    is one cogrouped task that computes the distance sums with NumPy and emits one
-    row per (point, cluster) — never the pairs themselves. Partial sums are then
-    added up per point. Each task holds two blocks, at most ``2 * block_size``
-    points, whatever the table size.
+    is one cogrouped task that computes the distances once with NumPy and, for
+    every labelling, emits one row per (point, cluster) with the distance sum —
+    never the pairs themselves. Each task holds two blocks, at most
+    ``2 * block_size`` points, whatever the table size.
+
+    Returns ``labelling, segment, n_points, silhouette``: one row per cluster and
+    one with segment NULL for all points; NULL with fewer than two clusters.
     """
-    points = points.persist()
+    points = points.select(key, *[F.col(c).cast("int").alias(c) for c in label_cols],
+                           *[F.col(f).cast("double").alias(f) for f in features]).persist()
     n = points.count()
     n_blocks = max(1, math.ceil(n / block_size))
-    pts = points.select(key, F.col(label).alias("_lab"), F.array(*[F.col(f).cast("double") for f in features]).alias("_v"))
-    pts = pts.withColumn("_blk", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
+    labs = F.array(*[F.col(c) for c in label_cols])
+    pts = points.select(key, labs.alias("_labs"), F.array(*[F.col(f) for f in features]).alias("_v"),
+                        F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int").alias("_blk"))
     others = F.array(*[F.lit(b) for b in range(n_blocks)])
-    spread = pts.select(key, "_lab", "_v", "_blk", F.explode(others).alias("_other"))
-    left = spread.select(key, "_lab", "_v", (F.col("_blk") * n_blocks + F.col("_other")).alias("_pair"))
-    right = spread.select(F.col(key).alias("_rkey"), F.col("_lab").alias("_rlab"), F.col("_v").alias("_rv"),
+    spread = pts.select(key, "_labs", "_v", "_blk", F.explode(others).alias("_other"))
+    left = spread.select(key, "_labs", "_v", (F.col("_blk") * n_blocks + F.col("_other")).alias("_pair"))
+    right = spread.select(F.col(key).alias("_rkey"), F.col("_labs").alias("_rlabs"), F.col("_v").alias("_rv"),
                           (F.col("_other") * n_blocks + F.col("_blk")).alias("_pair"))
+    names = list(label_cols)
 
     def pair_sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        cols = {key: [], "labelling": [], "_lab": [], "_olab": [], "_sum": [], "_cnt": []}
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({key: [], "_lab": [], "_olab": [], "_sum": [], "_cnt": []})
+            return pd.DataFrame(cols)
         a = np.stack(lpdf["_v"].to_numpy())
         b = np.stack(rpdf["_rv"].to_numpy())
         d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
         d = np.sqrt(np.maximum(d2, 0.0))
         same = lpdf[key].to_numpy()[:, None] == rpdf["_rkey"].to_numpy()[None, :]
         d[same] = 0.0
-        labs = rpdf["_rlab"].to_numpy()
+        llabs = np.stack(lpdf["_labs"].to_numpy())
+        rlabs = np.stack(rpdf["_rlabs"].to_numpy())
+        keys = lpdf[key].to_numpy()
         out = []
-        for lab in np.unique(labs):
-            mask = labs == lab
-            sums = d[:, mask].sum(1)
-            cnt = mask.sum() - same[:, mask].sum(1)
-            out.append(pd.DataFrame({key: lpdf[key].to_numpy(), "_lab": lpdf["_lab"].to_numpy(),
-                                     "_olab": lab, "_sum": sums, "_cnt": cnt}))
+        for j, name in enumerate(names):
+            for lab in np.unique(rlabs[:, j]):
+                mask = rlabs[:, j] == lab
+                out.append(pd.DataFrame({
+                    key: keys, "labelling": name, "_lab": llabs[:, j], "_olab": lab,
+                    "_sum": d[:, mask].sum(1), "_cnt": mask.sum() - same[:, mask].sum(1),
+                }))
         return pd.concat(out, ignore_index=True)
 
-    lab_type = points.schema[label].dataType.simpleString()
     partial = left.groupBy("_pair").cogroup(right.groupBy("_pair")).applyInPandas(
-        pair_sums, f"{key} string, _lab {lab_type}, _olab {lab_type}, _sum double, _cnt long"
+        pair_sums, f"{key} string, labelling string, _lab int, _olab int, _sum double, _cnt long"
     )
-    per_cluster = partial.groupBy(key, "_lab", "_olab").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
+    per_cluster = partial.groupBy(key, "labelling", "_lab", "_olab").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
     mean_d = F.try_divide(F.col("_sum"), F.col("_cnt").cast("double"))
-    per_point = per_cluster.groupBy(key, "_lab").agg(
+    per_point = per_cluster.groupBy(key, "labelling", "_lab").agg(
         F.max(F.when(F.col("_olab") == F.col("_lab"), mean_d)).alias("_a"),
         F.max(F.when(F.col("_olab") == F.col("_lab"), F.col("_cnt"))).alias("_own"),
         F.min(F.when(F.col("_olab") != F.col("_lab"), mean_d)).alias("_b"),
@@ -289,15 +299,25 @@ def silhouette(points: DataFrame, features: list[str], label: str = "segment", k
     s = (F.when(F.coalesce(F.col("_own"), F.lit(0)) == 0, F.lit(0.0))
          .when((a == 0) & (b == 0), F.lit(0.0))
          .otherwise((b - a) / F.greatest(a, b)))
-    scored = per_point.select(F.col("_lab").alias(label), s.alias("_s"), b.isNull().alias("_single"))
-    agg = scored.rollup(label).agg(
-        F.count(F.lit(1)).alias("n_points"), F.avg("_s").alias("silhouette"), F.max(F.col("_single").cast("int")).alias("_one")
-    )
+    scored = per_point.select("labelling", F.col("_lab").alias("segment"), s.alias("_s"), b.isNull().alias("_single"))
+    agg = scored.rollup("labelling", "segment").agg(
+        F.count(F.lit(1)).alias("n_points"), F.avg("_s").alias("silhouette"),
+        F.max(F.col("_single").cast("int")).alias("_one"), F.grouping("labelling").alias("_all"),
+    ).where(F.col("_all") == 0)
     return agg.select(
-        label, "n_points", F.when(F.col("_one") == 1, F.lit(None).cast("double")).otherwise(F.col("silhouette")).alias("silhouette")
+        "labelling", "segment", "n_points",
+        F.when(F.col("_one") == 1, F.lit(None).cast("double")).otherwise(F.col("silhouette")).alias("silhouette"),
     )
 
 
+def silhouette(points: DataFrame, features: list[str], label: str = "segment", key: str = "msno",
+               block_size: int = 2048) -> DataFrame:
+    """Exact mean Euclidean silhouette per cluster and overall (segment NULL); see
+    :func:`silhouettes`."""
+    out = silhouettes(points, features, [label], key, block_size).drop("labelling")
+    return out.withColumnRenamed("segment", label) if label != "segment" else out
+
+
 # ---------------------------------------------------------------- principal components
 
 def principal_components(points: DataFrame, features: list[str], k: int = 2):

@@ -12,6 +12,7 @@ from retentio.operators.matrix import CLUSTERING_FEATURES
 from retentio.operators.sampling import uniform_sample
 from retentio.plans.features import feature_matrix
 from retentio.plans.inputs import cohort_scores, raw, store
+from retentio.session import ensure_checkpoint_dir
 
 FEATURES = list(CLUSTERING_FEATURES)
 N_SEGMENTS = 8
@@ -100,6 +101,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into eight behavioural segments; users without payments get
     segment 8. Stores the scaler statistics, the centres and the segmented matrix."""
+    ensure_checkpoint_dir(spark)
     matrix = feature_matrix(spark, data_dir).persist()
     clustered = matrix.where(F.col("has_no_transactions") == 0)
     stats = seg.fit_scaler(clustered, FEATURES)
@@ -163,23 +165,38 @@ def select_cluster_count(spark: SparkSession, data_dir: str, ks=range(3, 16), n_
         scaled[name] = seg.apply_scaler(sample, stats).persist()
     sil_keys = uniform_sample(sample.select("msno"), SILHOUETTE_SAMPLE).persist()
 
-    def run(task):
+    def fit(task):
         name, k = task
-        feats = CANDIDATE_SETS[name]
-        vec = VectorAssembler(inputCols=feats, outputCol="_vec").transform(scaled[name])
+        vec = VectorAssembler(inputCols=CANDIDATE_SETS[name], outputCol="_vec").transform(scaled[name])
         best = None
         for i in range(n_init):
             model = KMeans(k=k, seed=42 + i, maxIter=300, featuresCol="_vec").fit(vec)
             if best is None or model.summary.trainingCost < best.summary.trainingCost:
                 best = model
-        labelled = best.setPredictionCol("segment").transform(vec).drop("_vec")
-        m = seg.separation_metrics(labelled, feats)
-        sil = seg.silhouette(labelled.join(sil_keys, "msno"), feats).where(F.col("segment").isNull()).first()
-        return (name, k, len(feats), m["inertia"], sil["silhouette"] if sil else None, m["davies_bouldin"], m["calinski_harabasz"])
+        return task, best
 
     tasks = [(name, k) for name in CANDIDATE_SETS for k in ks]
     with ThreadPoolExecutor(max_workers=8) as pool:
-        rows = list(pool.map(run, tasks))
+        models = dict(pool.map(fit, tasks))
+
+    def score(name: str):
+        feats = CANDIDATE_SETS[name]
+        labelled = VectorAssembler(inputCols=feats, outputCol="_vec").transform(scaled[name])
+        for k in ks:
+            labelled = models[(name, k)].setPredictionCol(f"k{k}").transform(labelled)
+        labelled = labelled.drop("_vec").persist()
+        # One pass over the point pairs scores every k of this feature set.
+        sil = {r["labelling"]: r["silhouette"] for r in seg.silhouettes(
+            labelled.join(sil_keys, "msno"), feats, [f"k{k}" for k in ks]).where(F.col("segment").isNull()).collect()}
+        rows = []
+        for k in ks:
+            m = seg.separation_metrics(labelled.withColumnRenamed(f"k{k}", "segment"), feats)
+            rows.append((name, k, len(feats), m["inertia"], sil.get(f"k{k}"), m["davies_bouldin"], m["calinski_harabasz"]))
+        labelled.unpersist()
+        return rows
+
+    with ThreadPoolExecutor(max_workers=len(CANDIDATE_SETS)) as pool:
+        rows = [r for part in pool.map(score, CANDIDATE_SETS) for r in part]
     df = spark.createDataFrame(rows, "feature_set string, k int, n_features int, inertia double, silhouette double, "
                                      "davies_bouldin double, calinski_harabasz double")
     by = Window.partitionBy("feature_set")

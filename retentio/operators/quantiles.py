@@ -22,6 +22,16 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_k_{k}" for k in keys])
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_cols: tuple[str, ...] = (),
                     accuracy: int = ACCURACY) -> DataFrame:
     """Per group and probability ``p``: the value at position ``(n - 1) p`` of the
@@ -52,11 +62,11 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
     # Each distinct value is paired with each requested probability, then joined to
     # its band: one row per group and probability, a bounded broadcast.
     per_prob = counted.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    tagged = per_prob.join(F.broadcast(targets), [*g, "prob"])
+    tagged = _join_on(per_prob, F.broadcast(targets), [*g, "prob"])
     below = tagged.groupBy(*g, "prob").agg(F.sum(F.when(F.col("_v") < F.col("_band_lo"), F.col("_c")).otherwise(0)).alias("_below"))
     band = tagged.where((F.col("_v") >= F.col("_band_lo")) & (F.col("_v") <= F.col("_band_hi")))
     w = Window.partitionBy(*g, "prob").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = band.join(below, [*g, "prob"]).withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
+    ranked = _join_on(band, below, [*g, "prob"]).withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
     # The value at 0-based rank r is the first distinct value whose running count exceeds r.
     picked = ranked.groupBy(*g, "prob").agg(
         F.min(F.when(F.col("_upto") > F.col("_r"), F.col("_v"))).alias("_at_r"),

@@ -33,3 +33,37 @@ def test_exact_quantiles_without_groups(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)], "x double")
     r = exact_quantiles(df, "x", [0.5]).collect()[0]
     assert r["quantile"] == 50.5 and r["n"] == 100
+
+
+def test_null_group_keeps_its_quantile(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, x double")
+    got = {r["g"]: r["quantile"] for r in exact_quantiles(df, "x", [0.5], ("g",)).collect()}
+    assert got == {None: 2.0, "a": 5.0}
+
+
+def test_summary_median_for_unnamed_segment(spark):
+    from retentio.operators.reports import summarize_by_segment
+    rows = [("u1", 9, None, 0, 0.5, 0, 2.0, 100.0), ("u2", 9, None, 1, 0.5, 1, 2.0, 300.0),
+            ("u3", 0, "named", 0, 0.1, 0, 5.0, 700.0)]
+    ltv = spark.createDataFrame(rows, "msno string, segment int, segment_name string, is_churn int, "
+                                      "prob_churn double, flagged_0_30 int, expected_months double, ltv_12m double")
+    out = {r["segment"]: r for r in summarize_by_segment(ltv).collect()}
+    assert out[9]["median_ltv_12m"] == 200.0 and out[9]["segment_name"] is None
+    assert out[0]["median_ltv_12m"] == 700.0
+
+
+def test_approx_bounds_are_data_values_within_rank_tolerance(spark):
+    from retentio.operators.segmentation import approx_winsor_bounds
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.exponential(size=30000), np.full(5000, 2.5)])
+    df = spark.createDataFrame([(float(v), 1.0) for v in x], "x double, flat double")
+    got = {r["feature"]: r for r in approx_winsor_bounds(df, ["x", "flat"]).collect()}
+    xs = np.sort(x)
+    n = len(xs)
+    for bound, q in (("lower_bound", 0.01), ("upper_bound", 0.99)):
+        v = got["x"][bound]
+        assert v in set(xs)
+        lo, hi = np.searchsorted(xs, v, "left"), np.searchsorted(xs, v, "right") - 1
+        target = (n - 1) * q
+        assert lo - 0.001 * n <= target <= hi + 0.001 * n
+    assert got["flat"]["lower_bound"] == got["flat"]["upper_bound"] == 1.0

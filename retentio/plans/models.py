@@ -159,3 +159,33 @@ def score_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance, direction and rank of each feature from the per-user attributions."""
     return attribution.attribution_summary(attribution_table(spark, data_dir))
+
+
+def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test users scored by both stored models (no segments attached)."""
+    models = stored_models(spark, data_dir)
+    test = split_matrix(spark, data_dir).where(F.col("split") == "test")
+    b, f = models["behavioral"], models["full"]
+    scored = churn_model.churn_probability(b.model, test, b.features, out="prob_churn_behavioral")
+    return churn_model.churn_probability(f.model, scored, f.features, out="prob_churn_full")
+
+
+def model_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-bin calibration of each stored model on the test users: mean score and
+    observed churn per non-empty bin, as behind the calibration plot."""
+    preds = _test_predictions(spark, data_dir)
+    parts = [evaluation.calibration_curve(preds, score_col=f"prob_churn_{m}").select(F.lit(m).alias("model"), "*")
+             for m in MODELS]
+    return parts[0].unionByName(parts[1])
+
+
+def model_confusion_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of the full model's test scores at 0.30."""
+    return evaluation.confusion_at_threshold(_test_predictions(spark, data_dir), score_col="prob_churn_full")
+
+
+def model_segment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against the full model's mean predicted churn per fitted segment, on
+    the test users; a difference above five points marks the segment suspect."""
+    preds = score_subscribers(spark, data_dir)
+    return evaluation.segment_calibration(preds, score_col="prob_churn_full")

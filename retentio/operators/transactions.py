@@ -58,7 +58,7 @@ def _yyyymmdd(value: str | _dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def merge_extracts(*extracts: DataFrame, cutoff: str | _dt.date | None = None) -> DataFrame:
+def merge_extracts(*extracts: DataFrame, cutoff: str | _dt.date | None = None, dedupe: bool = True) -> DataFrame:
     """Union payment extracts, keep rows identical in every raw column once, and parse dates.
 
     ``transaction_date`` parses leniently (a malformed or impossible date becomes
@@ -66,6 +66,9 @@ def merge_extracts(*extracts: DataFrame, cutoff: str | _dt.date | None = None) -
     malformed. With ``cutoff`` the result is the cut table: rows dated on or
     before it, so NULL dates drop. The cut is applied to the raw integer first,
     where Parquet can skip data, and again on the parsed date.
+
+    ``dedupe=False`` skips the exact-row dedupe for consumers that repeated rows
+    cannot change (a maximum, an existence test), saving a full-row shuffle.
     """
     union = None
     for extract in extracts:
@@ -75,7 +78,7 @@ def merge_extracts(*extracts: DataFrame, cutoff: str | _dt.date | None = None) -
         union = part if union is None else union.unionByName(part)
     # Exact-row dedupe: NULLs compare equal, and partial aggregation before the
     # shuffle collapses a hot group of copies on the map side.
-    distinct = union.distinct()
+    distinct = union.distinct() if dedupe else union
     parsed = distinct.withColumns({
         "transaction_date": parse_yyyymmdd("transaction_date"),
         "membership_expire_date": parse_yyyymmdd("membership_expire_date", strict=True),

@@ -35,11 +35,19 @@ def all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_extracts(raw(spark, data_dir, "transactions_v1"), raw(spark, data_dir, "transactions_v2"))
 
 
-def cohort_scores(spark: SparkSession, data_dir: str, threshold: float = 0.30, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Renewal-cohort stand-in scores for every labelled user."""
+def cohort_scores(spark: SparkSession, data_dir: str, threshold: float = 0.30, cutoff=DEFAULT_CUTOFF,
+                  dedupe: bool = False) -> DataFrame:
+    """Renewal-cohort stand-in scores for every labelled user.
+
+    The latest plan is a maximum, which repeated rows cannot change, so by default
+    the payment rows are not deduplicated first; ``dedupe=True`` runs the full
+    merge-and-dedupe of the extracts, with the same result.
+    """
+    payments = merge_extracts(raw(spark, data_dir, "transactions_v1"), raw(spark, data_dir, "transactions_v2"),
+                              cutoff=cutoff, dedupe=dedupe)
     return renewal_cohort_scores(
         raw(spark, data_dir, "churn_labels"),
-        latest_plan(cut_transactions(spark, data_dir, cutoff)),
+        latest_plan(payments),
         raw(spark, data_dir, "segment_names"),
         threshold=threshold,
     )

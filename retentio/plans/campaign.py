@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import reports, value
-from retentio.plans.inputs import COHORT_CTE, EXPECTED_MONTHS_SQL, SUMMARY_CTE, cohort_scores, raw
+from retentio.plans.inputs import COHORT_CTE, EXPECTED_MONTHS_SQL, SUMMARY_CTE, cohort_scores, raw, store
 from retentio.plans.value import segment_summary
 
 
@@ -51,7 +51,8 @@ def retention_cohort_roi(spark: SparkSession, data_dir: str, threshold: float =
     cohort's churn rate, flag users at ``threshold``, value them with the LTV
     model and compute the campaign return per cohort.
     """
-    ltv = value.project_ltv(cohort_scores(spark, data_dir, threshold=threshold, dedupe=True))
+    ltv = store(spark, value.project_ltv(cohort_scores(spark, data_dir, threshold=threshold, dedupe=True)),
+                "retention_cohort_ltv")
     summary = reports.summarize_by_segment(ltv)
     roi = reports.campaign_roi(summary)
     return roi.join(summary.select("segment", "segment_name", "n_users", "actual_churn_rate"),

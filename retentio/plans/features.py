@@ -184,7 +184,8 @@ def drop_unobserved_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median fill value and number of NULLs replaced, per imputable column."""
-    return quality.median_fill_values(unfilled_matrix(spark, data_dir), list(matrix.IMPUTABLE_COLUMNS))
+    unfilled = store(spark, unfilled_matrix(spark, data_dir), "feature_matrix_unfilled")
+    return quality.median_fill_values(unfilled, list(matrix.IMPUTABLE_COLUMNS))
 
 
 def validate_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected paid months and twelve-month LTV per scored user, stored as ``customer_ltv``."""
-    return store(spark, customer_ltv(spark, data_dir), "customer_ltv")
+    return stored_ltv(spark, data_dir)
 
 
 def weibull_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,21 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.survival_curves(cohort_scores(spark, data_dir))
 
 
+def stored_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The LTV table written once and read back. Reports aggregate it several ways
+    (means, exact medians, sketches); reading the stored table keeps each of those
+    passes from recomputing the whole path from the raw tables."""
+    return store(spark, customer_ltv(spark, data_dir), "customer_ltv")
+
+
 def lifetime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and 50-bin histogram of expected months, overall and per risk tier."""
-    return value.lifetime_distribution(customer_ltv(spark, data_dir))
+    return value.lifetime_distribution(stored_ltv(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment summary of the scored users (not stored)."""
-    return reports.summarize_by_segment(customer_ltv(spark, data_dir))
+    """Per-segment summary of the scored users, from the stored LTV table."""
+    return reports.summarize_by_segment(stored_ltv(spark, data_dir))
 
 
 def summarize_ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

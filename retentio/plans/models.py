@@ -21,8 +21,10 @@ MODELS = {
 
 
 def split_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix with each user's reproducible split, persisted for reuse."""
-    return stratified_split(feature_matrix(spark, data_dir)).persist()
+    """The feature matrix with each user's reproducible split, stored once
+    (``feature_matrix_split``) so that training, validation and scoring read it
+    from storage instead of rebuilding it."""
+    return store(spark, stratified_split(feature_matrix(spark, data_dir)), "feature_matrix_split")
 
 
 def _model_root(spark: SparkSession, data_dir: str) -> str:

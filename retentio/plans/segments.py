@@ -21,9 +21,9 @@ SILHOUETTE_SAMPLE = 10_000
 
 def clustered_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-matrix rows of users with payments (the clustered population),
-    persisted because fitting reads them more than once."""
-    return feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0).select(
-        "msno", "is_churn", *FEATURES).persist()
+    stored (``clustered_matrix``) because fitting reads them more than once."""
+    return store(spark, feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0).select(
+        "msno", "is_churn", *FEATURES), "clustered_matrix")
 
 
 def winsorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pca(spark: SparkSession, data_dir: str):
-    pts = scaled_points(spark, data_dir).persist()
+    pts = store(spark, scaled_points(spark, data_dir), "scaled_points")
     comps, ratios, means = seg.principal_components(pts, FEATURES)
     return pts, comps, ratios, means
 
@@ -102,7 +102,7 @@ def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into eight behavioural segments; users without payments get
     segment 8. Stores the scaler statistics, the centres and the segmented matrix."""
     ensure_checkpoint_dir(spark)
-    matrix = feature_matrix(spark, data_dir).persist()
+    matrix = store(spark, feature_matrix(spark, data_dir), "feature_matrix_for_segments")
     clustered = matrix.where(F.col("has_no_transactions") == 0)
     stats = seg.fit_scaler(clustered, FEATURES)
     store(spark, stats.to_frame(spark), "segment_scaler_stats")
@@ -197,6 +197,9 @@ def select_cluster_count(spark: SparkSession, data_dir: str, ks=range(3, 16), n_
 
     with ThreadPoolExecutor(max_workers=len(CANDIDATE_SETS)) as pool:
         rows = [r for part in pool.map(score, CANDIDATE_SETS) for r in part]
+    # The metrics are collected; the cached sample frames are no longer needed.
+    for frame in (sample, sil_keys, *scaled.values()):
+        frame.unpersist()
     df = spark.createDataFrame(rows, "feature_set string, k int, n_features int, inertia double, silhouette double, "
                                      "davies_bouldin double, calinski_harabasz double")
     by = Window.partitionBy("feature_set")

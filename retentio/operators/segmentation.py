@@ -196,41 +196,64 @@ def cluster_stats(points: DataFrame, features: list[str], label: str = "segment"
     return points.groupBy(label).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(f)).alias(f) for f in features]).toPandas()
 
 
+def separation_metrics_multi(points: DataFrame, features: list[str], label_cols: list[str]) -> dict[str, dict]:
+    """Inertia, Davies-Bouldin and Calinski-Harabasz of several labellings of the
+    same points, in two passes over them whatever the number of labellings.
+
+    Each point is paired with each labelling; one aggregation gives every
+    cluster's size and mean, and a second, joined to those means (one row per
+    labelling and cluster, a bounded broadcast), gives each cluster's sums of
+    squared and plain distances to its own mean. The final combination works on
+    the small clusters x clusters statistics."""
+    long = points.select(*[F.col(f).cast("double").alias(f) for f in features], F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_labelling"), F.col(c).cast("int").alias("_lab")) for c in label_cols
+    ])).alias("_l")).select("_l.*", *features)
+    stats = long.groupBy("_labelling", "_lab").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(f).alias(f"_c_{f}") for f in features])
+    sq = None
+    for f in features:
+        term = (F.col(f) - F.col(f"_c_{f}")) * (F.col(f) - F.col(f"_c_{f}"))
+        sq = term if sq is None else sq + term
+    per = long.join(F.broadcast(stats), ["_labelling", "_lab"]).select("_labelling", "_lab", sq.alias("_sq")) \
+        .groupBy("_labelling", "_lab").agg(F.sum("_sq").alias("_w"), F.avg(F.sqrt("_sq")).alias("_s"))
+    centres = stats.toPandas()
+    spread = per.toPandas()
+    out = {}
+    for name in label_cols:
+        st = centres[centres["_labelling"] == name].sort_values("_lab").reset_index(drop=True)
+        sp = spread[spread["_labelling"] == name].set_index("_lab")
+        k = len(st)
+        if k == 0:
+            out[name] = {"n_points": 0, "n_clusters": 0, "inertia": None, "davies_bouldin": None, "calinski_harabasz": None}
+            continue
+        c = st[[f"_c_{f}" for f in features]].to_numpy(dtype=float)
+        sizes = st["_n"].to_numpy(dtype=float)
+        w_g = np.array([float(sp.loc[lab, "_w"]) for lab in st["_lab"]])
+        s_g = np.array([float(sp.loc[lab, "_s"]) for lab in st["_lab"]])
+        n, inertia = float(sizes.sum()), float(w_g.sum())
+        if k < 2:
+            out[name] = {"n_points": int(n), "n_clusters": k, "inertia": inertia, "davies_bouldin": None,
+                         "calinski_harabasz": None}
+            continue
+        d = np.sqrt(((c[:, None, :] - c[None, :, :]) ** 2).sum(axis=2))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = (s_g[:, None] + s_g[None, :]) / d
+        np.fill_diagonal(ratio, -np.inf)
+        ratio[np.isnan(ratio)] = 0.0
+        overall = (c * sizes[:, None]).sum(axis=0) / n
+        between = float((sizes * ((c - overall) ** 2).sum(axis=1)).sum())
+        out[name] = {
+            "n_points": int(n), "n_clusters": k, "inertia": inertia,
+            "davies_bouldin": float(np.max(ratio, axis=1).mean()),
+            "calinski_harabasz": 1.0 if inertia == 0 else (between / (k - 1)) / (inertia / (n - k)),
+        }
+    return out
+
+
 def separation_metrics(points: DataFrame, features: list[str], label: str = "segment") -> dict:
-    """Inertia, Davies-Bouldin and Calinski-Harabasz of a labelled point set.
-
-    Two passes: per-cluster means, then per-cluster sums of squared and plain
-    distances to the cluster's own mean (centres applied as literals). The final
-    combination works on the small clusters x clusters statistics."""
-    stats = cluster_stats(points, features, label).sort_values(label).reset_index(drop=True)
-    labels = list(stats[label])
-    centres = stats[features].to_numpy(dtype=float)
-    sizes = stats["_n"].to_numpy(dtype=float)
-    k, n = len(labels), float(sizes.sum())
-    if k == 0:
-        return {"n_points": 0, "n_clusters": 0, "inertia": None, "davies_bouldin": None, "calinski_harabasz": None}
-    case = None
-    for i, lab in enumerate(labels):
-        sq = _sq_dist(features, centres[i])
-        case = F.when(F.col(label) == F.lit(lab), sq) if case is None else case.when(F.col(label) == F.lit(lab), sq)
-    per = points.select(label, case.alias("_sq")).groupBy(label).agg(
-        F.sum("_sq").alias("_w"), F.avg(F.sqrt("_sq")).alias("_s")
-    ).toPandas().set_index(label)
-    w_g = np.array([float(per.loc[lab, "_w"]) for lab in labels])
-    s_g = np.array([float(per.loc[lab, "_s"]) for lab in labels])
-    inertia = float(w_g.sum())
-    if k < 2:
-        return {"n_points": int(n), "n_clusters": k, "inertia": inertia, "davies_bouldin": None, "calinski_harabasz": None}
-    d = np.sqrt(((centres[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = (s_g[:, None] + s_g[None, :]) / d
-    np.fill_diagonal(ratio, -np.inf)
-    ratio[np.isnan(ratio)] = 0.0
-    db = float(np.max(ratio, axis=1).mean())
-    overall = (centres * sizes[:, None]).sum(axis=0) / n
-    between = float((sizes * ((centres - overall) ** 2).sum(axis=1)).sum())
-    ch = 1.0 if inertia == 0 else (between / (k - 1)) / (inertia / (n - k))
-    return {"n_points": int(n), "n_clusters": k, "inertia": inertia, "davies_bouldin": db, "calinski_harabasz": ch}
+    """Inertia, Davies-Bouldin and Calinski-Harabasz of one labelling; see
+    :func:`separation_metrics_multi`."""
+    return separation_metrics_multi(points, features, [label])[label]
 
 
 def silhouettes(points: DataFrame, features: list[str], label_cols: list[str], key: str = "msno",

@@ -188,9 +188,10 @@ def select_cluster_count(spark: SparkSession, data_dir: str, ks=range(3, 16), n_
         # One pass over the point pairs scores every k of this feature set.
         sil = {r["labelling"]: r["silhouette"] for r in seg.silhouettes(
             labelled.join(sil_keys, "msno"), feats, [f"k{k}" for k in ks]).where(F.col("segment").isNull()).collect()}
+        metrics = seg.separation_metrics_multi(labelled, feats, [f"k{k}" for k in ks])
         rows = []
         for k in ks:
-            m = seg.separation_metrics(labelled.withColumnRenamed(f"k{k}", "segment"), feats)
+            m = metrics[f"k{k}"]
             rows.append((name, k, len(feats), m["inertia"], sil.get(f"k{k}"), m["davies_bouldin"], m["calinski_harabasz"]))
         labelled.unpersist()
         return rows

@@ -6,7 +6,6 @@ import datetime as _dt
 import math
 import os
 
-from retentio.sources.schemas import RAW_SCHEMAS
 
 
 def duckdb_frame(data_dir: str, sql: str):
@@ -112,4 +111,4 @@ def check_against_sql(df, data_dir: str, sql: str) -> list[str]:
     return compare_rows(rows_of_spark(df), rows_of_pandas(expected, df.columns))
 
 
-__all__ = ["RAW_SCHEMAS", "check_against_sql", "compare_rows", "duckdb_frame"]
+__all__ = ["check_against_sql", "compare_rows", "duckdb_frame"]

@@ -271,7 +271,7 @@ def silhouettes(points: DataFrame, features: list[str], label_cols: list[str], k
     one with segment NULL for all points; NULL with fewer than two clusters.
     """
     points = points.select(key, *[F.col(c).cast("int").alias(c) for c in label_cols],
-                           *[F.col(f).cast("double").alias(f) for f in features]).persist()
+                           *[F.col(f).cast("double").alias(f) for f in features])
     n = points.count()
     n_blocks = max(1, math.ceil(n / block_size))
     labs = F.array(*[F.col(c) for c in label_cols])

@@ -13,7 +13,7 @@ OUTPUT_DIR_CONF = "spark.retentio.outputDir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "retentio",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
     """A local-mode session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -26,7 +26,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

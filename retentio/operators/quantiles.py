@@ -38,6 +38,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
     group's sorted non-NULL values, interpolating linearly between neighbours.
 
     Returns ``group_cols..., prob, n, quantile``; groups without values are absent.
+
+    The band table (one row per group and probability) is broadcast, so
+    ``group_cols`` should name a bounded grouping — segments, tiers, feature names
+    — not a user key; the values themselves are never broadcast.
     """
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())

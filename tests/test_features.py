@@ -137,3 +137,12 @@ def test_sampling_with_replacement_keeps_quotas(spark):
     counts = {r["is_churn"]: r["count"] for r in s.groupBy("is_churn").count().collect()}
     assert counts == {0: 150, 1: 50}
     assert s.select("msno").distinct().count() < 200  # some users drawn twice
+
+
+def test_log_rows_after_the_cutoff_change_no_activity_feature(spark):
+    base = [("u", 20170101 + i, 1, 2, 0, 0, 3, 4, 500.0) for i in range(5)] + [("v", 20160301, 0, 0, 0, 0, 1, 1, 50.0)]
+    later = [("u", 20170301, 9, 9, 9, 9, 9, 9, 9000.0), ("v", 20170315, 1, 1, 1, 1, 1, 1, 10.0),
+             ("w", 20170320, 1, 0, 0, 0, 0, 1, 10.0)]
+    a = activity.activity_features(activity.clean_logs(_logs(spark, base), CUTOFF), CUTOFF)
+    b = activity.activity_features(activity.clean_logs(_logs(spark, base + later), CUTOFF), CUTOFF)
+    assert sorted(a.collect()) == sorted(b.collect())

@@ -157,8 +157,9 @@ def kmeans_segments(points: DataFrame, features: list[str], k: int = 8, n_init:
                     max_iter: int = 300, key: str = "msno", max_polish: int = 50) -> tuple[DataFrame, list[list[float]]]:
     """Cluster scaled points into ``k`` segments numbered by descending size.
 
-    MLlib k-means is run from ``n_init`` seeds and the lowest-cost fit kept. Its
-    centres are then refined by Lloyd steps over the DataFrame until every point's
+    MLlib k-means is run from ``n_init`` seeds (to its default tolerance) and the
+    lowest-cost fit kept. Its centres are then refined by Lloyd steps over the
+    DataFrame until every point's
     segment is the one whose member mean is nearest (ties to the lower id) with
     segments numbered by size, larger first, equal sizes by their smallest key.
     Returns the points with a ``segment`` column and the final centres.
@@ -167,7 +168,7 @@ def kmeans_segments(points: DataFrame, features: list[str], k: int = 8, n_init:
     assembled = assembled.persist()
 
     def fit(start: int):
-        model = KMeans(k=k, seed=seed + start, maxIter=max_iter, featuresCol="_vec", tol=0.0).fit(assembled)
+        model = KMeans(k=k, seed=seed + start, maxIter=max_iter, featuresCol="_vec").fit(assembled)
         return model.summary.trainingCost, start, [list(map(float, c)) for c in model.clusterCenters()]
 
     # The starts are independent Spark jobs; submitting them from threads lets the

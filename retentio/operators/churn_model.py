@@ -45,22 +45,25 @@ def churn_probability(model: GBTClassificationModel, df: DataFrame, features: li
     return scored.withColumn(out, vector_to_array("_p")[1]).drop("_vec", "_p", "_pred", "_raw")
 
 
-def staged_auroc(model: GBTClassificationModel, val_vec: DataFrame, label: str) -> dict[int, float]:
-    """Validation AUROC after each boosting round, from the per-tree outputs summed
-    in order. One pass over the validation rows; rankings use the margin, which is
-    monotone in the probability."""
+def staged_auroc(model: GBTClassificationModel, val_vec: DataFrame, label: str, key: str = "msno") -> dict[int, float]:
+    """Validation AUROC after each boosting round.
+
+    Each tree's weighted output becomes one (user, round) row; a running sum over
+    a user's rounds (a window holding one user's rows) gives the margin after each
+    round, and AUROC is computed per round from those margins. The margin is
+    monotone in the probability, so it ranks users the same way."""
     trees, weights = model.trees, model.treeWeights
     scored = val_vec
     for i, tree in enumerate(trees):
         scored = tree.setFeaturesCol("_vec").setPredictionCol(f"_t{i}").transform(scored)
-    margin = None
-    stages = []
-    for i, w in enumerate(weights):
-        term = F.col(f"_t{i}") * F.lit(float(w))
-        margin = term if margin is None else margin + term
-        stages.append(F.struct(F.lit(i + 1).alias("round"), margin.alias("score")))
-    long = scored.select(label, F.explode(F.array(*stages)).alias("s")).select(label, "s.round", "s.score")
-    res = auroc(long, score_col="score", label_col=label, group_cols=("round",)).collect()
+    contributions = F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("round"), (F.col(f"_t{i}") * F.lit(float(w))).alias("part"))
+        for i, w in enumerate(weights)
+    ])).alias("s")
+    long = scored.select(key, label, contributions).select(key, label, "s.round", "s.part")
+    upto = Window.partitionBy(key).orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    margins = long.withColumn("score", F.sum("part").over(upto))
+    res = auroc(margins, score_col="score", label_col=label, group_cols=("round",)).collect()
     return {r["round"]: (r["auroc"] if r["auroc"] is not None else 0.0) for r in res}
 
 
@@ -89,7 +92,7 @@ def train_with_early_stopping(name: str, train: DataFrame, validation: DataFrame
     """
     p = dict(GBT_PARAMS, **(params or {}))
     tr = with_vector(train, features).select(label, "_vec").persist()
-    va = with_vector(validation, features).select(label, "_vec").persist()
+    va = with_vector(validation, features).select("msno", label, "_vec").persist()
     rounds = min(first_chunk, max_rounds)
     while True:
         probe = GBTClassifier(featuresCol="_vec", labelCol=label, maxIter=rounds, **p).fit(tr)

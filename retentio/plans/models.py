@@ -20,11 +20,12 @@ MODELS = {
 }
 
 
-def split_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix with each user's reproducible split, stored once
-    (``feature_matrix_split``) so that training, validation and scoring read it
-    from storage instead of rebuilding it."""
-    return store(spark, stratified_split(feature_matrix(spark, data_dir)), "feature_matrix_split")
+def split_matrix(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> DataFrame:
+    """The feature matrix (built from the raw tables unless given) with each user's
+    reproducible split, stored once (``feature_matrix_split``) so that training,
+    validation and scoring read it from storage instead of rebuilding it."""
+    source = matrix if matrix is not None else feature_matrix(spark, data_dir)
+    return store(spark, stratified_split(source), "feature_matrix_split")
 
 
 def _model_root(spark: SparkSession, data_dir: str) -> str:
@@ -100,16 +101,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.join(lift, "split").join(gap, "model").select("model", "split", "auroc", "average_precision", "lift", "gap")
 
 
-def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> DataFrame:
     """Score test users with both stored models and store the prediction table with
-    segment, label and the 0.30 risk flag."""
+    segment, label and the 0.30 risk flag. ``matrix`` is a stored feature matrix to
+    start from; by default it is built from the raw tables."""
     from retentio.plans.segments import segment_subscribers
     models = stored_models(spark, data_dir)
-    test = split_matrix(spark, data_dir).where(F.col("split") == "test")
+    test = split_matrix(spark, data_dir, matrix).where(F.col("split") == "test")
     b, f = models["behavioral"], models["full"]
     scored = churn_model.churn_probability(b.model, test, b.features, out="prob_churn_behavioral")
     scored = churn_model.churn_probability(f.model, scored, f.features, out="prob_churn_full")
-    segs = segment_subscribers(spark, data_dir).select("msno", "segment", "segment_name")
+    segs = segment_subscribers(spark, data_dir, matrix).select("msno", "segment", "segment_name")
     out = scored.join(segs, "msno", "left").select(
         "msno", "segment", "segment_name", "is_churn", "prob_churn_behavioral", "prob_churn_full",
         F.when(F.col("prob_churn_full") >= 0.30, 1).otherwise(0).alias("flagged_0_30"),

@@ -98,11 +98,14 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.loadings_table(spark, FEATURES, comps, ratios)
 
 
-def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> DataFrame:
     """Cluster users into eight behavioural segments; users without payments get
-    segment 8. Stores the scaler statistics, the centres and the segmented matrix."""
+    segment 8. Stores the scaler statistics, the centres and the segmented matrix.
+    ``matrix`` is a stored feature matrix to start from; by default it is built
+    from the raw tables and stored first."""
     ensure_checkpoint_dir(spark)
-    matrix = store(spark, feature_matrix(spark, data_dir), "feature_matrix_for_segments")
+    if matrix is None:
+        matrix = store(spark, feature_matrix(spark, data_dir), "feature_matrix_for_segments")
     clustered = matrix.where(F.col("has_no_transactions") == 0)
     stats = seg.fit_scaler(clustered, FEATURES)
     store(spark, stats.to_frame(spark), "segment_scaler_stats")

@@ -27,7 +27,7 @@ def descending_running_sums(df: DataFrame, score_col: str, sum_cols: list[str],
     """
     g = list(group_cols)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted({float(e) for e in df.approxQuantile(score_col, probs, 1.0 / (4 * n_buckets))})
+    edges = sorted({float(e) for e in df.approxQuantile(score_col, probs, 1.0 / (4 * n_buckets))}) if probs else []
     splits = [float("-inf")] + edges + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]

@@ -70,8 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, run-unique folder under the output directory for intermediate tables."""
-    return f"{output_dir(spark)}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one intermediate table, never used by any other run.
+
+    It lies in the shared folder that ``spark.checkpoint.dir`` names; where that is unset,
+    under the output directory.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or f"{output_dir(spark)}/_scratch"
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def local_path(path: str) -> str:

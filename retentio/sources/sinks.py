@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from retentio.session import scratch_path
+
 
 def store_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back.
@@ -19,6 +21,17 @@ def store_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder of the shared storage and read it back.
+
+    This cuts the lineage like a checkpoint, but stays columnar, and the files survive the
+    loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a small report as one headered CSV file; fields with commas or quotes
     are quoted. Meant for per-segment summaries, not user-level tables."""

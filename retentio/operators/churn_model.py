@@ -87,8 +87,8 @@ def train_with_early_stopping(name: str, train: DataFrame, validation: DataFrame
 
     A model with ``first_chunk`` rounds (doubled while no stop is found, up to
     ``max_rounds``) gives the staged validation AUROC; the round count is the
-    best round under the patience rule, and the stored model is refitted with
-    exactly that many rounds. Test rows are never read.
+    best round under the patience rule. Later trees do not change earlier ones, so
+    the model is cut to its first rounds instead of fitted again. Test rows are never read.
     """
     p = dict(GBT_PARAMS, **(params or {}))
     tr = with_vector(train, features).select(label, "_vec").persist()
@@ -100,10 +100,22 @@ def train_with_early_stopping(name: str, train: DataFrame, validation: DataFrame
         if stopped or rounds >= max_rounds:
             break
         rounds = min(rounds * 2, max_rounds)
-    model = probe if chosen == rounds else GBTClassifier(featuresCol="_vec", labelCol=label, maxIter=chosen, **p).fit(tr)
     tr.unpersist()
     va.unpersist()
-    return ChurnModel(name, list(features), model, chosen)
+    return ChurnModel(name, list(features), first_rounds(probe, chosen), chosen)
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model that consists of the first ``rounds`` trees of ``model``."""
+    context = SparkSession.active().sparkContext
+    jvm, fitted = context._jvm, model._java_obj
+    trees = context._gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(fitted.trees(), fitted.treeWeights())):
+        if i < rounds:
+            trees[i], weights[i] = tree, weight
+    return GBTClassificationModel(
+        jvm.org.apache.spark.ml.classification.GBTClassificationModel(fitted.uid(), trees, weights))
 
 
 def save_model(model: ChurnModel, path: str) -> None:
@@ -125,10 +137,14 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def gain_importance(spark: SparkSession, model_path: str, features: list[str], top: int = 12) -> DataFrame:
-    """Average gain per split of each feature, ranked, top ``top`` kept."""
+    """Average gain per split of each feature, ranked, top ``top`` kept.
+
+    The stored gain of a node is per row, so it is multiplied by the node's rows: a split of
+    many users counts for more than one of a few.
+    """
     nodes = node_table(spark, model_path).where(F.col("leftChild") >= 0)
     names = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("split.featureIndex") + 1)
     per = nodes.groupBy(names.alias("feature")).agg(
-        F.avg("gain").alias("avg_gain"), F.count(F.lit(1)).alias("n_splits"))
+        F.avg(F.col("gain") * F.col("rawCount")).alias("avg_gain"), F.count(F.lit(1)).alias("n_splits"))
     w = Window.orderBy(F.col("avg_gain").desc(), F.col("feature").asc())
     return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

@@ -154,7 +154,7 @@ def _cluster_means(assigned: DataFrame, features: list[str], label: str, key: st
 
 
 def kmeans_segments(points: DataFrame, features: list[str], k: int = 8, n_init: int = 10, seed: int = 42,
-                    max_iter: int = 300, key: str = "msno", max_polish: int = 50) -> tuple[DataFrame, list[list[float]]]:
+                    max_iter: int = 300, key: str = "msno") -> tuple[DataFrame, list[list[float]]]:
     """Cluster scaled points into ``k`` segments numbered by descending size.
 
     MLlib k-means is run from ``n_init`` seeds (to its default tolerance) and the
@@ -177,15 +177,24 @@ def kmeans_segments(points: DataFrame, features: list[str], k: int = 8, n_init:
         fits = list(pool.map(fit, range(n_init)))
     centres = min(fits, key=lambda f: (f[0], f[1]))[2]
     base = assembled.select(key, *features)
-    for _ in range(max_polish):
+    previous = None
+    while True:
         assigned = assign_nearest(base, features, centres)
         stats = _cluster_means(assigned, features, "segment", key)
+        if len(stats) < k <= base.select(*features).distinct().limit(k).count():
+            # An empty cluster starts again at the point farthest from its centre.
+            kept = [centres[i] for i in sorted(stats["segment"])]
+            far = F.least(*[_sq_dist(features, c) for c in kept]) if len(kept) > 1 else _sq_dist(features, kept[0])
+            worst = base.orderBy(far.desc(), key).first()
+            centres = kept + [[float(worst[f]) for f in features]]
+            continue
         stats = stats.sort_values(["_n", "_first"], ascending=[False, True]).reset_index(drop=True)
         new_centres = [[float(stats.loc[i, f]) for f in features] for i in range(len(stats))]
-        if len(new_centres) == len(centres) and np.allclose(np.array(new_centres), np.array(centres), rtol=0, atol=1e-12):
+        # The same segments with the same members have the same sizes and means.
+        if previous is not None and np.allclose(np.array(new_centres), previous, rtol=0, atol=1e-12):
             centres = new_centres
             break
-        centres = new_centres
+        centres, previous = new_centres, np.array(new_centres)
     assembled.unpersist()
     return assign_nearest(base, features, centres).select(key, "segment"), centres
 

@@ -51,7 +51,7 @@ def retention_cohort_roi(spark: SparkSession, data_dir: str, threshold: float =
     cohort's churn rate, flag users at ``threshold``, value them with the LTV
     model and compute the campaign return per cohort.
     """
-    ltv = store(spark, value.project_ltv(cohort_scores(spark, data_dir, threshold=threshold, dedupe=True)),
+    ltv = store(spark, data_dir, value.project_ltv(cohort_scores(spark, data_dir, threshold=threshold, dedupe=True)),
                 "retention_cohort_ltv")
     summary = reports.summarize_by_segment(ltv)
     roi = reports.campaign_roi(summary)

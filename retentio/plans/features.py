@@ -10,11 +10,11 @@ from retentio.functions.dates import as_date
 from retentio.operators import activity, matrix, members, quality, transactions
 from retentio.plans.inputs import (
     ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions,
-    TRANSACTION_FEATURES_CTE, payment_intervals, raw, state_root, store,
+    TRANSACTION_FEATURES_CTE, delivery, payment_intervals, raw, state_root, store,
 )
 from retentio.sources.raw import path_exists
 from retentio.sources.schemas import SUBSCRIBER_TABLES
-from retentio.sources.sinks import store_table
+from retentio.sources.sinks import latest_version, new_version, read_table, store_table
 
 #: As-of dates of the point-in-time feature history.
 HISTORY_CUTOFFS = ("2016-08-31", "2016-11-30", "2017-02-28")
@@ -37,7 +37,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: raw(spark, data_dir, name) for name in SUBSCRIBER_TABLES}
     stats = None
     for name, df in tables.items():
-        stored = store(spark, df, f"raw/{name}")
+        stored = store(spark, data_dir, df, f"raw/{name}")
         row = stored.agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(F.col("msno").isNull()).alias("null_key_rows"),
@@ -49,7 +49,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean demographic features per member, stored as ``member_features``."""
-    return store(spark, members.member_features(raw(spark, data_dir, "members")), "member_features")
+    return store(spark, data_dir, members.member_features(raw(spark, data_dir, "members")), "member_features")
 
 
 def activity_feature_table(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -59,25 +59,24 @@ def activity_feature_table(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CU
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user listening features as of the cutoff, stored as ``activity_features``."""
-    return store(spark, activity_feature_table(spark, data_dir), "activity_features")
+    return store(spark, data_dir, activity_feature_table(spark, data_dir), "activity_features")
 
 
 def rollup_activity_batches(spark: SparkSession, data_dir: str,
                             batches: tuple[str, ...] = ("user_logs", "user_logs_v2")) -> DataFrame:
     """Roll up each log extract per user into a stored partial.
 
-    A batch whose partial was completely written (its ``_SUCCESS`` marker exists)
-    is skipped; a partial left incomplete by a stop is rebuilt, so a restart
-    resumes where it stopped.
+    A batch whose partial was completely written is skipped; a partial left
+    incomplete by a stop is built anew, so a restart resumes where it stopped. An
+    extract that is delivered again under its old name is rolled up again.
     """
     root = state_root(spark, "activity_partials", data_dir)
     parts = None
     for batch in batches:
-        path = f"{root}/batch={batch}"
-        if not _path_exists(spark, f"{path}/_SUCCESS"):
-            partial = activity.rollup(activity.clean_logs(raw(spark, data_dir, batch)))
-            partial.write.mode("overwrite").parquet(path)
-        part = spark.read.parquet(path).select(F.lit(batch).alias("batch"), "msno", *activity.ROLLUP_COLUMNS)
+        path = f"{root}/{batch}-{delivery(spark, data_dir, batch)}"
+        if latest_version(spark, path) is None:
+            store_table(activity.rollup(activity.clean_logs(raw(spark, data_dir, batch))), path)
+        part = read_table(spark, path).select(F.lit(batch).alias("batch"), "msno", *activity.ROLLUP_COLUMNS)
         parts = part if parts is None else parts.unionByName(part)
     return parts
 
@@ -90,36 +89,36 @@ def combined_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_activity_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the per-batch partials into one row per user, stored as ``activity_rollup``."""
-    return store(spark, combined_activity(spark, data_dir), "activity_rollup")
+    return store(spark, data_dir, combined_activity(spark, data_dir), "activity_rollup")
 
 
 def upsert_activity_rollup(spark: SparkSession, data_dir: str, base: str = "user_logs",
                            batch: str = "user_logs_v2") -> DataFrame:
     """Merge a new log batch into the stored per-user rollup.
 
-    The store keeps numbered versions and a ledger of merged batches. Known users'
-    sums grow by the batch's sums and their date range widens; new users are
-    inserted; others are unchanged. A batch already in the ledger is not merged again.
+    Every version of the store holds the rollup and the list of batches merged into it, and
+    counts only once both are written, so a stop at any moment loses nothing. Known users'
+    sums grow by the batch's sums and their date range widens; new users are inserted; others
+    are unchanged. A batch on the list is not merged again. Any table with the columns of a
+    listening log can be a batch.
     """
     root = state_root(spark, "activity_rollup_store", data_dir)
-    ledger_path = f"{root}/ledger"
-    if not _path_exists(spark, f"{ledger_path}/_SUCCESS"):
-        base_rollup = activity.with_rates(activity.rollup(activity.clean_logs(raw(spark, data_dir, base))))
-        store_table(base_rollup, f"{root}/v0")
-        store_table(spark.createDataFrame([(base, 0)], "batch string, version int"), ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    current = ledger.agg(F.max("version")).first()[0]
-    merged = {r["batch"] for r in ledger.select("batch").collect()}
+
+    def keep(rollup: DataFrame, merged: list[str]) -> str:
+        version = new_version(root)
+        activity.with_rates(rollup).write.parquet(f"{version}/rollup")
+        spark.createDataFrame([(name,) for name in merged], "batch string").write.parquet(f"{version}/batches")
+        return version
+
+    done = "batches/_SUCCESS"
+    current = latest_version(spark, root, done) or keep(activity.rollup(activity.clean_logs(raw(spark, data_dir, base))), [base])
+    # One row per batch merged so far.
+    merged = [row["batch"] for row in spark.read.parquet(f"{current}/batches").collect()]
     if batch not in merged:
-        stored = spark.read.parquet(f"{root}/v{current}").select("msno", *activity.ROLLUP_COLUMNS)
+        stored = spark.read.parquet(f"{current}/rollup").select("msno", *activity.ROLLUP_COLUMNS)
         new = activity.rollup(activity.clean_logs(raw(spark, data_dir, batch)))
-        upserted = activity.with_rates(activity.merge_rollups(stored.unionByName(new)))
-        current += 1
-        upserted.write.mode("overwrite").parquet(f"{root}/v{current}")
-        ledger.unionByName(spark.createDataFrame([(batch, current)], "batch string, version int")) \
-            .write.mode("overwrite").parquet(f"{ledger_path}_next")
-        spark.read.parquet(f"{ledger_path}_next").write.mode("overwrite").parquet(ledger_path)
-    return spark.read.parquet(f"{root}/v{current}")
+        current = keep(activity.merge_rollups(stored.unionByName(new)), [*merged, batch])
+    return spark.read.parquet(f"{current}/rollup")
 
 
 def check_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +165,9 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     and the final cap both read that copy. The validation report is stored as
     ``feature_validation`` and the capped matrix as ``feature_matrix``.
     """
-    filled = store(spark, filled_matrix(spark, data_dir), "feature_matrix_filled")
-    store(spark, quality.validate(filled, list(matrix.MATRIX_COLUMNS)), "feature_validation")
-    return store(spark, matrix.cap_seconds(filled), "feature_matrix")
+    filled = store(spark, data_dir, filled_matrix(spark, data_dir), "feature_matrix_filled")
+    store(spark, data_dir, quality.validate(filled, list(matrix.MATRIX_COLUMNS)), "feature_validation")
+    return store(spark, data_dir, matrix.cap_seconds(filled), "feature_matrix")
 
 
 def missingness_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +183,7 @@ def drop_unobserved_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median fill value and number of NULLs replaced, per imputable column."""
-    unfilled = store(spark, unfilled_matrix(spark, data_dir), "feature_matrix_unfilled")
+    unfilled = store(spark, data_dir, unfilled_matrix(spark, data_dir), "feature_matrix_unfilled")
     return quality.median_fill_values(unfilled, list(matrix.IMPUTABLE_COLUMNS))
 
 

@@ -10,7 +10,7 @@ from retentio import DEFAULT_CUTOFF
 from retentio.operators.cohorts import renewal_cohort_scores
 from retentio.operators.transactions import latest_plan, membership_intervals, merge_extracts
 from retentio.session import output_dir
-from retentio.sources.raw import read_raw
+from retentio.sources.raw import path_exists, read_raw, table_path
 from retentio.sources.sinks import store_table
 
 
@@ -61,10 +61,26 @@ def state_root(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{output_dir(spark)}/{name}/{tag}"
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, **kwargs) -> DataFrame:
-    """Store ``df`` as table ``name`` under the session's output folder, replacing any
-    earlier copy, and return it read back from storage."""
-    return store_table(df, f"{output_dir(spark)}/{name}", **kwargs)
+def delivery(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A tag of the files that hold the tables ``names``, which changes when any is delivered
+    again, even under its old name."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for name in names:
+        for path in (table_path(data_dir, name), table_path(data_dir, name, "csv")):
+            if path_exists(spark, path):
+                place = jvm.org.apache.hadoop.fs.Path(path)
+                system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+                content = system.getContentSummary(place)
+                seen.append((path, content.getLength(), content.getFileCount(),
+                             system.getFileStatus(place).getModificationTime()))
+    return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+
+
+def store(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the newest version of table ``name`` for these inputs and return it
+    read back from storage. Versions that earlier results read are left alone."""
+    return store_table(df, state_root(spark, name, data_dir))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from retentio.operators import attribution, churn_model, evaluation
 from retentio.operators.matrix import BEHAVIOURAL_FEATURES, FULL_FEATURES
 from retentio.operators.sampling import stratified_split
-from retentio.plans.features import _path_exists, feature_matrix
-from retentio.plans.inputs import state_root, store
+from retentio.plans.features import feature_matrix
+from retentio.plans.inputs import delivery, state_root, store
+from retentio.session import scratch_path
+from retentio.sources.schemas import SUBSCRIBER_TABLES
+from retentio.sources.sinks import latest_version, materialize, new_version
 
 #: Feature list and round limit of each churn model.
 MODELS = {
@@ -25,11 +28,20 @@ def split_matrix(spark: SparkSession, data_dir: str, matrix: DataFrame | None =
     reproducible split, stored once (``feature_matrix_split``) so that training,
     validation and scoring read it from storage instead of rebuilding it."""
     source = matrix if matrix is not None else feature_matrix(spark, data_dir)
-    return store(spark, stratified_split(source), "feature_matrix_split")
+    return store(spark, data_dir, stratified_split(source), "feature_matrix_split")
 
 
 def _model_root(spark: SparkSession, data_dir: str) -> str:
-    return state_root(spark, "churn_models", data_dir)
+    """Folder of the models trained on the tables as they are now."""
+    return f"{state_root(spark, 'churn_models', data_dir)}/{delivery(spark, data_dir, *SUBSCRIBER_TABLES)}"
+
+
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """The newest complete set of stored models, trained first when there is none."""
+    root = _model_root(spark, data_dir)
+    if latest_version(spark, root, "rounds/_SUCCESS") is None:
+        fit_models(spark, data_dir)
+    return latest_version(spark, root, "rounds/_SUCCESS")
 
 
 def fit_models(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> dict[str, churn_model.ChurnModel]:
@@ -45,20 +57,18 @@ def fit_models(spark: SparkSession, data_dir: str, matrix: DataFrame | None = No
 
     with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
         fitted = dict(zip(MODELS, pool.map(fit, MODELS)))
-    root = _model_root(spark, data_dir)
+    version = new_version(_model_root(spark, data_dir))
     for name, model in fitted.items():
-        churn_model.save_model(model, f"{root}/{name}")
+        churn_model.save_model(model, f"{version}/{name}")
     spark.createDataFrame([(n, fm.n_rounds) for n, fm in fitted.items()], "model string, n_rounds int") \
-        .write.mode("overwrite").parquet(f"{root}/rounds")
+        .write.parquet(f"{version}/rounds")
     return fitted
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> dict[str, churn_model.ChurnModel]:
     """The stored models for these tables, trained first when none are stored."""
-    root = _model_root(spark, data_dir)
-    if not _path_exists(spark, f"{root}/rounds/_SUCCESS"):
-        return fit_models(spark, data_dir)
-    return {name: churn_model.load_model(name, feats, f"{root}/{name}") for name, (feats, _) in MODELS.items()}
+    folder = model_folder(spark, data_dir)
+    return {name: churn_model.load_model(name, feats, f"{folder}/{name}") for name, (feats, _) in MODELS.items()}
 
 
 def _scores(models: dict, rows: DataFrame) -> DataFrame:
@@ -107,6 +117,8 @@ def score_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame | No
     start from; by default it is built from the raw tables."""
     from retentio.plans.segments import segment_subscribers
     models = stored_models(spark, data_dir)
+    if matrix is None:
+        matrix = store(spark, data_dir, feature_matrix(spark, data_dir), "feature_matrix")
     test = split_matrix(spark, data_dir, matrix).where(F.col("split") == "test")
     b, f = models["behavioral"], models["full"]
     scored = churn_model.churn_probability(b.model, test, b.features, out="prob_churn_behavioral")
@@ -116,15 +128,15 @@ def score_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame | No
         "msno", "segment", "segment_name", "is_churn", "prob_churn_behavioral", "prob_churn_full",
         F.when(F.col("prob_churn_full") >= 0.30, 1).otherwise(0).alias("flagged_0_30"),
     )
-    return store(spark, out, "predictions")
+    return store(spark, data_dir, out, "predictions")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each model again, reload it and confirm it scores every matrix row
     exactly as the original does."""
     models = stored_models(spark, data_dir)
-    matrix = feature_matrix(spark, data_dir)
-    root = state_root(spark, "churn_models_roundtrip", data_dir)
+    matrix = materialize(feature_matrix(spark, data_dir), "roundtrip-matrix")
+    root = scratch_path(spark, "model-roundtrip")
     parts = []
     for name, fm in models.items():
         path = f"{root}/{name}"
@@ -139,25 +151,22 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's twelve features with the highest average gain per split."""
-    models = stored_models(spark, data_dir)
-    root = _model_root(spark, data_dir)
-    parts = [churn_model.gain_importance(spark, f"{root}/{name}", fm.features)
+    folder = model_folder(spark, data_dir)
+    parts = [churn_model.gain_importance(spark, f"{folder}/{name}", feats)
              .select(F.lit(name).alias("model"), "feature", "avg_gain", "n_splits", "rank")
-             for name, fm in models.items()]
+             for name, (feats, _) in MODELS.items()]
     return parts[0].unionByName(parts[1])
 
 
 def attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user, per-feature log-odds contributions of the full model (not stored)."""
-    models = stored_models(spark, data_dir)
-    full = models["full"]
-    trees = attribution.model_trees(spark, f"{_model_root(spark, data_dir)}/full")
-    return attribution.attributions(feature_matrix(spark, data_dir), full.features, trees)
+    trees = attribution.model_trees(spark, f"{model_folder(spark, data_dir)}/full")
+    return attribution.attributions(feature_matrix(spark, data_dir), MODELS["full"][0], trees)
 
 
 def score_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions of every matrix user's churn log-odds, stored as ``score_attributions``."""
-    return store(spark, attribution_table(spark, data_dir), "score_attributions")
+    return store(spark, data_dir, attribution_table(spark, data_dir), "score_attributions")
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ def merge_transaction_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     and the table cut at the feature date as ``transactions_cut``; returns the
     cut table. The inputs are only read.
     """
-    store(spark, all_transactions(spark, data_dir), "transactions_full")
-    return store(spark, cut_transactions(spark, data_dir), "transactions_cut")
+    store(spark, data_dir, all_transactions(spark, data_dir), "transactions_full")
+    return store(spark, data_dir, cut_transactions(spark, data_dir), "transactions_cut")
 
 
 def transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen payment features per user, stored as ``transaction_features``."""
     features = tx.transaction_features(cut_transactions(spark, data_dir), DEFAULT_CUTOFF,
                                        intervals=payment_intervals(spark, data_dir))
-    return store(spark, features, "transaction_features")
+    return store(spark, data_dir, features, "transaction_features")
 
 
 # Reference SQL (DuckDB) for the payment jobs; see retentio.plans.inputs.

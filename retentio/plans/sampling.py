@@ -22,7 +22,7 @@ def split_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disjoint 80/10/10 split with the churn mix preserved; the split of every user
     is stored as ``user_splits``. Returns users per split and label."""
-    stored = store(spark, split_users(spark, data_dir), "user_splits")
+    stored = store(spark, data_dir, split_users(spark, data_dir), "user_splits")
     return stored.groupBy("split", "is_churn").agg(F.count(F.lit(1)).alias("n_users"))
 
 
@@ -35,8 +35,8 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two nested exact-size samples of clustered users with the churn mix preserved,
     stored as ``sample_stage1`` and ``sample_stage2``; returns users per stage and label."""
     users = clustered_users(spark, data_dir).select("msno", "is_churn")
-    stage1 = store(spark, sampling.stratified_sample(users, STAGE1_SIZE), "sample_stage1")
-    stage2 = store(spark, sampling.stratified_sample(stage1, STAGE2_SIZE, seed=sampling.SPLIT_SEED + 1), "sample_stage2")
+    stage1 = store(spark, data_dir, sampling.stratified_sample(users, STAGE1_SIZE), "sample_stage1")
+    stage2 = store(spark, data_dir, sampling.stratified_sample(stage1, STAGE2_SIZE, seed=sampling.SPLIT_SEED + 1), "sample_stage2")
     counts = [s.groupBy("is_churn").agg(F.count(F.lit(1)).alias("n_users")).select(F.lit(i).alias("stage"), "is_churn", "n_users")
               for i, s in ((1, stage1), (2, stage2))]
     return counts[0].unionByName(counts[1])

@@ -22,7 +22,7 @@ SILHOUETTE_SAMPLE = 10_000
 def clustered_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-matrix rows of users with payments (the clustered population),
     stored (``clustered_matrix``) because fitting reads them more than once."""
-    return store(spark, feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0).select(
+    return store(spark, data_dir, feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0).select(
         "msno", "is_churn", *FEATURES), "clustered_matrix")
 
 
@@ -46,8 +46,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the scaler statistics (``scaler_stats``) and the scaled matrix
     (``scaled_features``); returns the statistics."""
     df, stats = fitted_scaler(spark, data_dir)
-    store(spark, seg.apply_scaler(df, stats), "scaled_features")
-    return store(spark, stats.to_frame(spark), "scaler_stats")
+    store(spark, data_dir, seg.apply_scaler(df, stats), "scaled_features")
+    return store(spark, data_dir, stats.to_frame(spark), "scaler_stats")
 
 
 def scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pca(spark: SparkSession, data_dir: str):
-    pts = store(spark, scaled_points(spark, data_dir), "scaled_points")
+    pts = store(spark, data_dir, scaled_points(spark, data_dir), "scaled_points")
     comps, ratios, means = seg.principal_components(pts, FEATURES)
     return pts, comps, ratios, means
 
@@ -105,19 +105,19 @@ def segment_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame |
     from the raw tables and stored first."""
     ensure_checkpoint_dir(spark)
     if matrix is None:
-        matrix = store(spark, feature_matrix(spark, data_dir), "feature_matrix_for_segments")
+        matrix = store(spark, data_dir, feature_matrix(spark, data_dir), "feature_matrix_for_segments")
     clustered = matrix.where(F.col("has_no_transactions") == 0)
     stats = seg.fit_scaler(clustered, FEATURES)
-    store(spark, stats.to_frame(spark), "segment_scaler_stats")
+    store(spark, data_dir, stats.to_frame(spark), "segment_scaler_stats")
     scaled = seg.apply_scaler(clustered, stats).checkpoint()
     labelled, centres = seg.kmeans_segments(scaled, FEATURES, k=N_SEGMENTS)
-    store(spark, spark.createDataFrame(
+    store(spark, data_dir, spark.createDataFrame(
         [(i, f, float(c[j])) for i, c in enumerate(centres) for j, f in enumerate(FEATURES)],
         "segment int, feature string, centre double"), "segment_centres")
     held_out = matrix.where(F.col("has_no_transactions") == 1).select("msno", F.lit(NO_PAYMENT).alias("segment"))
     segments = labelled.select("msno", F.col("segment").cast("int")).unionByName(held_out)
     named = attach_segment_names(matrix.join(segments, "msno"), raw(spark, data_dir, "segment_names"))
-    stored = store(spark, named, "segmented_matrix")
+    stored = store(spark, data_dir, named, "segmented_matrix")
     return stored.select("msno", "is_churn", "segment", "segment_name")
 
 

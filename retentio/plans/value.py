@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import reports, value
-from retentio.plans.inputs import COHORT_CTE, LTV_CTE, SUMMARY_CTE, cohort_scores, store
-from retentio.session import output_dir
+from retentio.plans.inputs import COHORT_CTE, LTV_CTE, SUMMARY_CTE, cohort_scores, state_root, store
 from retentio.sources.schemas import SEGMENT_SUMMARY
-from retentio.sources.sinks import read_csv_report, write_csv_report
+from retentio.sources.sinks import new_version, read_csv_report, write_csv_report
 
 
 def renewal_cohort_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def stored_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LTV table written once and read back. Reports aggregate it several ways
     (means, exact medians, sketches); reading the stored table keeps each of those
     passes from recomputing the whole path from the raw tables."""
-    return store(spark, customer_ltv(spark, data_dir), "customer_ltv")
+    return store(spark, data_dir, customer_ltv(spark, data_dir), "customer_ltv")
 
 
 def lifetime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +64,8 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment users, churn, scores, LTV and flagged count, stored as the
     ``ltv_segment_summary`` table and written as a headered CSV report."""
-    summary = store(spark, segment_summary(spark, data_dir), "ltv_segment_summary")
-    write_csv_report(summary, f"{output_dir(spark)}/ltv_segment_summary_csv")
+    summary = store(spark, data_dir, segment_summary(spark, data_dir), "ltv_segment_summary")
+    write_csv_report(summary, new_version(state_root(spark, "ltv_segment_summary_csv", data_dir)))
     return summary
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retentio.sources.schemas import RAW_SCHEMAS, SchemaMismatch
+from retentio.sources.schemas import RAW_SCHEMAS, USER_LOGS, SchemaMismatch
 
 
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -50,7 +50,7 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str | None = No
     columns bound by header name. ``fmt`` picks the format; by default Parquet is
     used when present, CSV otherwise.
     """
-    declared = RAW_SCHEMAS[name]
+    declared = RAW_SCHEMAS.get(name) or (USER_LOGS if name.startswith("user_logs") else RAW_SCHEMAS[name])
     if fmt is None:
         fmt = "parquet" if path_exists(spark, table_path(base_dir, name)) else "csv"
     if fmt == "csv":

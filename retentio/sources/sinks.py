@@ -2,23 +2,68 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from retentio.session import scratch_path
 
 
-def store_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it back.
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """Folder of the newest version below ``root`` that was written completely, if any.
+
+    A version is complete once the file ``marker`` exists in its folder.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        return None
+    names = sorted((status.getPath().getName() for status in system.listStatus(path)), reverse=True)
+    done = (f"{root}/{name}" for name in names
+            if system.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/{marker}")))
+    return next(done, None)
+
+
+def new_version(root: str) -> str:
+    """A folder for one more version below ``root``; later ones sort last, and no two are equal."""
+    return f"{root}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
 
-    The returned frame starts from the stored files, so later steps neither
-    recompute nor carry the lineage of ``df``.
+def store_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``root`` and return it read back.
+
+    Earlier versions stay as they are, so results that still read them keep working, also
+    while other runs store the same table. :func:`read_table` reads the newest complete one.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = new_version(root)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of the table at ``root``."""
+    path = latest_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of {root}")
+    return spark.read.parquet(path)
+
+
+def store_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Store the output of one micro-batch below ``root``. A batch that is replayed after a
+    stop is written only if its first attempt was not completed."""
+    path = f"{root}/batch-{batch_id:010d}"
+    if latest_version(batch.sparkSession, path) is None:
+        batch.write.parquet(new_version(path))
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The output of all complete micro-batches below ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [f"{root}/{status.getPath().getName()}" for status in system.listStatus(path)]
+    return spark.read.parquet(*filter(None, (latest_version(spark, batch) for batch in batches)))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -33,11 +78,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write a small report as one headered CSV file; fields with commas or quotes
-    are quoted. Meant for per-segment summaries, not user-level tables."""
+    """Write a small report as one headered CSV file into the new folder ``path``; fields with
+    commas or quotes are quoted. Meant for per-segment summaries, not user-level tables."""
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -6,46 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import activity
 from retentio.sources.schemas import USER_LOGS
+from retentio.sources.sinks import read_batches, store_batch
 
 
 def log_stream(spark: SparkSession, data_dir: str, pattern: str = "user_logs*.parquet",
                files_per_batch: int = 1) -> DataFrame:
-    """Daily log rows of the matching files in ``data_dir`` as a stream, a few files
+    """Daily log rows of the matching tables (files or folders) in ``data_dir`` as a stream, a few files
     per micro-batch, with the declared schema."""
     return (
         spark.readStream.schema(USER_LOGS)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{pattern}")
     )
 
 
-def streaming_rollup(logs: DataFrame) -> DataFrame:
-    """The rollup of every row seen so far, with rates from the merged sums.
+def run_rollup_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> DataFrame:
+    """Process every available log row and return the rollup of all rows seen so far.
 
-    No watermark: a row dated earlier than rows already seen still counts in full.
-    The per-user state is the mergeable rollup itself, kept in the state store
-    and restored from the checkpoint on restart.
+    Each micro-batch is rolled up on its own and stored below ``table_path``; the partials are
+    merged when they are read, so a batch costs no more when many users are known already, and
+    rows that arrive late count in full. Progress lives in ``checkpoint``; a restarted run
+    resumes from it without counting any row twice or missing one.
     """
-    return activity.with_rates(activity.rollup(activity.clean_logs(logs)))
-
-
-def run_rollup_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> DataFrame:
-    """Process every available log row, keep the rollup table at ``table_path`` current
-    and return it. Progress lives in ``checkpoint``; a restarted run resumes from
-    it without counting any row twice or missing one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete output: each micro-batch rewrites the whole current rollup.
-        batch.write.mode("overwrite").parquet(table_path)
+        store_batch(activity.rollup(activity.clean_logs(batch)), table_path, batch_id)
 
     query = (
-        streaming_rollup(log_stream(spark, data_dir))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        log_stream(spark, data_dir)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    return activity.with_rates(activity.merge_rollups(read_batches(spark, table_path)))

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from retentio.functions.dates import parse_yyyymmdd
 from retentio.operators.transactions import RAW_COLUMNS
 from retentio.sources.schemas import TRANSACTIONS
+from retentio.sources.sinks import read_batches, store_batch
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def payment_stream(spark: SparkSession, data_dir: str, pattern: str = "transactions_v*.parquet",
                    files_per_batch: int = 1) -> DataFrame:
-    """Payment rows of the matching files in ``data_dir`` as a stream, in file order."""
+    """Payment rows of the matching tables (files or folders) in ``data_dir`` as a stream, in file order."""
     return (
         spark.readStream.schema(TRANSACTIONS)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{pattern}")
     )
 
 
@@ -34,13 +36,13 @@ def distinct_history(payments: DataFrame) -> DataFrame:
 def run_dedupe_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> DataFrame:
     """Append new distinct rows to the history at ``table_path`` and return the table.
 
-    Each micro-batch is written to its own ``batch_id`` folder with overwrite, so a
-    batch replayed after a stop replaces its earlier output instead of adding a
-    second copy."""
+    Each micro-batch is stored once, also when it is replayed after a stop. The rows seen so
+    far are kept in RocksDB, on the executors' disks and in the checkpoint, not in memory."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        store_batch(batch, table_path, batch_id)
 
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = (
         distinct_history(payment_stream(spark, data_dir))
         .writeStream.outputMode("append")
@@ -50,4 +52,4 @@ def run_dedupe_stream(spark: SparkSession, data_dir: str, table_path: str, check
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path).select(*RAW_COLUMNS)
+    return read_batches(spark, table_path).select(*RAW_COLUMNS)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from retentio.operators import segmentation as seg
 from retentio.operators.matrix import CLUSTERING_FEATURES
 from retentio.plans import features, segments
-from retentio.session import output_dir
+from retentio.plans.inputs import state_root
+from retentio.sources.sinks import read_table
 
 
 def test_segments_are_size_ordered_nearest_mean_clusters(spark, data_root):
@@ -23,7 +24,7 @@ def test_segments_are_size_ordered_nearest_mean_clusters(spark, data_root):
     assert {r["segment"] for r in clustered} == set(range(8))
     assert all(r["segment_name"] is not None for r in rows)
     # Recompute from the stored scaler: every user is nearest to its own segment's mean.
-    stats = seg.ScalerStats.from_frame(spark.read.parquet(f"{output_dir(spark)}/segment_scaler_stats"))
+    stats = seg.ScalerStats.from_frame(read_table(spark, state_root(spark, "segment_scaler_stats", data_dir)))
     feats = list(CLUSTERING_FEATURES)
     stats.features = feats
     scaled = seg.apply_scaler(matrix.where(F.col("has_no_transactions") == 0), stats).toPandas().set_index("msno")

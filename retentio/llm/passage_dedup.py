@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.sources.sinks import materialize
+
 #: A clause: text up to punctuation that white space follows, or to the end of the line.
 UNIT = re.compile(r"\S(?:[^\n.!?,;:]+|[.!?,;:]+(?!\s|\Z))*[.!?,;:]*")
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -72,11 +74,12 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataF
     repeat an id count as one document. An empty table gives an empty result.
     """
     units = unit_digests(documents)
-    first = (
+    # Stored, so that the join below deals both sides anew and can split a very common unit.
+    first = materialize(
         units.groupBy("high", "low")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
-        .where("first < last").drop("last")
-    )
+        .where("first < last").drop("last"),
+        "repeated-units")
     later = units.join(first, ["high", "low"]).where(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place")))
     repeats = later.groupBy(F.col("doc_id").alias("repeats_of")).agg(F.collect_set("place").alias("repeats"))

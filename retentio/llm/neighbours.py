@@ -141,6 +141,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, p
 
     points = usable(embeddings)
     total = points.count()
+    if not total:
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     taken = points.select("embedding").sample(min(1.0, sample_rows / max(total, 1)), seed=seed).limit(2 * sample_rows)
     sample = to_matrix(taken.toArrow().column("embedding"))
     projection = np.random.default_rng(seed).standard_normal((sample.shape[1], PROJECTED))

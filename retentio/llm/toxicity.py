@@ -154,12 +154,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
     """
     rows = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    total = rows.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    share = total[1]
-    # A hash threshold keeps all but the needed rows out of the ranking.
-    rarest = max(1.0, total[0] * min(share, 1 - share))
-    wanted = min(1.0, 2 * rows_per_class / rarest)
-    thinned = rows.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) < int(wanted * (1 << 20)) + 1)
+    counts = {row[0]: row[1] for row in rows.groupBy("toxic").count().collect()}
+    share = counts.get(1, 0) / max(sum(counts.values()), 1)
+    # A hash threshold for each label keeps all but about twice the needed rows out of the ranking.
+    slots = 1 << 20
+    kept = {label: int(min(1.0, 2 * rows_per_class / n) * slots) for label, n in counts.items()}
+    thinned = rows.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(slots))
+                         < F.when(F.col("toxic") == 1, kept.get(1, 0)).otherwise(kept.get(0, 0)))
     chosen = thinned.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_class)
     # Two times rows_per_class ids at most.
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(

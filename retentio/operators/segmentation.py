@@ -9,13 +9,15 @@ rows themselves never leave the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,6 +201,103 @@ def kmeans_segments(points: DataFrame, features: list[str], k: int = 8, n_init:
     return assign_nearest(base, features, centres).select(key, "segment"), centres
 
 
+@dataclass
+class KMeansFit:
+    """One k-means clustering in the making: the features it sees (as positions), its centres
+    and the sum of squared distances to them."""
+
+    columns: list[int]
+    centres: np.ndarray
+    cost: float = math.inf
+
+
+def _doubles(points: DataFrame, features: list[str]) -> DataFrame:
+    return points.select(*[F.col(f).cast("double").alias(f) for f in features])
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every centre."""
+    squares = (points ** 2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres ** 2).sum(axis=1)
+    return np.maximum(squares, 0)
+
+
+def spread_centres(rows: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` starting centres among ``rows``, each drawn in proportion to its squared distance
+    from the ones before (k-means++)."""
+    centres = rows[[rng.integers(len(rows))]]
+    while len(centres) < k:
+        weight = _distances(rows, centres).min(axis=1)
+        total = weight.sum()
+        chosen = rng.choice(len(rows), p=weight / total) if total > 0 else rng.integers(len(rows))
+        centres = np.vstack([centres, rows[chosen]])
+    return centres
+
+
+def fit_together(points: DataFrame, features: list[str], fits: list[KMeansFit], tolerance: float = 1e-4,
+                 max_iter: int = 300) -> None:
+    """Run Lloyd's k-means for many starts at once, in place.
+
+    Every step reads ``points`` once for all fits that still move, whatever their number; a
+    task returns only sums per fit and cluster. A fit is done when no centre moves farther
+    than ``tolerance``. A cluster without points keeps its centre.
+    """
+    rows = _doubles(points, features)
+    names = [f"s{i}" for i in range(len(features))]
+    schema = "fit int, cluster int, n double, cost double, " + ", ".join(f"{name} double" for name in names)
+    moving = list(range(len(fits)))
+    for _ in range(max_iter):
+        if not moving:
+            break
+        state = [(i, fits[i].columns, fits[i].centres) for i in moving]
+
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {i: np.zeros((len(centres), 4 + len(names))) for i, _, centres in state}
+            for batch in batches:
+                x = _matrix(batch)
+                for i, columns, centres in state:
+                    distance = _distances(x[:, columns], centres)
+                    member = np.eye(len(centres))[distance.argmin(axis=1)]
+                    sums[i][:, 2] += member.sum(axis=0)
+                    sums[i][:, 3] += member.T @ distance.min(axis=1)
+                    sums[i][:, 4:] += member.T @ x
+            for i, total in sums.items():
+                total[:, 0], total[:, 1] = i, np.arange(len(total))
+            table = np.vstack(list(sums.values()))
+            keys = [pa.array(table[:, c].astype(np.int32)) for c in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, table[:, 2:].T)], ["fit", "cluster", "n", "cost", *names])
+
+        # One row per fit and cluster reaches the driver.
+        totals = rows.mapInArrow(step, schema).groupBy("fit", "cluster").agg(
+            *[F.sum(name).alias(name) for name in ("n", "cost", *names)]).orderBy("fit", "cluster").toPandas()
+        still = []
+        for i, total in totals.groupby("fit"):
+            fit, n = fits[i], total["n"].to_numpy()[:, None]
+            means = total[names].to_numpy()[:, fit.columns] / np.maximum(n, 1)
+            centres = np.where(n > 0, means, fit.centres)
+            if np.sqrt(((centres - fit.centres) ** 2).sum(axis=1)).max() > tolerance:
+                still.append(i)
+            fit.centres, fit.cost = centres, float(total["cost"].sum())
+        moving = still
+
+
+def label_together(points: DataFrame, features: list[str], fits: dict[str, KMeansFit], key: str = "msno") -> DataFrame:
+    """``points`` with one column per named fit: the number of the nearest centre."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch.select(features))
+            labels = [pa.array(_distances(x[:, fit.columns], fit.centres).argmin(axis=1).astype(np.int32)) for fit in fits.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *labels], [*batch.schema.names, *fits])
+
+    rows = points.select(key, *[F.col(f).cast("double").alias(f) for f in features])
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+    return rows.mapInArrow(label, schema + "".join(f", `{name}` int" for name in fits))
+
+
 # ---------------------------------------------------------------- cluster quality
 
 def cluster_stats(points: DataFrame, features: list[str], label: str = "segment") -> pd.DataFrame:
@@ -359,17 +458,28 @@ def principal_components(points: DataFrame, features: list[str], k: int = 2):
     Returns (components d x k, explained-variance ratios, feature means). Each
     component is signed so that its largest-magnitude loading is positive.
     """
-    vec = VectorAssembler(inputCols=features, outputCol="_vec").transform(points)
-    model = PCA(k=k, inputCol="_vec", outputCol="_pc").fit(vec)
-    comps = model.pc.toArray().copy()
-    for j in range(comps.shape[1]):
-        col = comps[:, j]
-        top = np.argmax(np.abs(col))
-        if col[top] < 0:
-            comps[:, j] = -col
     means_row = points.agg(*[F.avg(f).alias(f) for f in features]).first()
-    means = [float(means_row[f]) for f in features]
-    return comps, [float(v) for v in model.explainedVariance.toArray()], means
+    means = np.array([float(means_row[f]) for f in features])
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(means), len(means)))
+        for batch in batches:
+            centred = _matrix(batch) - means
+            total += centred.T @ centred
+        row, column = np.indices(total.shape).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(column), pa.array(total.ravel())], ["i", "j", "value"])
+
+    # One value per pair of features reaches the driver.
+    sums = _doubles(points, features).mapInArrow(products, "i long, j long, value double").groupBy("i", "j").agg(
+        F.sum("value").alias("value")).toPandas()
+    scatter = np.zeros((len(means), len(means)))
+    scatter[sums["i"], sums["j"]] = sums["value"]
+    values, vectors = np.linalg.eigh(scatter)
+    leading = np.argsort(-values, kind="stable")[:k]
+    comps = vectors[:, leading]
+    comps = comps * np.where(comps[np.abs(comps).argmax(axis=0), np.arange(comps.shape[1])] < 0, -1.0, 1.0)
+    spread = float(values.sum())
+    return comps, [max(float(v), 0.0) / spread if spread > 0 else 0.0 for v in values[leading]], means.tolist()
 
 
 def project(points: DataFrame, features: list[str], comps: np.ndarray, means: list[float], key: str = "msno") -> DataFrame:

@@ -3,9 +3,11 @@ segments, cluster quality and principal components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retentio.operators import members
 from retentio.operators import segmentation as seg
 from retentio.operators.cohorts import NO_PAYMENT, attach_segment_names
 from retentio.operators.matrix import CLUSTERING_FEATURES
@@ -13,6 +15,7 @@ from retentio.operators.sampling import uniform_sample
 from retentio.plans.features import feature_matrix
 from retentio.plans.inputs import cohort_scores, raw, store
 from retentio.session import ensure_checkpoint_dir
+from retentio.sources.sinks import materialize
 
 FEATURES = list(CLUSTERING_FEATURES)
 N_SEGMENTS = 8
@@ -123,87 +126,56 @@ def segment_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame |
 
 #: Candidate feature sets of the cluster-count sweep: behavioural core, core plus
 #: the five flags (the chosen set), core plus demographics, and all of them.
-CORE_FEATURES = [
-    "n_transactions_total", "n_payment_methods", "n_plan_days", "most_recent_plan_days",
-    "total_membership_days", "total_amount_paid", "n_cancellations", "ever_canceled",
-    "n_transactions_6m", "n_discounted_tx", "pct_discounted", "days_since_last_tx", "auto_renew_pct",
-    "auto_renew_current", "auto_renew_delta", "completion_rate", "skip_rate", "avg_secs_per_day",
-    "days_since_last_active", "listening_tenure_days", "total_days", "total_plays",
-]
 FLAG_FEATURES = ["has_no_demographics", "has_no_logs", "no_recent_tx_flag", "no_recent_log_flag", "inactive_payer"]
-DEMOGRAPHIC_FEATURES = ["bd", "gender", "city", "registered_via"]
+CORE_FEATURES = [f for f in CLUSTERING_FEATURES if f not in FLAG_FEATURES]
+DEMOGRAPHIC_FEATURES = list(members.FEATURE_COLUMNS)
 CANDIDATE_SETS = {
     "core": CORE_FEATURES,
     "core_flags": CORE_FEATURES + FLAG_FEATURES,
     "core_demographics": CORE_FEATURES + DEMOGRAPHIC_FEATURES,
     "all": CORE_FEATURES + FLAG_FEATURES + DEMOGRAPHIC_FEATURES,
 }
-SWEEP_SAMPLE = 50_000
+#: Users among whom the starting centres are drawn; every user takes part in every fit.
+STARTING_USERS = 10_000
 
 
-def select_cluster_count(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init: int = 1) -> DataFrame:
+def select_cluster_count(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init: int = 10) -> DataFrame:
     """Score k-means clusterings for k in 3..15 over the four candidate feature sets.
 
-    The sweep runs on an exact-size stratified sample of the clustered users
-    (50,000, or all when fewer); silhouette uses a 10,000-user uniform sample of
-    it. Each (set, k) fit is an independent Spark job, and the fits are submitted
-    side by side. Returns one row per set and k with inertia, silhouette,
-    Davies-Bouldin and Calinski-Harabasz, and which k each metric prefers per
-    set (the smaller k on ties).
+    Every fit sees all clustered users and the best of ten starts counts. All fits share each
+    pass over the scaled users. Silhouette, whose cost is quadratic, uses a 10,000-user uniform
+    sample. Returns one row per set and k with inertia, silhouette, Davies-Bouldin and
+    Calinski-Harabasz, and which k each metric prefers per set (the smaller k on ties).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.sql import Window
-
-    from retentio.operators.sampling import stratified_sample
-
-    all_feats = sorted(set().union(*CANDIDATE_SETS.values()))
-    matrix = feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0)
-    sample = stratified_sample(matrix.select("msno", "is_churn", *all_feats), SWEEP_SAMPLE).persist()
-    scaled = {}
-    for name, feats in CANDIDATE_SETS.items():
-        stats = seg.fit_scaler(sample, feats)
-        scaled[name] = seg.apply_scaler(sample, stats).persist()
-    sil_keys = uniform_sample(sample.select("msno"), SILHOUETTE_SAMPLE).persist()
-
-    def fit(task):
-        name, k = task
-        vec = VectorAssembler(inputCols=CANDIDATE_SETS[name], outputCol="_vec").transform(scaled[name])
-        best = None
-        for i in range(n_init):
-            model = KMeans(k=k, seed=42 + i, maxIter=300, featuresCol="_vec").fit(vec)
-            if best is None or model.summary.trainingCost < best.summary.trainingCost:
-                best = model
-        return task, best
-
-    tasks = [(name, k) for name in CANDIDATE_SETS for k in ks]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        models = dict(pool.map(fit, tasks))
-
-    def score(name: str):
-        feats = CANDIDATE_SETS[name]
-        labelled = VectorAssembler(inputCols=feats, outputCol="_vec").transform(scaled[name])
+    features = CANDIDATE_SETS["all"]
+    matrix = materialize(feature_matrix(spark, data_dir).where(F.col("has_no_transactions") == 0).select("msno", *features),
+                         "sweep-users")
+    points = materialize(seg.apply_scaler(matrix, seg.fit_scaler(matrix, features)), "sweep-points")
+    fraction = min(1.0, STARTING_USERS / max(points.count(), 1))
+    starting = points.select(*features).sample(fraction, seed=42).limit(2 * STARTING_USERS).toPandas().to_numpy()
+
+    fits = {}
+    for name, columns in CANDIDATE_SETS.items():
+        places = [features.index(f) for f in columns]
         for k in ks:
-            labelled = models[(name, k)].setPredictionCol(f"k{k}").transform(labelled)
-        labelled = labelled.drop("_vec").persist()
+            fits[name, k] = [seg.KMeansFit(places, seg.spread_centres(starting[:, places], k, np.random.default_rng(42 + i)))
+                             for i in range(n_init)]
+    seg.fit_together(points, features, [fit for starts in fits.values() for fit in starts])
+    best_fits = {f"{name}_{k}": min(starts, key=lambda fit: fit.cost) for (name, k), starts in fits.items()}
+    labelled = materialize(seg.label_together(points, features, best_fits), "sweep-labels")
+    sampled = materialize(uniform_sample(labelled, SILHOUETTE_SAMPLE), "sweep-silhouette-users")
+
+    rows = []
+    for name, columns in CANDIDATE_SETS.items():
+        labels = [f"{name}_{k}" for k in ks]
         # One pass over the point pairs scores every k of this feature set.
-        sil = {r["labelling"]: r["silhouette"] for r in seg.silhouettes(
-            labelled.join(sil_keys, "msno"), feats, [f"k{k}" for k in ks]).where(F.col("segment").isNull()).collect()}
-        metrics = seg.separation_metrics_multi(labelled, feats, [f"k{k}" for k in ks])
-        rows = []
-        for k in ks:
-            m = metrics[f"k{k}"]
-            rows.append((name, k, len(feats), m["inertia"], sil.get(f"k{k}"), m["davies_bouldin"], m["calinski_harabasz"]))
-        labelled.unpersist()
-        return rows
-
-    with ThreadPoolExecutor(max_workers=len(CANDIDATE_SETS)) as pool:
-        rows = [r for part in pool.map(score, CANDIDATE_SETS) for r in part]
-    # The metrics are collected; the cached sample frames are no longer needed.
-    for frame in (sample, sil_keys, *scaled.values()):
-        frame.unpersist()
+        silhouettes = {r["labelling"]: r["silhouette"] for r in
+                       seg.silhouettes(sampled, columns, labels).where(F.col("segment").isNull()).collect()}
+        metrics = seg.separation_metrics_multi(labelled, columns, labels)
+        for k, label in zip(ks, labels):
+            m = metrics[label]
+            rows.append((name, k, len(columns), m["inertia"], silhouettes.get(label), m["davies_bouldin"],
+                         m["calinski_harabasz"]))
     df = spark.createDataFrame(rows, "feature_set string, k int, n_features int, inertia double, silhouette double, "
                                      "davies_bouldin double, calinski_harabasz double")
     by = Window.partitionBy("feature_set")

@@ -88,3 +88,29 @@ def test_pca_matches_numpy(spark):
     proj = seg.project(df, ["a", "b", "c", "d"], comps, means)
     stats = proj.agg(F.avg("pc1"), F.var_samp("pc1"), F.corr("pc1", "pc2")).first()
     assert abs(stats[0]) < 1e-9 and stats[1] == pytest.approx(vals[order[0]]) and abs(stats[2]) < 1e-9
+
+
+def test_pca_of_constant_and_repeated_features(spark):
+    df = spark.createDataFrame([(f"u{i}", float(i), 2.0 * i, 5.0) for i in range(20)], "msno string, a double, b double, c double")
+    comps, ratios, _ = seg.principal_components(df, ["a", "b", "c"])
+    assert np.allclose(comps[:, 0], np.array([1, 2, 0]) / np.sqrt(5))
+    assert ratios == pytest.approx([1.0, 0.0])
+
+
+def test_fits_that_share_their_passes_equal_single_fits(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 3))
+    points = spark.createDataFrame([(f"u{i}", *map(float, row)) for i, row in enumerate(x)], "msno string, a double, b double, c double")
+    fits = {f"{k}-{len(columns)}": seg.KMeansFit(columns, seg.spread_centres(x[:, columns], k, rng))
+            for k in (2, 5) for columns in ([0, 1, 2], [2, 0])}
+    starts = {name: fit.centres for name, fit in fits.items()}
+    seg.fit_together(points, ["a", "b", "c"], list(fits.values()), tolerance=0)
+    rows = seg.label_together(points, ["a", "b", "c"], fits).toPandas()
+    for name, fit in fits.items():
+        seen, centres = x[:, fit.columns], starts[name]
+        for _ in range(300):
+            labels = ((seen[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([seen[labels == c].mean(axis=0) for c in range(len(centres))])
+        assert np.allclose(fit.centres, centres)
+        assert fit.cost == pytest.approx(((seen - centres[labels]) ** 2).sum())
+        assert (rows.set_index("msno").loc[[f"u{i}" for i in range(300)], name] == labels).all()

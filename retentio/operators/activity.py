@@ -107,3 +107,29 @@ def activity_features(clean: DataFrame, cutoff: str | _dt.date, keys: tuple[str,
         F.when(F.col("last_active_date") < F.add_months(c, -6), 1).otherwise(0).alias("no_recent_log_flag"),
         "total_days", "total_plays",
     )
+
+
+def monthly_activity(clean: DataFrame) -> DataFrame:
+    """Rows, plays and seconds of a cleaned log per user and calendar month."""
+    return clean.groupBy("msno", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("plays"),
+        F.coalesce(F.sum("secs"), F.lit(0.0)).alias("secs"),
+    )
+
+
+def listening_trend(monthly: DataFrame, cutoff: str | _dt.date, months: int = 6) -> DataFrame:
+    """Listening of the last ``months`` calendar months up to ``cutoff``, per user with any.
+
+    ``plays_trend`` is the least-squares slope of monthly plays; a month without rows counts as
+    zero plays. Month numbers are taken about their mean, so such a month adds nothing to the sum.
+    """
+    number = F.lit(months) - F.months_between(F.trunc(F.lit(as_date(cutoff)), "month"), "month")
+    from_middle = number - F.lit((months + 1) / 2)
+    return monthly.where((number >= 1) & (number <= months)).groupBy("msno").agg(
+        F.count(F.lit(1)).cast("int").alias("active_months"),
+        F.sum("days").alias("days_6m"),
+        F.sum("plays").alias("plays_6m"),
+        F.sum("secs").alias("secs_6m"),
+        (F.sum(from_middle * F.col("plays")) / F.lit(months * (months ** 2 - 1) / 12)).alias("plays_trend"),
+    )

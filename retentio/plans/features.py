@@ -131,11 +131,12 @@ def check_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage_report(presence)
 
 
-def flagged_matrix(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+def flagged_matrix(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, users: DataFrame | None = None) -> DataFrame:
     """Labels joined to the three feature tables with missing-source flags, before
-    any user is dropped or any value filled."""
+    any user is dropped or any value filled. ``users`` (``msno``, ``is_churn``) takes the
+    place of the labelled users."""
     return matrix.assemble(
-        raw(spark, data_dir, "churn_labels"),
+        raw(spark, data_dir, "churn_labels") if users is None else users,
         transactions.transaction_features(cut_transactions(spark, data_dir, cutoff), cutoff,
                                           intervals=payment_intervals(spark, data_dir, cutoff)),
         members.member_features(raw(spark, data_dir, "members")),

@@ -13,9 +13,9 @@ from retentio.operators.cohorts import NO_PAYMENT, attach_segment_names
 from retentio.operators.matrix import CLUSTERING_FEATURES
 from retentio.operators.sampling import uniform_sample
 from retentio.plans.features import feature_matrix
-from retentio.plans.inputs import cohort_scores, raw, store
+from retentio.plans.inputs import cohort_scores, raw, state_root, store
 from retentio.session import ensure_checkpoint_dir
-from retentio.sources.sinks import materialize
+from retentio.sources.sinks import latest_version, materialize, read_table
 
 FEATURES = list(CLUSTERING_FEATURES)
 N_SEGMENTS = 8
@@ -124,6 +124,19 @@ def segment_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame |
     return stored.select("msno", "is_churn", "segment", "segment_name")
 
 
+def stored_segmentation(spark: SparkSession, data_dir: str) -> tuple[seg.ScalerStats, list[list[float]]]:
+    """Scaler statistics and segment centres as :func:`segment_subscribers` stored them last;
+    it runs first when there are none."""
+    stats_root, centres_root = (state_root(spark, name, data_dir) for name in ("segment_scaler_stats", "segment_centres"))
+    if latest_version(spark, stats_root) is None or latest_version(spark, centres_root) is None:
+        segment_subscribers(spark, data_dir)
+    stats = seg.ScalerStats.from_frame(read_table(spark, stats_root))
+    stats.features = FEATURES
+    # One row per segment and feature.
+    centres = {(r["segment"], r["feature"]): r["centre"] for r in read_table(spark, centres_root).collect()}
+    return stats, [[centres[s, f] for f in FEATURES] for s in sorted({s for s, _ in centres})]
+
+
 #: Candidate feature sets of the cluster-count sweep: behavioural core, core plus
 #: the five flags (the chosen set), core plus demographics, and all of them.
 FLAG_FEATURES = ["has_no_demographics", "has_no_logs", "no_recent_tx_flag", "no_recent_log_flag", "inactive_payer"]

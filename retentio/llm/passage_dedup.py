@@ -1,8 +1,9 @@
 """Removal of passages that repeat across a corpus.
 
-Texts are cut into units, the clauses of every line. Units are normalised and hashed, and
-the digests are grouped over the whole corpus; the earliest occurrence of a unit, by document
-id and then by position, stays. Later ones are removed where enough of them stand in a row, so
+Texts are cut into units: whole lines, and the clauses of every line. Units are normalised and
+hashed, and the digests are grouped over the whole corpus; the earliest occurrence of a unit, by
+document id and then by position, stays. Later copies of a line are removed, however short it is.
+Later copies of clauses inside other lines are removed where enough of them stand in a row, so
 that short phrases that recur by chance are left alone.
 """
 
@@ -19,46 +20,69 @@ from pyspark.sql import functions as F
 
 from retentio.sources.sinks import materialize
 
+#: A line without the white space before it; empty lines are none.
+LINE = re.compile(r"\S[^\n]*")
 #: A clause: text up to punctuation that white space follows, or to the end of the line.
 UNIT = re.compile(r"\S(?:[^\n.!?,;:]+|[.!?,;:]+(?!\s|\Z))*[.!?,;:]*")
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def repeated_spans(text: str, repeats: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans of the runs of repeated units that hold at least ``min_words`` words together.
+    """Spans of the repeated lines, and of the runs of repeated clauses that hold at least
+    ``min_words`` words together. ``repeats`` has the places of both, as :func:`unit_digests`
+    counts them.
 
-    A span ends where the next kept unit begins, so that no white space is doubled.
+    A span ends where the next kept clause begins, so that no white space is doubled.
     """
-    spans, start, words = [], None, 0
-    for place, unit in enumerate(UNIT.finditer(text)):
-        if place in repeats:
-            start = unit.start() if start is None else start
-            words += len(unit[0].split())
-        elif start is not None:
-            if words >= min_words:
-                spans.append((start, unit.start()))
-            start, words = None, 0
-    if start is not None and words >= min_words:
-        spans.append((start, len(text)))
+    spans: list[tuple[int, int]] = []
+    run: list[tuple[int, bool]] = []  # start of a clause, and whether its whole line is repeated
+    words = place = 0
+
+    def close(end: int) -> None:
+        """End the run of repeated clauses before ``end``, where the next clause begins."""
+        edges = [start for start, _ in run[1:]] + [end]
+        for (start, whole_line), stop in zip(run, edges):
+            if whole_line or words >= min_words:
+                if spans and spans[-1][1] == start:
+                    start = spans.pop()[0]
+                spans.append((start, stop))
+        run.clear()
+
+    for number, line in enumerate(LINE.finditer(text)):
+        whole_line = 2 * number + 1 in repeats
+        for unit in UNIT.finditer(text, line.start(), line.end()):
+            if whole_line or 2 * place in repeats:
+                run.append((unit.start(), whole_line))
+                words += len(unit[0].split())
+            elif run:
+                close(unit.start())
+                words = 0
+            place += 1
+    if run:
+        close(len(text))
     return spans
 
 
 def unit_digests(documents: DataFrame) -> DataFrame:
-    """``high`` and ``low`` (a 128-bit digest), ``doc_id`` and ``place`` of every unit."""
+    """``high`` and ``low`` (a 128-bit digest), ``doc_id`` and ``place`` of every unit.
+
+    Clauses have even places and lines odd ones, both in the order of the text. Their digests
+    differ, so a line is a copy of lines only.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                counts, digests = [], []
+                places, digests = [], []
                 for text in batch.column(1)[at:at + 256].to_pylist():
-                    before = len(digests)
-                    digests += [xxhash.xxh3_128_digest(" ".join(unit.lower().split())) for unit in UNIT.findall(text)]
-                    counts.append(len(digests) - before)
+                    for odd, units in enumerate((UNIT.findall(text), LINE.findall(text))):
+                        digests += [xxhash.xxh3_128_digest(" ".join(unit.lower().split()), odd) for unit in units]
+                        places.append(np.arange(odd, 2 * len(units) + odd, 2, dtype=np.int32))
                 halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-                places = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
+                counts = np.array([len(p) for p in places]).reshape(-1, 2).sum(axis=1)
                 owners = np.repeat(batch.column(0)[at:at + 256].to_numpy(), counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners), pa.array(places)],
+                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners), pa.array(np.concatenate(places))],
                     ["high", "low", "doc_id", "place"])
 
     rows = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
@@ -66,8 +90,10 @@ def unit_digests(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
-    """``documents`` with repeated passages taken out of ``text``, and a column ``removed``: the
-    spans taken out, as code point offsets into the original text.
+    """``documents`` with repeated lines and passages taken out of ``text``, and a column
+    ``removed``: the spans taken out, as code point offsets into the original text.
+
+    Every later copy of a line goes. ``min_words`` holds for passages that do not fill their lines.
 
     All other columns are kept as they are. A repeated passage within one document is removed
     as well. Null and empty texts and rows without an id are returned unchanged; rows that

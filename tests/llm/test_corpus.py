@@ -147,6 +147,16 @@ def test_repeated_passage_is_kept_once(spark):
     assert remove_repeated_passages(table).columns == table.columns
 
 
+def test_repeated_lines_go_however_short(spark):
+    line = "Free to copy, with this notice."
+    texts = {1: f"{prose(1, 30)}\n{line}\n{prose(2, 30)}", 2: f"{prose(3, 30)}\n  {line.upper()}\n{prose(4, 30)}\n{line}",
+             3: f"{line}\n\n{prose(5, 30)} {line}"}
+    got = {r.doc_id: r.text for r in remove_repeated_passages(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    # Inside another line the same words are a short phrase and stay.
+    assert got == {1: texts[1], 2: f"{prose(3, 30)}\n  {prose(4, 30)}\n", 3: f"{prose(5, 30)} {line}"}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     big = "<p>" + "ä" * 600
     rows = [(1, "http://a.example/1", big), (2, "http://a.example/2", big), (3, None, big), (4, "http://a.example/ x\n", "small"),

@@ -3,8 +3,10 @@
 Every paragraph passes points for its length and its commas to its container and half of
 them to the next one up; a container's points are reduced by the share of its text that is
 links. The best container is kept together with its headings and any sibling that scores
-well, or the whole ``article`` or ``main`` element that holds it. Menus, headers, footers,
-sidebars, notices, adverts, forms, scripts and reader comments are left out before scoring.
+well, or the whole ``article`` or ``main`` element that holds it. Menus, footers, scripts and
+hidden elements are left out before scoring. So are headers, sidebars, notices, adverts, forms and
+reader comments, which are known by their names; but a name can also describe a layout, so an
+element that holds an article or most of the text is scored like any other.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 #: Elements whose content is raw text up to their end tag, never page text.
 RAW = ("script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes")
 #: Elements left out with everything inside.
-DROPPED = {"head", "nav", "footer", "aside", "form", "button", "select", "noscript", "template", "svg", "object",
+DROPPED = {"head", "nav", "footer", "aside", "button", "select", "noscript", "template", "svg", "object",
            "dialog", "menu", "canvas", "audio", "video", "datalist", *RAW}
 #: Words in a class, id or role that mark page furniture.
 FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored",
@@ -31,7 +33,7 @@ FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "
              "toolbar", "masthead", "login", "signup", "search", "complementary", "contentinfo"}
 #: Elements that begin and end a block of text.
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
-          "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html",
+          "fieldset", "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html",
           "legend", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th",
           "thead", "tr", "ul"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup"}
@@ -50,10 +52,11 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "named", "holds_article", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, named: bool = False):
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.holds_article = False
         self.points = 0.0
         self.chars = self.link_chars = 0
 
@@ -64,18 +67,21 @@ class _Element:
             element = element.parent
 
 
-def _is_furniture(element: _Element, tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
+def _judge(element: _Element, tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether a new element inside ``element`` is dropped, and whether its name marks furniture."""
+    if element.dropped or tag in DROPPED:
+        return True, False
     in_article = any(e.tag in ("article", "main") for e in element.within())
     if tag == "header":
-        return not in_article
-    if not attributes or tag in ("html", "body"):
-        return False
+        return False, not in_article
+    if tag in ("html", "body"):
+        return False, False
     if HIDDEN.search(attributes):
-        return True
+        return True, False
+    if tag in ("article", "main", "form") or not attributes:
+        return False, tag == "form"
     words = {w.lower() for names in NAMES.findall(attributes) for w in WORD.findall(" ".join(names))}
-    return bool(words & FURNITURE) or ("header" in words and not in_article)
+    return False, bool(words & FURNITURE) or ("header" in words and not in_article)
 
 
 def _blocks(html: str) -> list[tuple[_Element, str, int]]:
@@ -120,8 +126,8 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                 flush()
                 here, in_link = target.parent, False
             continue
-        dropped = here.dropped or _is_furniture(here, tag, found["attributes"])
-        if tag not in BLOCKS and not dropped:
+        dropped, named = _judge(here, tag, found["attributes"])
+        if tag not in BLOCKS and not dropped and not named:
             continue
         if tag in BLOCKS or tag in DROPPED and tag not in RAW:
             flush()
@@ -132,23 +138,28 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                     break
                 if element.tag in closed or element.tag == "p":
                     here = element.parent
-                    dropped = here.dropped or _is_furniture(here, tag, found["attributes"])
+                    dropped, named = _judge(here, tag, found["attributes"])
                     break
         if tag in RAW:
             end = RAW_END[tag].search(html, at)
             close = html.find(">", end.start()) if end else -1
             at = close + 1 if close >= 0 else len(html)
         elif tag != "hr" and not found["attributes"].endswith("/") or tag in BLOCKS - {"hr"}:
-            if dropped and tag not in BLOCKS and not here.dropped:
+            if tag not in BLOCKS and not here.dropped:
                 flush()
-            here = _Element(tag, here, dropped)
+            if tag in ("article", "main") and not dropped:
+                for above in here.within():
+                    above.holds_article = True
+            here = _Element(tag, here, dropped, named)
     flush()
     return blocks
 
 
-def main_text(html: str | None) -> str:
-    """The main text of a page: its blocks in page order, separated by an empty line."""
-    blocks = _blocks(html or "")
+def _measure(blocks: list[tuple[_Element, str, int]]) -> dict[int, _Element]:
+    """Give the elements around ``blocks`` their points and lengths; returns them by identity."""
+    seen = {id(e): e for element, _, _ in blocks for e in element.within()}
+    for element in seen.values():
+        element.points, element.chars, element.link_chars = 0.0, 0, 0
     for element, text, link_chars in blocks:
         points = 0.0 if element.tag in HEADINGS else 1 + text.count(",") + min(len(text) / 100, 3.0)
         container = element.parent if element.tag in ("p", "pre", "li", "blockquote") and element.parent else element
@@ -158,23 +169,59 @@ def main_text(html: str | None) -> str:
         for above in element.within():
             above.chars += len(text)
             above.link_chars += link_chars
-    seen = {id(e): e for element, _, _ in blocks for e in element.within()}
-    if not seen:
-        return ""
+    return seen
+
+
+def _score(element: _Element) -> float:
+    return element.points * (1 - element.link_chars / max(element.chars, 1))
 
-    def score(element: _Element) -> float:
-        return element.points * (1 - element.link_chars / max(element.chars, 1))
 
-    best = max(seen.values(), key=score)
+def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements whose name marks furniture.
+
+    Elements around an article do not count as furniture. Nor do those with most of the text of
+    their article or page, if nothing outside them scores a fifth of what they hold.
+    """
+    named = {i: e for i, e in _measure(blocks).items() if e.named and not e.holds_article}
+    if not named:
+        return blocks
+    large = set()
+    for i, element in named.items():
+        scope = next(e for e in element.within() if e.tag in ("article", "main") or not e.parent)
+        if 2 * element.chars > scope.chars:
+            large.add(i)
+
+    def outside(furniture: set[int]) -> list[tuple[_Element, str, int]]:
+        return [b for b in blocks if not any(id(e) in furniture for e in b[0].within())]
+
+    rest = outside(set(named))
+    if large:
+        wider = outside(set(named) - large)
+        most = max(map(_score, _measure(wider).values()), default=0.0)
+        if max(map(_score, _measure(rest).values()), default=0.0) < most / 5:
+            return wider
+    return rest
+
+
+def main_text(html: str | None) -> str:
+    """The main text of a page: its blocks in page order, separated by an empty line."""
+    blocks = _without_furniture(_blocks(html or ""))
+    seen = _measure(blocks)
+    if not seen:
+        return ""
+    best = max(seen.values(), key=_score)
+    around = {id(e) for e in best.within()}
     whole = next((e for e in best.within() if e.tag in ("article", "main")), None)
     if whole:
         kept = {id(whole)}
     else:
-        enough = max(10.0, score(best) / 5)
+        enough = max(10.0, _score(best) / 5)
         kept = {id(e) for e in seen.values() if e is best or e.parent is best.parent and e.parent and (
-            e.tag in HEADINGS or score(e) >= enough
+            e.tag in HEADINGS or _score(e) >= enough
             or e.tag == "p" and e.chars > 80 and e.link_chars < e.chars / 4)}
-    return "\n\n".join(text for element, text, _ in blocks if any(id(e) in kept for e in element.within()))
+    # Beside the best container, names are to be trusted: reader comments can be articles too.
+    return "\n\n".join(text for element, text, _ in blocks if any(id(e) in kept for e in element.within())
+                       and not any(e.named and id(e) not in around for e in element.within()))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Vectors with equal labels are linked when their cosine reaches a threshold. Iden
 vectors are first merged into one class, so a vector that a large part of the table shares
 costs one comparison. The classes are assigned to the cells of a spherical k-means model;
 two classes are compared in the lower-numbered of their two home cells, to which the other
-one travels if that cell is nearly as close to it as its own.
+one travels if that cell is nearly as close to it as its own. How near is enough follows from
+the threshold, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from retentio.sources.sinks import materialize
 BLOCK = 4096
 #: Rows of one block multiplied at a time.
 TILE = 512
+#: Allowance for rounding in the comparison of a vector's closeness to two centroids.
+ROUNDING = 1e-7
 
 
 def spherical_kmeans(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
@@ -39,21 +42,23 @@ def spherical_kmeans(sample: np.ndarray, cells: int, rounds: int = 12, seed: int
     return centroids
 
 
-def _visits(classes: DataFrame, centroids: np.ndarray, min_cosine: float, slack: float) -> DataFrame:
+def _visits(classes: DataFrame, centroids: np.ndarray, min_cosine: float) -> DataFrame:
     """A row for each class and cell it is compared in: its home, and each lower-numbered
-    cell whose centroid is less than the margin further away."""
-    apart = np.sqrt(max(0.0, 2 - 2 * float((centroids @ centroids.T).min())))
-    margin = slack * np.sqrt(2 * (1 - min_cosine)) * apart / np.sqrt(centroids.shape[1])
+    cell that can be the home of a partner.
+
+    Linked vectors x and y are at most ``reach`` apart. If y is at least as close to centroid c
+    as to x's home h, then x(h - c) = y(h - c) + (x - y)(h - c) is at most ``reach`` * |h - c|.
+    """
+    reach = np.sqrt(2 * (1 - min_cosine))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            closeness = unit_rows(to_matrix(batch.column("embedding"))) @ centroids.T
+        for part in (batch.slice(at, TILE) for batch in batches for at in range(0, batch.num_rows, TILE)):
+            closeness = unit_rows(to_matrix(part.column("embedding"))) @ centroids.T
             home = closeness.argmax(axis=1)
-            near = closeness >= closeness.max(axis=1, keepdims=True) - margin
+            apart = np.sqrt(np.maximum(0.0, 2 - 2 * centroids[home] @ centroids.T))
+            near = closeness.max(axis=1, keepdims=True) - closeness <= reach * apart + ROUNDING
             row, cell = np.nonzero(near & (np.arange(len(centroids)) <= home[:, None]))
-            out = batch.take(pa.array(row))
+            out = part.take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
                 [*out.columns, pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
                 [*out.schema.names, "cell", "resident"])
@@ -94,7 +99,7 @@ def _compare(min_cosine: float):
 
 
 def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.93, cell_rows: int = 4096,
-                     sample_rows: int = 50_000, slack: float = 4.0) -> DataFrame:
+                     sample_rows: int = 50_000) -> DataFrame:
     """Links between embeddings of equal label: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``min_cosine``;
@@ -102,10 +107,8 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.93, cell_rows:
     that one representative.
 
     The cells are fitted on at most about ``sample_rows`` vectors and sized for ``cell_rows``
-    vectors of the most frequent label; every vector is assigned to them. ``slack`` sets how
-    far a vector may travel: a link across cells is missed only when the difference of its
-    two vectors leans towards one centroid by more than ``slack`` standard deviations of a
-    random direction. With one cell the comparison is exhaustive.
+    vectors of the most frequent label; every vector is assigned to them. Every link is
+    found, however the vectors are spread; the lower the threshold, the more cells a vector visits.
 
     Vectors that are null, zero or hold null or non-finite components, and those without a
     label, have no links and are kept. Repeated rows count as separate, identical vectors.
@@ -124,7 +127,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.93, cell_rows:
     if total:
         taken = classes.select("embedding").sample(min(1.0, sample_rows / total), seed=7).limit(2 * sample_rows)
         centroids = spherical_kmeans(unit_rows(to_matrix(taken.toArrow().column("embedding"))), -(-largest // cell_rows))
-    visits = materialize(_visits(classes, centroids, min_cosine, slack), "cell-visits")
+    visits = materialize(_visits(classes, centroids, min_cosine), "cell-visits")
 
     # Cells above the block size are split: block i of the residents meets block j of all rows.
     blocks = visits.groupBy("label", "cell").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from retentio.sources.sinks import materialize
+
 #: A single space between two other characters. The word after it starts a new piece, which
 #: stands for the space as well.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -48,8 +50,8 @@ def encode_documents(documents: DataFrame, chunk_chars: int = 50_000, model: str
     """``doc_id``, ``ids`` (as the library gives them for the whole text) and ``n_tokens``.
 
     Texts over ``chunk_chars`` characters are encoded in chunks by several tasks. Null and
-    empty texts have no ids. Rows that repeat an id give repeated results if their texts are
-    short, and one result if they are long and equal. Rows without an id are encoded as well.
+    empty texts have no ids. Every row gives one result, also if it repeats another row or its id,
+    or has no id.
     """
     path = model or default_model()
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -58,11 +60,12 @@ def encode_documents(documents: DataFrame, chunk_chars: int = 50_000, model: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for row, doc_id, text in zip(*batch.columns):
                 parts = chunks(text.as_py(), chunk_chars)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int32()),
-                     pa.array(parts, pa.string())], ["doc_id", "chunk", "text"])
+                    [pa.array([row.as_py()] * len(parts), pa.int64()), pa.array([doc_id.as_py()] * len(parts), pa.int64()),
+                     pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.string())],
+                    ["row", "doc_id", "chunk", "text"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = processor(path)
@@ -74,10 +77,14 @@ def encode_documents(documents: DataFrame, chunk_chars: int = 50_000, model: str
                     [*part.columns[:-1], pa.array(ids, IDS)], [*part.schema.names[:-1], "ids"])
 
     short = rows.where(~giant).mapInArrow(encode, "doc_id long, ids array<int>")
-    dealt = rows.where(giant).distinct().mapInArrow(cut, "doc_id long, chunk int, text string").repartition("doc_id", "chunk")
-    encoded = dealt.mapInArrow(encode, "doc_id long, chunk int, ids array<int>")
+    # Stored, so that a task that runs again finds the same row numbers.
+    numbered = materialize(
+        rows.where(giant).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "long-texts")
+    dealt = numbered.mapInArrow(cut, "row long, doc_id long, chunk int, text string").repartition("row", "chunk")
+    encoded = dealt.mapInArrow(encode, "row long, doc_id long, chunk int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
-    long = encoded.groupBy("doc_id").agg(F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids"))
+    long = encoded.groupBy("row", "doc_id").agg(
+        F.flatten(F.transform(in_order, lambda c: c["ids"])).alias("ids")).drop("row")
     return short.unionByName(long).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

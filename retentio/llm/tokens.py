@@ -31,19 +31,21 @@ def default_vocabulary() -> str:
 def byte_bpe(path: str) -> tiktoken.Encoding:
     """The encoder of a ``tokenizers`` file with a byte-level BPE model.
 
-    Ids equal those of the ``tokenizers`` library with special tokens read as ordinary text;
-    this encoder is several times faster.
+    Ids equal those of the ``tokenizers`` library, which gives a special token in a text its own
+    id; this encoder is several times faster.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary = content["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     # Printable bytes stand for themselves, the others for characters from 256 upwards.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if all(c in byte_of for c in token)}
-    # Special tokens share the vocabulary with the merged ones, but no merge leads to them.
-    ranks = {token: rank for token, rank in ranks.items() if not (token.startswith(b"<|") and token.endswith(b"|>"))}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()
+             # Special tokens share the vocabulary with the merged ones, but no merge leads to them.
+             if token not in special and all(c in byte_of for c in token)}
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(text: str, encoder: tiktoken.Encoding) -> np.ndarray:
@@ -52,7 +54,7 @@ def encode(text: str, encoder: tiktoken.Encoding) -> np.ndarray:
     while at < len(text):
         found = BREAK.search(text, at + STRETCH) if len(text) - at > STRETCH else None
         end = found.start() if found else len(text)
-        parts.append(np.array(encoder.encode_ordinary(text[at:end]), dtype=np.uint32))
+        parts.append(np.array(encoder.encode(text[at:end], allowed_special="all"), dtype=np.uint32))
         at = end
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint32)
 

@@ -104,8 +104,7 @@ def test_neighbours_reach_high_recall(spark):
 
 def test_token_pieces_and_packing(spark, docs):
     reference = Tokenizer.from_file(default_vocabulary())
-    reference.encode_special_tokens = True
-    for text in ["", "  a\n\n b", "naïve don't <|endoftext|> 123", "é" * 500]:
+    for text in ["", "  a\n\n b", "naïve don't <|endoftext|> 123", "a<|endoftext|><|endoftext|>\n<|endoftext", "é" * 500]:
         assert encode(text, byte_bpe(default_vocabulary())).tolist() == reference.encode(text, add_special_tokens=False).ids
     packed = pack(token_pieces(docs, max_tokens=64), capacity=64)
     rows = packed.toPandas().sort_values(["sequence_id", "offset"])

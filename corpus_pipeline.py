@@ -14,15 +14,14 @@ from retentio.llm.packing import pack
 from retentio.llm.passage_dedup import remove_repeated_passages
 from retentio.llm.simhash import drop_near_duplicates
 from retentio.llm.tokens import token_pieces
-from retentio.llm.toxicity import fit_toxicity, score_toxicity
+from retentio.llm.toxicity import drop_toxic, fit_toxicity
 from retentio.sources.sinks import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model, learned from the labels, rejects."""
     labels = table(spark, sf_dir, "labels").where(~held_out())
-    rejected = score_toxicity(docs, fit_toxicity(docs, labels)).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return drop_toxic(docs, fit_toxicity(docs, labels))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

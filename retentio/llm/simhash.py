@@ -140,10 +140,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` without the documents whose group has a smaller ``doc_id``.
+    """One row of every group of near duplicates: the one with the smallest ``doc_id``.
 
-    All columns are kept as they are. Rows without an id are never dropped.
+    All columns are kept as they are. Rows are told apart by a number of their own, so copies
+    that share an id or have none are dropped as well; a row without an id stays only if its
+    whole group has none.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    surplus = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    # Stored, so that every later read finds the same row numbers.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    kept = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

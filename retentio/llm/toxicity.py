@@ -187,3 +187,20 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return columns.mapInArrow(score, "doc_id long, score double, predicted int")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``documents`` without the rows whose own text is predicted to be toxic, whatever their ids.
+
+    All columns are kept as they are.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors, known = model.compressors(), {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                scores = model.probability(model.strongest(part.column("text").to_pylist(), compressors, known))
+                yield part.filter(pa.array(scores < 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -12,10 +12,13 @@ from retentio.llm.packing import pack
 from retentio.llm.passage_dedup import remove_repeated_passages
 from retentio.llm.piece_ids import decode_documents, encode_documents
 from retentio.llm.simhash import simhash_groups
+from retentio.llm.token_files import read_token_files, write_token_files
 from retentio.llm.tokens import token_pieces
 from retentio.llm.toxicity import fit_toxicity, score_toxicity
 from retentio.llm.warc import read_records, write_archives
+from retentio.llm.whitening import fit_whitening, identity_error, whiten
 from retentio.session import scratch_path
+from retentio.sources.sinks import materialize
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three words differ in at most three bits."""
     return simhash_groups(table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and describe what the files hold."""
+    folder = scratch_path(spark, "token-ids")
+    files = write_token_files(table(spark, data_dir, "documents"), folder)
+    return read_token_files(files, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along the 32 directions of largest variance, one row per component, with
+    the share of variance that it explains and how well the result is whitened as a whole."""
+    embeddings = table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components=32)
+    whitened = materialize(whiten(embeddings, model), "whitened-vectors")
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return whitened.select(
+        "vec_id", F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"),
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).cast("double").alias("explained"),
+        F.lit(identity_error(whitened)).cast("double").alias("identity_error"))

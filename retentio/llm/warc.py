@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.llm.storage import shared_files
 from retentio.sources.sinks import materialize
 
 INDEX_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
@@ -88,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
         "page_id", "url", "html", "payload_digest", F.expr("CASE WHEN page_id < original THEN original END AS refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(folder)
+        system, path = shared_files(folder)
         system.create_dir(path, recursive=True)
         name = f"pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -126,7 +127,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield parse_record(zlib.decompress(data[offset - first:offset - first + length], wbits=31))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(folder)
+        system, path = shared_files(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload", pa.string())])

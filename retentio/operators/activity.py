@@ -36,14 +36,15 @@ def _yyyymmdd(value) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def clean_logs(logs: DataFrame, cutoff: str | _dt.date | None = None) -> DataFrame:
+def clean_logs(logs: DataFrame, cutoff: str | _dt.date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per row: parsed date, plays across the five completion buckets, and seconds
     clipped to one day (NULL stays NULL). With ``cutoff`` only rows dated on or
-    before it are kept; the test is on the raw integer so Parquet can skip data."""
+    before it are kept; the test is on the raw integer so Parquet can skip data.
+    Columns named in ``keep`` stay as they are."""
     if cutoff is not None:
         logs = logs.where(F.col("date") <= F.lit(_yyyymmdd(cutoff)))
     return logs.select(
-        "msno",
+        *keep, "msno",
         parse_yyyymmdd("date", strict=True).alias("date"),
         (F.col("num_25") + F.col("num_50") + F.col("num_75") + F.col("num_985") + F.col("num_100")).alias("plays"),
         "num_25", "num_100", "num_unq",

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from retentio import DEFAULT_CUTOFF
 from retentio.functions.dates import as_date
 from retentio.operators import activity, matrix, members, quality, transactions
+from retentio.plans import deliveries
 from retentio.plans.inputs import (
     ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions,
-    TRANSACTION_FEATURES_CTE, delivery, payment_intervals, raw, state_root, store,
+    TRANSACTION_FEATURES_CTE, delivery, log_extract, payment_intervals, raw, state_root, store,
 )
-from retentio.sources.raw import path_exists
 from retentio.sources.schemas import SUBSCRIBER_TABLES
-from retentio.sources.sinks import latest_version, new_version, read_table, store_table
+from retentio.sources.sinks import latest_version, read_table, store_table
 
 #: As-of dates of the point-in-time feature history.
 HISTORY_CUTOFFS = ("2016-08-31", "2016-11-30", "2017-02-28")
@@ -24,10 +24,6 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "user_logs").unionByName(raw(spark, data_dir, "user_logs_v2"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the six subscriber tables with declared schemas and store each unchanged.
 
@@ -75,7 +71,7 @@ def rollup_activity_batches(spark: SparkSession, data_dir: str,
     for batch in batches:
         path = f"{root}/{batch}-{delivery(spark, data_dir, batch)}"
         if latest_version(spark, path) is None:
-            store_table(activity.rollup(activity.clean_logs(raw(spark, data_dir, batch))), path)
+            store_table(activity.rollup(activity.clean_logs(log_extract(spark, data_dir, batch))), path)
         part = read_table(spark, path).select(F.lit(batch).alias("batch"), "msno", *activity.ROLLUP_COLUMNS)
         parts = part if parts is None else parts.unionByName(part)
     return parts
@@ -96,29 +92,18 @@ def upsert_activity_rollup(spark: SparkSession, data_dir: str, base: str = "user
                            batch: str = "user_logs_v2") -> DataFrame:
     """Merge a new log batch into the stored per-user rollup.
 
-    Every version of the store holds the rollup and the list of batches merged into it, and
-    counts only once both are written, so a stop at any moment loses nothing. Known users'
-    sums grow by the batch's sums and their date range widens; new users are inserted; others
-    are unchanged. A batch on the list is not merged again. Any table with the columns of a
-    listening log can be a batch.
+    Known users' sums grow by the batch's sums and their date range widens; new users are
+    inserted; others are unchanged. A batch that was merged before is skipped, unless its table
+    was delivered again since: then it replaces what it had contributed. A stop at any moment
+    loses nothing. Any table with the columns of a listening log can be a batch.
     """
     root = state_root(spark, "activity_rollup_store", data_dir)
-
-    def keep(rollup: DataFrame, merged: list[str]) -> str:
-        version = new_version(root)
-        activity.with_rates(rollup).write.parquet(f"{version}/rollup")
-        spark.createDataFrame([(name,) for name in merged], "batch string").write.parquet(f"{version}/batches")
-        return version
-
-    done = "batches/_SUCCESS"
-    current = latest_version(spark, root, done) or keep(activity.rollup(activity.clean_logs(raw(spark, data_dir, base))), [base])
-    # One row per batch merged so far.
-    merged = [row["batch"] for row in spark.read.parquet(f"{current}/batches").collect()]
-    if batch not in merged:
-        stored = spark.read.parquet(f"{current}/rollup").select("msno", *activity.ROLLUP_COLUMNS)
-        new = activity.rollup(activity.clean_logs(raw(spark, data_dir, batch)))
-        current = keep(activity.merge_rollups(stored.unionByName(new)), [*merged, batch])
-    return spark.read.parquet(f"{current}/rollup")
+    for name in (base, batch):
+        source = delivery(spark, data_dir, name)
+        if deliveries.known_extracts(spark, root).get(name, (None,))[0] != source:
+            logs = log_extract(spark, data_dir, name).withColumn("extract", F.lit(name))
+            deliveries.merge_deliveries(spark, root, logs, {name: source})
+    return deliveries.stored_rollup(spark, root)
 
 
 def check_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from retentio.operators.cohorts import renewal_cohort_scores
 from retentio.operators.transactions import latest_plan, membership_intervals, merge_extracts
 from retentio.session import output_dir
 from retentio.sources.raw import path_exists, read_raw, table_path
+from retentio.sources.schemas import USER_LOGS
 from retentio.sources.sinks import store_table
 
 
@@ -19,6 +20,11 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_raw(spark, data_dir, name)
 
 
+def log_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An extract of the listening log, whatever its name."""
+    return read_raw(spark, data_dir, name, declared=USER_LOGS)
+
+
 def cut_transactions(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Distinct payment rows of both extracts dated on or before ``cutoff``, dates parsed."""
     return merge_extracts(raw(spark, data_dir, "transactions_v1"), raw(spark, data_dir, "transactions_v2"), cutoff=cutoff)

@@ -40,7 +40,8 @@ def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
     return df.select(*[field.name for field in declared.fields])
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None,
+             declared: StructType | None = None) -> DataFrame:
     """Read one raw table and check it against its declared schema.
 
     Parquet carries its own types, so the file's schema is compared with the
@@ -48,9 +49,10 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str | None = No
     turning into NULLs. The check reads only the footer; no data moves. A table
     delivered as headered CSV (``name.csv``) is read with the declared types, its
     columns bound by header name. ``fmt`` picks the format; by default Parquet is
-    used when present, CSV otherwise.
+    used when present, CSV otherwise. ``declared`` is the schema of a table without
+    one of its own, such as a further extract of the listening log.
     """
-    declared = RAW_SCHEMAS.get(name) or (USER_LOGS if name.startswith("user_logs") else RAW_SCHEMAS[name])
+    declared = declared or RAW_SCHEMAS.get(name) or (USER_LOGS if name.startswith("user_logs") else RAW_SCHEMAS[name])
     if fmt is None:
         fmt = "parquet" if path_exists(spark, table_path(base_dir, name)) else "csv"
     if fmt == "csv":

@@ -73,3 +73,17 @@ def test_results_survive_later_runs_and_other_inputs(spark, data_root, tmp_path)
     again = campaign.campaign_roi_by_segment(spark, first_dir)
     assert not compare_rows(rows_of_spark(first), rows_of_spark(again))
     assert rows_of_spark(first) != rows_of_spark(other)
+
+
+def test_extracts_may_have_any_name_and_be_corrected(spark, data_root, tmp_path):
+    data_dir = _inbox(data_root, tmp_path)
+    extract = os.path.join(data_dir, "2017-04.parquet")
+    for source in ("user_logs_v2", "user_logs"):  # the second one corrects the first
+        shutil.copy(os.path.join(data_dir, f"{source}.parquet"), extract)
+        os.utime(extract, ns=(1, 1 if source == "user_logs" else 2_000_000_000))
+        out = features.upsert_activity_rollup(spark, data_dir, batch="2017-04")
+        logs = read_raw(spark, data_dir, "user_logs").unionByName(read_raw(spark, data_dir, source))
+        expected = activity.with_rates(activity.rollup(activity.clean_logs(logs)))
+        assert not compare_rows(rows_of_spark(out), rows_of_spark(expected.select(*out.columns)))
+    partials = features.rollup_activity_batches(spark, data_dir, batches=("2017-04",))
+    assert partials.count() == read_raw(spark, data_dir, "user_logs").select("msno").distinct().count()

@@ -99,8 +99,12 @@ def activity_features(clean: DataFrame, cutoff: str | _dt.date, keys: tuple[str,
     ``cutoff`` may also name a DATE column in ``keys`` (one as-of date per row).
     """
     c = F.col(cutoff) if isinstance(cutoff, str) and cutoff in keys else F.lit(as_date(cutoff))
-    rolled = with_rates(rollup(clean, keys))
-    return rolled.select(
+    return features_of_rollup(rollup(clean, keys), c, keys)
+
+
+def features_of_rollup(rolled: DataFrame, c: F.Column, keys: tuple[str, ...] = ("msno",)) -> DataFrame:
+    """The eight listening features from a rollup of the rows dated up to ``c``."""
+    return with_rates(rolled).select(
         *keys,
         "completion_rate", "skip_rate", "avg_secs_per_day",
         F.datediff(c, "last_active_date").alias("days_since_last_active"),

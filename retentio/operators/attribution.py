@@ -10,9 +10,10 @@ those splits. The Shapley value of such a product is exact and cheap:
     phi_i += v (o_i - z_i) sum_s w(s, p) e_s,   w(s, p) = s! (p - 1 - s)! / p!
 
 where ``e_s`` is the coefficient of ``t^s`` in ``prod_{j != i} (z_j + o_j t)``.
-The sums are vectorised over a batch of users with NumPy inside
-``mapInPandas``; the trees (bounded by rounds x 2^depth nodes) travel with the
-task, the users stay partitioned.
+All ``o_j`` are 0 or 1, so a leaf with ``p`` features knows at most ``2^p`` different
+results. They are worked out once per leaf; each user only looks theirs up, in
+batches with NumPy inside ``mapInPandas``. The trees (bounded by rounds x 2^depth
+nodes) travel with the task, the users stay partitioned.
 """
 
 from __future__ import annotations
@@ -73,37 +74,46 @@ def _weights(p: int) -> np.ndarray:
     return np.array([math.factorial(s) * math.factorial(p - 1 - s) / math.factorial(p) for s in range(p)])
 
 
-def shap_batch(x: np.ndarray, trees: list[tuple[float, list]], scale: float = 2.0) -> tuple[np.ndarray, float]:
-    """Attributions (rows x features) on the log-odds scale and the base value."""
-    n, d = x.shape
-    phi = np.zeros((n, d))
-    base = 0.0
-    for weight, leaves in trees:
-        wt = scale * weight
-        for value, feats, z, conds in leaves:
-            base += wt * value * float(np.prod(z))
-            p = len(feats)
-            if p == 0:
-                continue
-            o = np.ones((n, p))
-            for k, f in enumerate(feats):
-                col = x[:, f]
-                for thr, goes_left in conds[k]:
-                    o[:, k] *= (col <= thr) if goes_left else (col > thr)
-            w = _weights(p)
-            for i in range(p):
-                coeffs = np.zeros((n, p))
-                coeffs[:, 0] = 1.0
-                deg = 0
-                for j in range(p):
-                    if j == i:
-                        continue
-                    nxt = coeffs * z[j]
-                    nxt[:, 1:deg + 2] += coeffs[:, 0:deg + 1] * o[:, j:j + 1]
-                    coeffs = nxt
-                    deg += 1
-                phi[:, feats[i]] += wt * value * (o[:, i] - z[i]) * (coeffs @ w)
-    return phi, base
+def leaf_contributions(value: float, z: np.ndarray) -> np.ndarray:
+    """What each feature of a leaf contributes, for every pattern of satisfied features: row
+    ``sum_j o_j 2^j``, one column per feature."""
+    p = len(z)
+    o = (np.arange(1 << p)[:, None] >> np.arange(p)) & 1
+    w = _weights(p)
+    out = np.empty((1 << p, p))
+    for i in range(p):
+        coeffs = np.zeros((1 << p, p))
+        coeffs[:, 0] = 1.0
+        for j in range(p):
+            if j != i:
+                shifted = coeffs[:, :-1] * o[:, j:j + 1]
+                coeffs *= z[j]
+                coeffs[:, 1:] += shifted
+        out[:, i] = value * (o[:, i] - z[i]) * (coeffs @ w)
+    return out
+
+
+def contribution_tables(trees: list[tuple[float, list]], scale: float = 2.0) -> list[tuple]:
+    """Features, conditions and :func:`leaf_contributions` of every leaf, on the log-odds scale."""
+    return [(feats, conds, leaf_contributions(scale * weight * value, z))
+            for weight, leaves in trees for value, feats, z, conds in leaves if feats]
+
+
+def shap_batch(x: np.ndarray, tables: list[tuple]) -> np.ndarray:
+    """Attributions (rows x features) of a batch of users."""
+    phi = np.zeros(x.shape[::-1])
+    columns = np.ascontiguousarray(x.T)
+    for feats, conds, table in tables:
+        pattern = np.zeros(len(x), np.intp)
+        for k, f in enumerate(feats):
+            met = None
+            for threshold, goes_left in conds[k]:
+                side = columns[f] <= threshold if goes_left else columns[f] > threshold
+                met = side if met is None else met & side
+            pattern |= met.astype(np.intp) << k
+        for k, f in enumerate(feats):
+            phi[f] += table[:, k][pattern]
+    return phi.T
 
 
 def attributions(scored: DataFrame, features: list[str], trees: list[tuple[float, list]], key: str = "msno") -> DataFrame:
@@ -112,11 +122,12 @@ def attributions(scored: DataFrame, features: list[str], trees: list[tuple[float
     feats = list(features)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables = contribution_tables(trees)
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[feats].to_numpy(dtype=float)
-            phi, _ = shap_batch(x, trees)
+            phi = shap_batch(x, tables)
             n, d = x.shape
             yield pd.DataFrame({
                 key: np.repeat(pdf[key].to_numpy(), d),

@@ -7,15 +7,18 @@ weighted sum of tree outputs, so the log-odds of a user is ``2 F(x)``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retentio.operators.evaluation import auroc
+from retentio.operators.evaluation import auroc_of_counts
 
 #: Boosting parameters shared by both churn models.
 GBT_PARAMS = dict(stepSize=0.05, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
@@ -45,26 +48,41 @@ def churn_probability(model: GBTClassificationModel, df: DataFrame, features: li
     return scored.withColumn(out, vector_to_array("_p")[1]).drop("_vec", "_p", "_pred", "_raw")
 
 
-def staged_auroc(model: GBTClassificationModel, val_vec: DataFrame, label: str, key: str = "msno") -> dict[int, float]:
-    """Validation AUROC after each boosting round.
+def staged_score_counts(model: GBTClassificationModel, val_vec: DataFrame, label: str) -> DataFrame:
+    """Users with (``pos``) and without (``neg``) the label per boosting round and score.
 
-    Each tree's weighted output becomes one (user, round) row; a running sum over
-    a user's rounds (a window holding one user's rows) gives the margin after each
-    round, and AUROC is computed per round from those margins. The margin is
-    monotone in the probability, so it ranks users the same way."""
+    The score after a round is the sum of the trees up to it. It rises with the probability, so
+    it ranks users the same way. Scores are added up and counted within Arrow batches; a shuffle
+    only sees the counts."""
     trees, weights = model.trees, model.treeWeights
     scored = val_vec
     for i, tree in enumerate(trees):
         scored = tree.setFeaturesCol("_vec").setPredictionCol(f"_t{i}").transform(scored)
-    contributions = F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("round"), (F.col(f"_t{i}") * F.lit(float(w))).alias("part"))
-        for i, w in enumerate(weights)
-    ])).alias("s")
-    long = scored.select(key, label, contributions).select(key, label, "s.round", "s.part")
-    upto = Window.partitionBy(key).orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    margins = long.withColumn("score", F.sum("part").over(upto))
-    res = auroc(margins, score_col="score", label_col=label, group_cols=("round",)).collect()
-    return {r["round"]: (r["auroc"] if r["auroc"] is not None else 0.0) for r in res}
+    outputs = scored.select((F.col(label) == 1).alias("churned"), F.array(*(f"_t{i}" for i in range(len(trees)))).alias("outputs"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            churned = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
+            parts = batch.column(1).flatten().to_numpy().reshape(len(churned), -1) * np.array(weights)
+            for number, score in enumerate(np.cumsum(parts, axis=1).T, start=1):
+                values, place = np.unique(score, return_inverse=True)
+                pos, n = np.bincount(place[churned], minlength=len(values)), np.bincount(place)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), number, np.int32)), pa.array(values), pa.array(pos), pa.array(n - pos)],
+                    ["round", "score", "pos", "neg"])
+
+    return outputs.mapInArrow(count, "round int, score double, pos long, neg long").groupBy("round", "score").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+
+def staged_auroc(model: GBTClassificationModel, val_vec: DataFrame, label: str) -> dict[int, float]:
+    """Validation AUROC after each boosting round."""
+    counts = staged_score_counts(model, val_vec, label).persist()
+    rounds = auroc_of_counts(counts, ("round",)).collect()
+    counts.unpersist()
+    return {row["round"]: row["auroc"] or 0.0 for row in rounds}
 
 
 def best_round(curve: dict[int, float], patience: int = PATIENCE) -> tuple[int, bool]:
@@ -92,7 +110,7 @@ def train_with_early_stopping(name: str, train: DataFrame, validation: DataFrame
     """
     p = dict(GBT_PARAMS, **(params or {}))
     tr = with_vector(train, features).select(label, "_vec").persist()
-    va = with_vector(validation, features).select("msno", label, "_vec").persist()
+    va = with_vector(validation, features).select(label, "_vec").persist()
     rounds = min(first_chunk, max_rounds)
     while True:
         probe = GBTClassifier(featuresCol="_vec", labelCol=label, maxIter=rounds, **p).fit(tr)

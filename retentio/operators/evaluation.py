@@ -19,7 +19,7 @@ def _score_counts(scored: DataFrame, score_col: str, label_col: str, group_cols:
     ).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) != 1).alias("neg"),
-    ).withColumn("n", F.col("pos") + F.col("neg"))
+    )
 
 
 def _summarise(cum: DataFrame, group_cols: tuple[str, ...], *aggs) -> DataFrame:
@@ -30,7 +30,11 @@ def auroc(scored: DataFrame, score_col: str = "prob_churn", label_col: str = "is
           group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Exact area under the ROC curve; tied scores count one half; NULL without
     both classes. With ``group_cols``, one row per group."""
-    counts = _score_counts(scored, score_col, label_col, group_cols)
+    return auroc_of_counts(_score_counts(scored, score_col, label_col, group_cols), group_cols)
+
+
+def auroc_of_counts(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`auroc`, from the churners (``pos``) and others (``neg``) at each distinct ``score``."""
     cum = descending_running_sums(counts, "score", ["pos"], group_cols)
     # Churners strictly above a score = inclusive running sum less the score's own.
     contrib = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") * F.lit(0.5))
@@ -48,7 +52,7 @@ def average_precision(scored: DataFrame, score_col: str = "prob_churn", label_co
                       group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Step-wise average precision: each distinct score is one step, weighted by its
     share of churners, at the precision of all users scoring at least as high."""
-    counts = _score_counts(scored, score_col, label_col, group_cols)
+    counts = _score_counts(scored, score_col, label_col, group_cols).withColumn("n", F.col("pos") + F.col("neg"))
     cum = descending_running_sums(counts, "score", ["pos", "n"], group_cols)
     agg = _summarise(cum, group_cols, F.sum("pos").alias("n_pos"),
                      F.sum(F.col("pos").cast("double") * F.col("cum_pos") / F.col("cum_n")).alias("_weighted"))

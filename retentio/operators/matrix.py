@@ -37,19 +37,21 @@ FILL_VALUE = -1
 SECONDS_CAP = 86400.0
 
 
-def assemble(labels: DataFrame, tx_features: DataFrame, member_feats: DataFrame, activity_feats: DataFrame) -> DataFrame:
+def assemble(labels: DataFrame, tx_features: DataFrame, member_feats: DataFrame, activity_feats: DataFrame,
+             keys: tuple[str, ...] = ("msno",)) -> DataFrame:
     """Left-join the three per-user feature tables to the labels and add the flags.
 
     Every labelled user keeps one row (each feature table has one row per key);
-    unlabelled users never appear. Flags are computed before any fill.
+    unlabelled users never appear. Flags are computed before any fill. ``keys`` has a
+    second column where labels and features belong to one of several dates.
     """
     joined = (
-        labels.select("msno", "is_churn")
-        .join(tx_features, "msno", "left")
+        labels.select(*keys, "is_churn")
+        .join(tx_features, list(keys), "left")
         .join(member_feats, "msno", "left")
-        .join(activity_feats, "msno", "left")
+        .join(activity_feats, list(keys), "left")
     )
-    return add_missingness_flags(joined).select(*MATRIX_COLUMNS)
+    return add_missingness_flags(joined).select(*(k for k in keys if k != "msno"), *MATRIX_COLUMNS)
 
 
 def drop_unobserved(flagged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio import DEFAULT_CUTOFF
 from retentio.functions.dates import as_date
-from retentio.operators import activity, matrix, members, quality, transactions
+from retentio.operators import activity, asof, matrix, members, quality, transactions
 from retentio.plans import deliveries
 from retentio.plans.inputs import (
     ACTIVITY_FEATURES_CTE, LOGS_CTE, MATRIX_CTE, MEMBER_FEATURES_CTE, PAYMENTS_CTE, cut_transactions,
@@ -193,31 +193,18 @@ def clustering_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str, cutoffs=HISTORY_CUTOFFS) -> DataFrame:
-    """Key payment and listening features rebuilt at several past cutoffs.
-
-    Each row is paired with every cutoff on or after its date, so all cutoffs are
-    computed by one aggregation keyed by (cutoff, msno) rather than one job per
-    cutoff; each cutoff sees only rows dated up to it.
-    """
+    """Key payment and listening features rebuilt at several past cutoffs, all in one pass;
+    each cutoff sees only rows dated up to it."""
     dates = [as_date(c) for c in cutoffs]
-    latest = max(dates)
-    grid = F.array(*[F.lit(d) for d in dates])
-
-    def pair(df: DataFrame, date_col: str) -> DataFrame:
-        return df.withColumn("cutoff", F.explode(F.filter(grid, lambda c: c >= F.col(date_col))))
-
-    tx = pair(cut_transactions(spark, data_dir, latest), "transaction_date")
-    tx_feats = transactions.transaction_features(tx, "cutoff")
-    logs = pair(activity.clean_logs(_logs(spark, data_dir), latest), "date")
-    act = activity.activity_features(logs, "cutoff", keys=("cutoff", "msno"))
-    out = tx_feats.select(
+    tx_feats = asof.transaction_features(cut_transactions(spark, data_dir, max(dates)), dates)
+    act = asof.activity_features(activity.clean_logs(_logs(spark, data_dir), max(dates)), dates)
+    return tx_feats.select(
         "cutoff", "msno", "n_transactions_total", "total_amount_paid", "days_since_last_tx",
         "auto_renew_current", "n_transactions_6m", "total_membership_days",
     ).join(act.select(
         "cutoff", "msno", "total_days", "total_plays", "avg_secs_per_day", "days_since_last_active",
         "no_recent_log_flag",
     ), ["cutoff", "msno"], "full")
-    return out
 
 
 # Reference SQL (DuckDB) for the feature jobs; see retentio.plans.inputs.

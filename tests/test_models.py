@@ -57,7 +57,7 @@ def test_attributions_equal_brute_force_shapley(spark, tiny_model):
     df, feats, model, path = tiny_model
     trees = attribution.model_trees(spark, path)
     x = np.array([[r[f] for f in feats] for r in df.limit(25).collect()])
-    phi, _ = attribution.shap_batch(x, trees)
+    phi = attribution.shap_batch(x, attribution.contribution_tables(trees))
     for row in range(len(x)):
         assert np.allclose(phi[row], _brute_force(x[row], trees, len(feats)), atol=1e-9)
 
@@ -85,3 +85,16 @@ def test_reloaded_model_scores_identically(spark, tiny_model, tmp_path):
     a = churn_model.churn_probability(model, df, feats, out="_a")
     b = churn_model.churn_probability(again.model, a, feats, out="_b")
     assert b.agg(F.max(F.abs(F.col("_a") - F.col("_b")))).first()[0] == 0.0
+
+
+def test_staged_scores_are_ranked_without_a_window(spark, tiny_model):
+    df, feats, model, path = tiny_model
+    rows = churn_model.with_vector(df, feats)
+    counts = churn_model.staged_score_counts(model, rows, "is_churn")
+    assert "Window" not in counts._jdf.queryExecution().toString()
+    staged = churn_model.staged_auroc(model, rows, "is_churn")
+    for rounds in range(1, 5):
+        scored = churn_model.churn_probability(churn_model.first_rounds(model, rounds), df, feats, out="p").toPandas()
+        pos, neg = (scored["p"][scored["is_churn"] == y].to_numpy() for y in (1, 0))
+        wins = pos[:, None] - neg
+        assert staged[rounds] == pytest.approx(np.mean((wins > 1e-12) + 0.5 * (abs(wins) <= 1e-12)), abs=1e-9)

@@ -6,12 +6,13 @@ aggregation buffer. Here the answer is found in two passes instead:
 1. A mergeable sketch (``percentile_approx``) gives, per group and requested
    quantile, a narrow value band that is guaranteed to contain the two order
    statistics the quantile interpolates between.
-2. Values are reduced to (group, value, count); only the distinct values inside
-   the band are ranked, after adding the count of values below the band.
+2. Values inside a band are counted one by one, those between two bands only
+   together. So a task shuffles few rows besides the values near a quantile, and
+   only these are ranked.
 
-A group of ``n`` values ranks at most about ``8 n / accuracy`` distinct values
-in one task (all of them when ``n`` is small), and a hot value is one row with
-its count, never one row per occurrence.
+A group of ``n`` values ranks at most about ``8 n / accuracy`` distinct values per
+quantile in one task (all of them when ``n`` is small), and a hot value is one row
+with its count, never one row per occurrence.
 """
 
 from __future__ import annotations
@@ -32,6 +33,34 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
     return left.join(renamed, cond, how).drop(*[f"_k_{k}" for k in keys])
 
 
+def _bands(vals: DataFrame, probs: list[float], g: list[str], accuracy: int) -> DataFrame:
+    """Per group the number of values and, for each probability, the edges of its band."""
+    delta = 4.0 / accuracy
+    sketch = vals.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, p - delta) for p in probs], accuracy).alias("_lo"),
+        F.percentile_approx("_v", [min(1.0, p + delta) for p in probs], accuracy).alias("_hi"),
+    )
+    # Small groups are ranked whole: the band is unbounded below and above.
+    small = F.col("_n") <= F.lit(4 * accuracy)
+    edge = lambda name, whole: F.when(small, F.array(*[F.lit(whole)] * len(probs))).otherwise(F.col(name)).alias(name)
+    return sketch.select(*g, "_n", edge("_lo", float("-inf")), edge("_hi", float("inf")))
+
+
+def banded_counts(vals: DataFrame, bands: DataFrame, probs: list[float], g: list[str]) -> DataFrame:
+    """How often each value ``_v`` inside a band occurs, per group; values between two bands are
+    counted together, as a null. ``_place`` puts bands and gaps in order."""
+    # One row per group: a bounded broadcast.
+    near = _join_on(vals, F.broadcast(bands.drop("_n")), g)
+    reached = [F.col("_v") >= F.col("_lo")[i] for i in range(len(probs))]
+    passed = [F.col("_v") > F.col("_hi")[i] for i in range(len(probs))]
+    place, inside = F.lit(0), F.lit(False)
+    for r, p in zip(reached, passed):
+        place, inside = place + r.cast("int") + p.cast("int"), inside | (r & ~p)
+    return near.select(*g, place.alias("_place"), F.when(inside, F.col("_v")).alias("_v")).groupBy(*g, "_place", "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_cols: tuple[str, ...] = (),
                     accuracy: int = ACCURACY) -> DataFrame:
     """Per group and probability ``p``: the value at position ``(n - 1) p`` of the
@@ -39,47 +68,28 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_col
 
     Returns ``group_cols..., prob, n, quantile``; groups without values are absent.
 
-    The band table (one row per group and probability) is broadcast, so
-    ``group_cols`` should name a bounded grouping — segments, tiers, feature names
-    — not a user key; the values themselves are never broadcast.
+    The band table (one row per group) is broadcast, so ``group_cols`` should name a
+    bounded grouping — segments, tiers, feature names — not a user key; the values
+    themselves are never broadcast.
     """
-    g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    delta = 4.0 / accuracy
-    lo_p = [max(0.0, p - delta) for p in probs]
-    hi_p = [min(1.0, p + delta) for p in probs]
-    sketch = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
-        F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
-    )
-    # Small groups are ranked whole: the band is unbounded below and above.
-    small = F.col("_n") <= F.lit(4 * accuracy)
-    targets = sketch.select(*g, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "prob"),
-                            "_lo", "_hi").select(
-        *g, "prob", "_n",
-        F.when(small, F.lit(float("-inf"))).otherwise(F.element_at("_lo", F.col("_i") + 1)).alias("_band_lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_hi", F.col("_i") + 1)).alias("_band_hi"),
-        (F.col("prob") * (F.col("_n") - 1)).alias("_pos"),
-    ).withColumn("_r", F.floor("_pos").cast("bigint")).withColumn("_frac", F.col("_pos") - F.col("_r"))
-    counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # Each distinct value is paired with each requested probability, then joined to
-    # its band: one row per group and probability, a bounded broadcast.
-    per_prob = counted.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    tagged = _join_on(per_prob, F.broadcast(targets), [*g, "prob"])
-    below = tagged.groupBy(*g, "prob").agg(F.sum(F.when(F.col("_v") < F.col("_band_lo"), F.col("_c")).otherwise(0)).alias("_below"))
-    band = tagged.where((F.col("_v") >= F.col("_band_lo")) & (F.col("_v") <= F.col("_band_hi")))
-    w = Window.partitionBy(*g, "prob").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _join_on(band, below, [*g, "prob"]).withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
+    g = list(group_cols) or ["_all"]
+    keys = group_cols or [F.lit(0).alias("_all")]
+    vals = df.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    bands = _bands(vals, probs, g, accuracy)
+    upto = Window.partitionBy(*g).orderBy("_place", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = banded_counts(vals, bands, probs, g).withColumn("_upto", F.sum("_c").over(upto)).where(F.col("_v").isNotNull())
+    position = F.col("prob") * (F.col("_n") - 1)
+    targets = bands.select(*g, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob")).select(
+        *g, "prob", "_n", F.floor(position).cast("bigint").alias("_r"), (position - F.floor(position)).alias("_frac"))
     # The value at 0-based rank r is the first distinct value whose running count exceeds r.
-    picked = ranked.groupBy(*g, "prob").agg(
+    picked = _join_on(ranked, F.broadcast(targets), g).groupBy(*g, "prob").agg(
         F.min(F.when(F.col("_upto") > F.col("_r"), F.col("_v"))).alias("_at_r"),
         F.min(F.when(F.col("_upto") > F.col("_r") + 1, F.col("_v"))).alias("_at_next"),
         F.first("_frac").alias("_frac"), F.first("_n").alias("n"),
     )
     nxt = F.coalesce(F.col("_at_next"), F.col("_at_r"))
     return picked.select(
-        *g, "prob", "n",
+        *group_cols, "prob", "n",
         F.when(F.col("_frac") == 0, F.col("_at_r")).otherwise(F.col("_at_r") + F.col("_frac") * (nxt - F.col("_at_r"))).alias("quantile"),
     )
 

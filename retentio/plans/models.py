@@ -14,7 +14,7 @@ from retentio.plans.features import feature_matrix
 from retentio.plans.inputs import delivery, state_root, store
 from retentio.session import scratch_path
 from retentio.sources.schemas import SUBSCRIBER_TABLES
-from retentio.sources.sinks import latest_version, materialize, new_version
+from retentio.sources.sinks import latest_version, materialize, new_version, read_table
 
 #: Feature list and round limit of each churn model.
 MODELS = {
@@ -31,17 +31,21 @@ def split_matrix(spark: SparkSession, data_dir: str, matrix: DataFrame | None =
     return store(spark, data_dir, stratified_split(source), "feature_matrix_split")
 
 
-def _model_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the models trained on the tables as they are now."""
-    return f"{state_root(spark, 'churn_models', data_dir)}/{delivery(spark, data_dir, *SUBSCRIBER_TABLES)}"
+def model_folder(spark: SparkSession, data_dir: str, for_new_data: bool = False) -> str:
+    """The newest complete set of stored models, trained first when there is none.
 
-
-def model_folder(spark: SparkSession, data_dir: str) -> str:
-    """The newest complete set of stored models, trained first when there is none."""
-    root = _model_root(spark, data_dir)
-    if latest_version(spark, root, "rounds/_SUCCESS") is None:
+    Models are judged on users whom they did not see. Another delivery of the tables splits the
+    users anew, so models of an earlier one only serve ``for_new_data``: to score, not to judge.
+    """
+    root = state_root(spark, "churn_models", data_dir)
+    newest = latest_version(spark, root, "rounds/_SUCCESS")
+    if newest and not for_new_data:
+        trained_on = spark.read.parquet(f"{newest}/rounds").first()["trained_on"]
+        newest = newest if trained_on == delivery(spark, data_dir, *SUBSCRIBER_TABLES) else None
+    if newest is None:
         fit_models(spark, data_dir)
-    return latest_version(spark, root, "rounds/_SUCCESS")
+        newest = latest_version(spark, root, "rounds/_SUCCESS")
+    return newest
 
 
 def fit_models(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> dict[str, churn_model.ChurnModel]:
@@ -57,17 +61,18 @@ def fit_models(spark: SparkSession, data_dir: str, matrix: DataFrame | None = No
 
     with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
         fitted = dict(zip(MODELS, pool.map(fit, MODELS)))
-    version = new_version(_model_root(spark, data_dir))
+    version = new_version(state_root(spark, "churn_models", data_dir))
+    trained_on = delivery(spark, data_dir, *SUBSCRIBER_TABLES)
     for name, model in fitted.items():
         churn_model.save_model(model, f"{version}/{name}")
-    spark.createDataFrame([(n, fm.n_rounds) for n, fm in fitted.items()], "model string, n_rounds int") \
-        .write.parquet(f"{version}/rounds")
+    spark.createDataFrame([(n, fm.n_rounds, trained_on) for n, fm in fitted.items()],
+                          "model string, n_rounds int, trained_on string").write.parquet(f"{version}/rounds")
     return fitted
 
 
-def stored_models(spark: SparkSession, data_dir: str) -> dict[str, churn_model.ChurnModel]:
-    """The stored models for these tables, trained first when none are stored."""
-    folder = model_folder(spark, data_dir)
+def stored_models(spark: SparkSession, data_dir: str, for_new_data: bool = False) -> dict[str, churn_model.ChurnModel]:
+    """The stored models, as :func:`model_folder` finds them."""
+    folder = model_folder(spark, data_dir, for_new_data)
     return {name: churn_model.load_model(name, feats, f"{folder}/{name}") for name, (feats, _) in MODELS.items()}
 
 
@@ -165,13 +170,22 @@ def attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributions of every matrix user's churn log-odds, stored as ``score_attributions``."""
-    return store(spark, data_dir, attribution_table(spark, data_dir), "score_attributions")
+    """Attributions of every matrix user's churn log-odds, stored as ``score_attributions`` for
+    each set of models."""
+    return store(spark, data_dir, attribution_table(spark, data_dir), _attribution_name(spark, data_dir))
+
+
+def _attribution_name(spark: SparkSession, data_dir: str) -> str:
+    return f"score_attributions/{model_folder(spark, data_dir).rpartition('/')[2]}"
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance, direction and rank of each feature from the per-user attributions."""
-    return attribution.attribution_summary(attribution_table(spark, data_dir))
+    """Importance, direction and rank of each feature from the stored per-user attributions,
+    which are worked out first when the present models have none."""
+    stored = state_root(spark, _attribution_name(spark, data_dir), data_dir)
+    if latest_version(spark, stored) is None:
+        score_attributions(spark, data_dir)
+    return attribution.attribution_summary(read_table(spark, stored))
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

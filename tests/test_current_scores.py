@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from retentio.plans import campaign, current, features
+from retentio.plans import campaign, current, features, models
 from retentio.sources.predictions import load_predictions
 
 
@@ -37,3 +39,23 @@ def test_older_predictions_get_the_current_name(spark, out_dir):
     spark.createDataFrame([(0.2, "b")], "prob_churn_full double, msno string").write.parquet(f"{out_dir}/current")
     rows = load_predictions(spark, f"{out_dir}/older", f"{out_dir}/current").collect()
     assert {(r["msno"], r["prob_churn_full"]) for r in rows} == {("a", 0.1), ("b", 0.2)}
+
+
+def test_new_data_is_scored_with_the_stored_models(spark, data_root, tmp_path, monkeypatch):
+    data_dir = tmp_path / "tables"
+    shutil.copytree(os.path.join(data_root, "sf0.001"), data_dir, copy_function=shutil.copyfile)
+    monkeypatch.setitem(models.MODELS, "full", (models.MODELS["full"][0], 5))  # a short training
+    monkeypatch.setitem(models.MODELS, "behavioral", (models.MODELS["behavioral"][0], 5))
+    before = current.score_current_subscribers(spark, str(data_dir)).toPandas()
+    logs = data_dir / "user_logs_v2.parquet"
+    spark.read.parquet(str(logs)).limit(20).toPandas().to_parquet(f"{logs}.new", index=False)
+    os.replace(f"{logs}.new", logs)
+
+    def fitted_again(*_, **__):
+        raise AssertionError("a model was fitted")
+
+    monkeypatch.setattr(models, "fit_models", fitted_again)
+    after = current.score_current_subscribers(spark, str(data_dir)).toPandas()
+    assert set(after["msno"]) == set(before["msno"]) and after["prob_churn"].notna().all()
+    with pytest.raises(AssertionError, match="a model was fitted"):
+        models.compare_models(spark, str(data_dir))  # judged on users the stored models may have seen

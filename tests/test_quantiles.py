@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from retentio.operators.quantiles import exact_quantiles
+from retentio.operators.quantiles import _bands, banded_counts, exact_quantiles
 
 
 def _numpy_q(values, p):
@@ -67,3 +67,14 @@ def test_approx_bounds_are_data_values_within_rank_tolerance(spark):
         target = (n - 1) * q
         assert lo - 0.001 * n <= target <= hi + 0.001 * n
     assert got["flat"]["lower_bound"] == got["flat"]["upper_bound"] == 1.0
+
+
+def test_only_values_near_a_quantile_are_shuffled(spark):
+    values = np.random.default_rng(6).normal(size=60_000)
+    probs = [0.01, 0.5, 0.99]
+    vals = spark.createDataFrame([("x", float(v)) for v in values], "g string, _v double").repartition(4)
+    counts = banded_counts(vals, _bands(vals, probs, ["g"], 1000), probs, ["g"]).toPandas()
+    assert len(counts) < 60_000 / 30 and counts["_c"].sum() == len(values)
+    assert counts["_v"].isna().sum() == 4  # below, between and above the three bands
+    got = {r["prob"]: r["quantile"] for r in exact_quantiles(vals, "_v", probs, ("g",), 1000).collect()}
+    assert all(got[p] == pytest.approx(np.quantile(values, p), abs=1e-12) for p in probs)

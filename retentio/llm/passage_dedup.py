@@ -2,7 +2,7 @@
 
 Texts are cut into units: whole lines, and the clauses of every line. Units are normalised and
 hashed, and the digests are grouped over the whole corpus; the earliest occurrence of a unit, by
-document id and then by position, stays. Later copies of a line are removed, however short it is.
+document id and then by position, stays. Later copies of a line are removed unless it is very short.
 Later copies of clauses inside other lines are removed where enough of them stand in a row, so
 that short phrases that recur by chance are left alone.
 """
@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.llm.rows import keyed_rows
 from retentio.sources.sinks import materialize
 
 #: A line without the white space before it; empty lines are none.
@@ -63,8 +64,9 @@ def repeated_spans(text: str, repeats: set[int], min_words: int) -> list[tuple[i
     return spans
 
 
-def unit_digests(documents: DataFrame) -> DataFrame:
-    """``high`` and ``low`` (a 128-bit digest), ``doc_id`` and ``place`` of every unit.
+def unit_digests(rows: DataFrame, min_line_words: int) -> DataFrame:
+    """``high`` and ``low`` (a 128-bit digest), ``row`` and ``place`` of every clause and of every
+    line with at least ``min_line_words`` words. ``rows`` has ``row`` and ``text``.
 
     Clauses have even places and lines odd ones, both in the order of the text. Their digests
     differ, so a line is a copy of lines only.
@@ -73,48 +75,57 @@ def unit_digests(documents: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                places, digests = [], []
+                places, digests, counts = [], [], []
                 for text in batch.column(1)[at:at + 256].to_pylist():
-                    for odd, units in enumerate((UNIT.findall(text), LINE.findall(text))):
-                        digests += [xxhash.xxh3_128_digest(" ".join(unit.lower().split()), odd) for unit in units]
-                        places.append(np.arange(odd, 2 * len(units) + odd, 2, dtype=np.int32))
+                    before = len(places)
+                    for odd, pattern in enumerate((UNIT, LINE)):
+                        for number, unit in enumerate(pattern.findall(text)):
+                            words = unit.lower().split()
+                            if not odd or len(words) >= min_line_words:
+                                digests.append(xxhash.xxh3_128_digest(" ".join(words), odd))
+                                places.append(2 * number + odd)
+                    counts.append(len(places) - before)
                 halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-                counts = np.array([len(p) for p in places]).reshape(-1, 2).sum(axis=1)
                 owners = np.repeat(batch.column(0)[at:at + 256].to_numpy(), counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners), pa.array(np.concatenate(places))],
-                    ["high", "low", "doc_id", "place"])
+                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners), pa.array(places, pa.int32())],
+                    ["high", "low", "row", "place"])
 
-    rows = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(digest, "high long, low long, doc_id long, place int")
+    return rows.where("text IS NOT NULL").mapInArrow(digest, "high long, low long, row long, place int")
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, min_words: int = 20, min_line_words: int = 9) -> DataFrame:
     """``documents`` with repeated lines and passages taken out of ``text``, and a column
     ``removed``: the spans taken out, as code point offsets into the original text.
 
-    Every later copy of a line goes. ``min_words`` holds for passages that do not fill their lines.
+    Every later copy of a line of at least ``min_line_words`` words goes; shorter ones recur by
+    chance and stay. ``min_words`` holds for passages that do not fill their lines or consist of
+    short ones.
 
-    All other columns are kept as they are. A repeated passage within one document is removed
-    as well. Null and empty texts and rows without an id are returned unchanged; rows that
-    repeat an id count as one document. An empty table gives an empty result.
+    All other columns are kept as they are; if one is called ``removed``, the new column is
+    ``removed_``. A repeated passage within one document is removed as well. Rows are told apart
+    whether they share an id, have none or are equal; of equal rows the first keeps its text.
+    Null and empty texts are returned unchanged. An empty table gives an empty result.
     """
-    units = unit_digests(documents)
+    rows = keyed_rows(documents)
+    units = unit_digests(rows.select("row", F.col("document.text").cast("string").alias("text")), min_line_words)
     # Stored, so that the join below deals both sides anew and can split a very common unit.
     first = materialize(
         units.groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max(F.struct("doc_id", "place")).alias("last"))
+        .agg(F.min(F.struct("row", "place")).alias("first"), F.max(F.struct("row", "place")).alias("last"))
         .where("first < last").drop("last"),
         "repeated-units")
-    later = units.join(first, ["high", "low"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place")))
-    repeats = later.groupBy(F.col("doc_id").alias("repeats_of")).agg(F.collect_set("place").alias("repeats"))
-    matched = documents.join(repeats, documents["doc_id"] == repeats["repeats_of"], "left")
+    later = units.join(first, ["high", "low"]).where((F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place")))
+    repeats = later.groupBy("row").agg(F.collect_set("place").alias("repeats"))
+    removed = "removed"
+    while removed in documents.columns:
+        removed += "_"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = dict(zip(names, batch.column(0).flatten()))
             texts, spans = [], []
-            for text, places in zip(batch.column("text"), batch.column("repeats")):
+            for text, places in zip(columns["text"], batch.column(1)):
                 text, found = text.as_py(), []
                 if places.is_valid:
                     found = repeated_spans(text, set(places.as_py()), min_words)
@@ -122,11 +133,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataF
                     text = "".join(text[start:end] for start, end in kept)
                 texts.append(text)
                 spans.append([{"start": start, "end": end} for start, end in found])
-            columns = {name: batch.column(name) for name in documents_columns}
-            columns |= {"text": pa.array(texts, pa.string()), "removed": pa.array(spans, SPANS)}
+            columns |= {"text": pa.array(texts, pa.string()), removed: pa.array(spans, SPANS)}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    documents_columns = documents.columns
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "removed")
-    return matched.select(*[documents[c] for c in documents_columns], "repeats").mapInArrow(
-        cut, f"{fields}, removed array<struct<start: bigint, end: bigint>>")
+    names = documents.columns
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return rows.join(repeats, "row", "left").select("document", "repeats").mapInArrow(
+        cut, f"{fields}, `{removed}` array<struct<start: bigint, end: bigint>>")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.components import connected_components
+from retentio.llm.rows import keyed_rows
 from retentio.sources.sinks import materialize
 
 PART_BITS = 31
@@ -142,14 +143,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of every group of near duplicates: the one with the smallest ``doc_id``.
 
-    All columns are kept as they are. Rows are told apart by a number of their own, so copies
-    that share an id or have none are dropped as well; a row without an id stays only if its
-    whole group has none.
+    All columns are kept as they are. Copies that share an id or have none are dropped as well; a
+    row without an id stays only if its whole group has none.
     """
-    # Stored, so that every later read finds the same row numbers.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
-    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    kept = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = keyed_rows(docs)
+    groups = simhash_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    # Numbers rise with the id, so the smallest one of a group is the row to keep.
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

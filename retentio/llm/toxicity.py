@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text. A short window
-of text that resembles toxic text compresses better with the toxic dictionary. How much better
-it has to be, for a window of its length, is calibrated on labelled documents that neither
-dictionary has seen; a document is judged by its most telling window.
+There are two zstandard dictionaries: the words that toxic texts hold far more often than ordinary
+ones, and the most frequent words of ordinary texts. A window of text, which is a word, compresses
+better with the toxic dictionary if it resembles those words. How much better it has to be, for a
+window of its length, is calibrated on labelled documents that neither dictionary has seen; a
+document is judged by its most telling window.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.sources.sinks import materialize
+
 #: Longest window in characters. A window is one word; longer words are cut into overlapping ones.
 WINDOW = 40
+#: How much more often, and how surely, toxic texts must hold a word of the toxic dictionary.
+TIMES_AS_OFTEN, STANDARD_ERRORS = 5, 5
 #: Text that both dictionaries end with and every window is followed by, since zstandard stores
 #: very short inputs without compressing them.
 SHARED = b" " + (string.digits + string.ascii_lowercase).encode()
@@ -85,77 +90,103 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * strongest, -30, 30)))
 
 
-def _dictionary(texts: list[str], against: list[str], least: int, size: int) -> bytes:
-    """Words that recur in ``texts`` and are absent from ``against``, the most frequent last,
-    where zstandard reaches them most cheaply."""
-    other = {w for text in against for w in windows(text)}
-    counts = Counter(w for text in set(texts) for w in windows(text) if w not in other)
-    words = sorted((w for w, n in counts.items() if n >= least), key=lambda w: (counts[w], w))
-    return (" " + " ".join(words) + " ").encode()[-size:]
-
+def _window_counts(texts: DataFrame) -> DataFrame:
+    """Toxic (``n_toxic``) and ordinary (``n_ordinary``) texts that hold each ``window``."""
 
-def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float, min_share: float = 0.02,
-        size: int = 8192) -> ToxicityModel:
-    """Fit on texts with labels: every other text trains the dictionaries, the rest calibrates.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = {True: Counter(), False: Counter()}
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[toxic].update(windows(text))
+            found = list(counts[True] | counts[False])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.string()), *(pa.array([counts[kind][w] for w in found], pa.int64()) for kind in (True, False))],
+                ["window", "n_toxic", "n_ordinary"])
+
+    return texts.select("text", "toxic").mapInArrow(split, "window string, n_toxic long, n_ordinary long").groupBy(
+        "window").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_ordinary").alias("n_ordinary"))
+
+
+def _train(texts: DataFrame, n_toxic: int, n_ordinary: int, size: int) -> ToxicityModel:
+    """A model without weights: only its dictionaries, the most frequent words last, where
+    zstandard reaches them most cheaply."""
+    counts = _window_counts(texts).persist()
+    of_toxic, of_ordinary = F.col("n_toxic") / n_toxic, F.col("n_ordinary") / n_ordinary
+    share = (F.col("n_toxic") + F.col("n_ordinary")) / (n_toxic + n_ordinary)
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_ordinary))
+    telling = counts.where((F.col("n_toxic") >= 3) & (of_toxic >= TIMES_AS_OFTEN * of_ordinary)
+                           & (of_toxic - of_ordinary >= STANDARD_ERRORS * error))
+    # A window has two bytes at least, so both lists hold no more words than fit.
+    insults = telling.orderBy(F.desc("n_toxic"), "window").limit(size // 2).collect()
+    frequent = counts.where("n_ordinary > 0").orderBy(F.desc("n_ordinary"), "window").limit(size // 4).collect()
+    counts.unpersist()
+    toxic, ordinary = ((" " + " ".join(row["window"] for row in reversed(rows)) + " ").encode()[-size:] for rows in (insults, frequent))
+    return ToxicityModel(toxic, ordinary[-len(toxic):])
+
+
+def _weigh(texts: DataFrame, model: ToxicityModel, n_toxic: int, n_ordinary: int) -> np.ndarray:
+    """How much more often toxic texts hold a window of each length and gain."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        seen = np.zeros((2, *model.weights.shape), np.int64)
+        for batch in batches:
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if found := windows(text):
+                    lengths, gains = np.unique(np.stack(model.gains(found, compressors)), axis=1)
+                    seen[int(toxic), lengths, gains] += 1
+        kinds, lengths, gains = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(a) for a in (kinds, lengths, gains, seen[kinds, lengths, gains])], ["kind", "length", "gain", "n"])
+
+    counts = np.full((2, *model.weights.shape), 0.5)
+    # One row per kind, length and gain at most.
+    for row in texts.select("text", "toxic").mapInArrow(count, "kind long, length long, gain long, n long").groupBy(
+            "kind", "length", "gain").agg(F.sum("n").alias("n")).collect():
+        counts[row["kind"], row["length"], row["gain"]] += row["n"]
+    return np.log(counts[1] / (n_toxic + 1)) - np.log(counts[0] / (n_ordinary + 1))
+
+
+def _scale(texts: DataFrame, model: ToxicityModel, share: float) -> tuple[float, float]:
+    """Intercept and slope of a logistic regression on the strongest window of each text, weighted
+    to the expected ``share`` of toxic ones."""
+
+    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors, known = model.compressors(), {}
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(model.strongest(batch.column(0).to_pylist(), compressors, known)), batch.column(1)], ["x", "toxic"])
 
-    A word enters the toxic dictionary if it recurs in at least ``min_share`` of the toxic texts
-    (three at least) and in no ordinary one. ``toxic_share`` is the share of toxic documents to
-    expect, however many of the given texts are toxic. Without texts of both kinds no window
-    has weight and every score is that share.
-    """
-    toxic = np.asarray(toxic, dtype=bool)
-    share = min(max(toxic_share, 1e-3), 1 - 1e-3)
-    prior = float(np.log(share / (1 - share)))
-    trains = np.arange(len(texts)) % 2 == 0
-    split = {(t, kind): [texts[i] or "" for i in np.nonzero((trains == t) & (toxic == kind))[0]]
-             for t in (True, False) for kind in (True, False)}
-    if not all(split.values()):
-        return ToxicityModel(b" ", b" ", intercept=prior)
-    least = max(3, int(min_share * len(split[True, True])))
-    insults = _dictionary(split[True, True], split[True, False], least, size)
-    frequent = Counter(w for text in split[True, False] for w in windows(text)).most_common(size // 4)
-    plain = (" " + " ".join(w for w, _ in reversed(frequent)) + " ").encode()[-len(insults):]
-    model = ToxicityModel(insults, plain)
-    compressors = model.compressors()
-
-    # Weight of a cell: how much more often toxic documents hold a window of this length and gain.
-    seen = {}
-    for kind in (True, False):
-        seen[kind] = np.full(model.weights.shape, 0.5)
-        for text in split[False, kind]:
-            if found := windows(text):
-                cells = np.unique(np.stack(model.gains(found, compressors)), axis=1)
-                seen[kind][cells[0], cells[1]] += 1
-        seen[kind] /= len(split[False, kind]) + 1
-    model.weights = np.log(seen[True] / seen[False])
-
-    # Logistic regression on the strongest window, weighted to the expected share.
-    known: dict[str, float] = {}
-    x = np.concatenate([model.strongest(split[False, kind], compressors, known) for kind in (True, False)])
-    y = np.repeat([1.0, 0.0], [len(split[False, True]), len(split[False, False])])
-    weight = np.where(y == 1, share / y.sum(), (1 - share) / (1 - y).sum()) * len(y)
-    design, beta = np.stack([np.ones_like(x), x], axis=1), np.array([prior, 0.0])
+    # One row per kind and weight, of which there are no more than lengths times gains.
+    rows = texts.select("text", "toxic").mapInArrow(strongest, "x double, toxic boolean").groupBy("x", "toxic").count().collect()
+    x, y, n = (np.array([row[i] for row in sorted(rows)], float) for i in range(3))
+    weight = n * np.where(y == 1, share / (n @ y), (1 - share) / (n @ (1 - y))) * n.sum()
+    design, beta = np.stack([np.ones_like(x), x], axis=1), np.array([np.log(share / (1 - share)), 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         gradient = design.T @ (weight * (y - p)) - 0.1 * beta
         hessian = (design * (weight * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
         beta = beta + np.clip(np.linalg.solve(hessian, gradient), -2, 2)
-    model.intercept, model.slope = map(float, beta)
-    return model
+    return float(beta[0]), float(beta[1])
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = 3000, seed: int = 5) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = 3000, seed: int = 5,
+                 size: int = 8192) -> ToxicityModel:
     """Fit a model on labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    At most ``rows_per_class`` documents of either label are used, chosen by a hash of their id,
-    so what reaches the driver is bounded. Rows with a null id or label are ignored; a repeated
-    id counts once. Without labelled documents of both kinds every score is the share of toxic
-    labels.
+    At most ``rows_per_class`` documents of either label are used, chosen by a hash of their id. One
+    half trains the dictionaries of up to ``size`` bytes, the other half calibrates. Texts stay in
+    the tasks; only counts leave them. A word counts as toxic if toxic texts hold it five times as
+    often as ordinary ones and the difference is five standard errors, so that some ordinary texts
+    may quote it or have a wrong label.
+
+    Rows with a null id or label are ignored; a repeated id counts once. Without labelled documents
+    of both kinds in both halves every score is the share of toxic labels.
     """
     rows = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     counts = {row[0]: row[1] for row in rows.groupBy("toxic").count().collect()}
-    share = counts.get(1, 0) / max(sum(counts.values()), 1)
+    share = min(max(counts.get(1, 0) / max(sum(counts.values()), 1), 1e-3), 1 - 1e-3)
     # A hash threshold for each label keeps all but about twice the needed rows out of the ranking.
     slots = 1 << 20
     kept = {label: int(min(1.0, 2 * rows_per_class / n) * slots) for label, n in counts.items()}
@@ -163,9 +194,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
                          < F.when(F.col("toxic") == 1, kept.get(1, 0)).otherwise(kept.get(0, 0)))
     chosen = thinned.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_class)
     # Two times rows_per_class ids at most.
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "text", "toxic", F.xxhash64("doc_id").alias("place")).toArrow().sort_by("place")
-    return fit(texts.column("text").to_pylist(), texts.column("toxic").to_numpy() == 1, share)
+    texts = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", (F.col("toxic") == 1).alias("toxic"), (F.col("place") % 2 == 0).alias("trains")), "labelled-texts")
+    sizes = {(row["trains"], row["toxic"]): row["count"] for row in texts.groupBy("trains", "toxic").count().collect()}
+    if len(sizes) < 4:
+        return ToxicityModel(b" ", b" ", intercept=float(np.log(share / (1 - share))))
+    model = _train(texts.where("trains"), sizes[True, True], sizes[True, False], size)
+    others = texts.where("NOT trains")
+    model.weights = _weigh(others, model, sizes[False, True], sizes[False, False])
+    model.intercept, model.slope = _scale(others, model, share)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

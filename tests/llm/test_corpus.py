@@ -182,6 +182,24 @@ def test_piece_ids_equal_the_library_and_decode(spark, docs):
         assert r.ids == pieces.encode(texts[r.doc_id]) and r.text == texts[r.doc_id] and r.n_tokens == len(r.ids)
 
 
+def test_toxicity_survives_ordinary_texts_that_quote_insults(spark):
+    # The insults are mild ones, made up for the test.
+    insults = ["nitwit", "numpty", "muppet", "twonk", "plonker", "wally"]
+    rng = random.Random(8)
+    rows = []
+    for i in range(1200):
+        words = rng.choices(WORDS, k=50)
+        if i % 5 == 0:
+            words[7:7] = rng.sample(insults, 2)
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    quoting = [(2000 + i, " ".join(rng.choices(WORDS, k=40) + insults), 0) for i in range(5)]
+    table = spark.createDataFrame(rows + quoting, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text").where("doc_id < 600 OR doc_id >= 2000"))
+    held_out = score_toxicity(table, model).join(table.drop("text"), "doc_id").where("doc_id BETWEEN 600 AND 1199")
+    assert held_out.where("toxic = 1 AND predicted = 1").count() >= 100  # of 120
+    assert held_out.where("toxic = 0 AND predicted = 1").count() <= 5
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     rows = []

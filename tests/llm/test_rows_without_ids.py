@@ -4,7 +4,7 @@ import random
 
 from retentio.llm.passage_dedup import remove_repeated_passages
 from retentio.llm.simhash import drop_near_duplicates
-from retentio.llm.toxicity import drop_toxic, fit
+from retentio.llm.toxicity import drop_toxic, fit_toxicity
 
 PLAIN = "amber birch cedar delta ember fjord grove heron inlet jetty"
 
@@ -19,7 +19,8 @@ def test_one_row_of_a_group_stays(spark):
 def test_toxic_rows_go_by_their_own_text(spark):
     rng = random.Random(9)
     texts = [" ".join([*rng.choices(PLAIN.split(), k=40), *["nitwit"] * (i % 4 < 2)]) for i in range(400)]
-    model = fit(texts, ["nitwit" in t for t in texts], 0.25)
+    labelled = spark.createDataFrame([(i, t, int("nitwit" in t)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     rows = [(None, "nitwit " + PLAIN, "a"), (None, PLAIN, "b"), (1, PLAIN + " nitwit", "c"), (1, PLAIN, "d")]
     kept = drop_toxic(spark.createDataFrame(rows, "doc_id long, text string, note string"), model)
     assert sorted(r.note for r in kept.collect()) == ["b", "d"]

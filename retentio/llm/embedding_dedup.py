@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.components import connected_components, merge_labels
+from retentio.llm.rows import has_unique_ids, keyed_rows
 from retentio.llm.vectors import is_comparable, to_matrix, unit_rows
 from retentio.sources.sinks import materialize
 
@@ -111,9 +112,23 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.93, cell_rows:
     found, however the vectors are spread; the lower the threshold, the more cells a vector visits.
 
     Vectors that are null, zero or hold null or non-finite components, and those without a
-    label, have no links and are kept. Repeated rows count as separate, identical vectors.
+    label, have no links and are kept. Repeated rows count as separate, identical vectors, also
+    if they share an id or have none; a group is named by a null id only if it has no other.
     All vectors must have one length. An empty table gives an empty result.
     """
+    if has_unique_ids(embeddings, "vec_id"):
+        return _groups(embeddings, min_cosine, cell_rows, sample_rows)
+    rows = keyed_rows(embeddings, "vec_id")
+    ids = rows.select("row", F.col("document.vec_id").cast("long").alias("vec_id"))
+    numbered = rows.select(F.col("row").alias("vec_id"), "document.label", "document.embedding")
+    groups = _groups(numbered, min_cosine, cell_rows, sample_rows).select(
+        F.col("vec_id").alias("row"), "n_links", F.col("component_id").alias("first_row"))
+    named = groups.join(ids, "row").join(ids.toDF("first_row", "component_id"), "first_row")
+    return named.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def _groups(embeddings: DataFrame, min_cosine: float, cell_rows: int, sample_rows: int) -> DataFrame:
+    """As :func:`embedding_groups`, for rows with ids of their own."""
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("int").alias("label"),
         F.col("embedding").cast("array<float>").alias("embedding"))

@@ -132,8 +132,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, p
 
     Vectors that are null, zero or hold null or non-finite components take no part, on
     either side. With fewer than ``k`` candidates all are returned; an empty table gives an
-    empty result. A repeated row is a candidate each time it occurs. All vectors must have
-    one length.
+    empty result. A repeated row is a candidate each time it occurs, but one query: rows of
+    ``queries`` that share an id ask once. All vectors must have one length.
     """
     def usable(df: DataFrame) -> DataFrame:
         return df.select(F.col("vec_id").cast("long").alias("vec_id"),
@@ -163,7 +163,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, p
     block_of = F.pmod(F.xxhash64("vec_id"), F.greatest(F.get(F.array(*map(F.lit, per_cell.tolist())), F.col("cell")), F.lit(1)))
     index = placed.withColumn("block", block_of.cast("int"))
 
-    asked = materialize(usable(queries).mapInArrow(place, schema).withColumn("block", block_of.cast("int")), "neighbour-queries")
+    once = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = materialize(once.mapInArrow(place, schema).withColumn("block", block_of.cast("int")), "neighbour-queries")
     at_home = materialize(
         _visit(index, asked.withColumn("bound", F.lit(float("inf"))), k, limit, projection), "neighbours-at-home")
     reached = at_home.groupBy("query_id").agg(F.count("*").alias("found"), F.max("score").alias("bound"))

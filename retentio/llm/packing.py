@@ -148,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``capacity`` tokens.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); other columns are
-    carried along. Every row gets a place, repeated ones too, and the pieces of a sequence
+    carried along, but for any that have the names of the new ones. Every row gets a place, repeated ones too, and the pieces of a sequence
     follow each other without a gap from offset 0. An empty table gives an empty result.
     """
     stored = materialize(pieces, "token-pieces")
@@ -179,7 +179,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     # Frequent lengths are ranked in parts, each of which starts where the one before ends.
     parts = F.get(F.lit([-(-histogram.get(length, 0) // RANKED) or 1 for length in range(capacity + 1)]),
                   F.col("length").cast("int"))
-    dealt = stored.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), parts).cast("int"))
+    carried = F.struct(*(F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset"))).alias("carried")
+    dealt = stored.select("doc_id", "piece", "length", carried, F.pmod(F.xxhash64("doc_id", "piece"), parts).cast("int").alias("part"))
     sizes = dealt.groupBy("length", "part").count()
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
@@ -188,5 +189,5 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return (
         dealt.withColumn("within", rank).join(first, ["length", "part"])
         .withColumn("at", place("length", F.col("within") + F.col("first")))
-        .select(*pieces.columns, "at.sequence_id", "at.offset")
+        .select("carried.*", "at.sequence_id", "at.offset")
     )

@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding of documents of any length.
 
-A BPE model merges pieces by rank and has no score to add up along a path, but none of its
-pieces continues past the start of a word. A word start is therefore a boundary in every
-encoding: giant documents are cut there, their chunks are encoded by different tasks, and the
-ids of the chunks in order are the ids of the document.
+A BPE model merges pieces by rank and has no score to add up along a path. But two characters
+that stand side by side in no piece of the vocabulary are never merged, so the place between
+them is a boundary in every encoding. Giant documents are cut at such places, their chunks are
+encoded by different tasks, and the ids of the chunks in order are the ids of the document.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from sentencepiece import SentencePieceProcessor
 
 from retentio.sources.sinks import materialize
 
-#: A single space between two other characters. The word after it starts a new piece, which
-#: stands for the space as well.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: What a space is inside a piece.
+SPACE = "\u2581"
+#: Stands before every later chunk, as the encoder puts a space before each text. Both are pieces of
+#: their own, whatever follows.
+START = "\n"
 IDS = pa.list_(pa.int32())
 
 
@@ -36,14 +38,25 @@ def processor(path: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=path)
 
 
-def chunks(text: str, size: int) -> list[str]:
-    """The text cut at the first word start after every ``size`` characters; the spaces at the
-    cuts are left out, since encoding a chunk puts them back."""
+@lru_cache(maxsize=2)
+def neighbours(path: str) -> frozenset[str]:
+    """All pairs of characters that stand side by side in a piece."""
+    pieces = processor(path)
+    names = (pieces.id_to_piece(i) for i in range(len(pieces)) if not (pieces.is_control(i) or pieces.is_byte(i) or pieces.is_unknown(i)))
+    return frozenset(name[at:at + 2] for name in names for at in range(len(name) - 1))
+
+
+def chunks(text: str, size: int, joined: frozenset[str]) -> list[str]:
+    """The text cut at the first boundary after every ``size`` characters; a text in which any two
+    neighbours can be ``joined`` stays whole. Later chunks begin with ``START``."""
     parts, at = [], 0
-    while len(text) - at > size and (found := WORD_START.search(text, at + size)):
-        parts.append(text[at:found.start()])
-        at = found.end()
-    return [*parts, text[at:]]
+    while len(text) - at > size:
+        end = at + size
+        while end < len(text) and text[end - 1:end + 1].replace(" ", SPACE) in joined:
+            end += 1
+        parts.append(text[at:end])
+        at = end
+    return [START * (number > 0) + part for number, part in enumerate([*parts, text[at:]]) if part or not number]
 
 
 def encode_documents(documents: DataFrame, chunk_chars: int = 50_000, model: str | None = None) -> DataFrame:
@@ -59,9 +72,10 @@ def encode_documents(documents: DataFrame, chunk_chars: int = 50_000, model: str
     giant = F.length("text") > chunk_chars
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = neighbours(path)
         for batch in batches:
             for row, doc_id, text in zip(*batch.columns):
-                parts = chunks(text.as_py(), chunk_chars)
+                parts = chunks(text.as_py(), chunk_chars, joined)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row.as_py()] * len(parts), pa.int64()), pa.array([doc_id.as_py()] * len(parts), pa.int64()),
                      pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.string())],
@@ -73,6 +87,8 @@ def encode_documents(documents: DataFrame, chunk_chars: int = 50_000, model: str
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
                 ids = pieces.encode(part.column("text").to_pylist(), num_threads=1)
+                if "chunk" in part.schema.names:
+                    ids = [found[2 * (number > 0):] for number, found in zip(part.column("chunk").to_pylist(), ids)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(ids, IDS)], [*part.schema.names[:-1], "ids"])
 

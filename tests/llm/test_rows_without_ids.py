@@ -36,7 +36,7 @@ def test_repeated_lines_match_a_search_in_order(spark):
     assert result.columns == [*table.columns, "removed"]
 
     seen, expected = set(), []
-    hashed = table.selectExpr("doc_id", "text", "xxhash64(text) AS h").collect()
+    hashed = table.selectExpr("doc_id", "text", "xxhash64(to_json(struct(*))) AS h").collect()
     for doc_id, text, _ in sorted(hashed, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.h)):
         kept = []
         for line in (text or "").split("\n"):

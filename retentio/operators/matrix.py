@@ -19,6 +19,12 @@ MATRIX_COLUMNS = ("msno", "is_churn", *FEATURE_COLUMNS)
 #: Columns that can be missing before the fill: payment and listening features and age.
 IMPUTABLE_COLUMNS = (*transactions.FEATURE_COLUMNS, *activity.FEATURE_COLUMNS, "bd")
 
+#: The missing-source flag within whose groups a column's gaps are filled by medians.
+GAP_GROUPS = {
+    "has_no_transactions": transactions.FEATURE_COLUMNS, "has_no_logs": activity.FEATURE_COLUMNS,
+    "has_no_demographics": ("bd",),
+}
+
 #: Clustering features: payment and listening features plus three flags.
 CLUSTERING_FEATURES = (
     *transactions.FEATURE_COLUMNS, *activity.FEATURE_COLUMNS,

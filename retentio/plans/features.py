@@ -173,6 +173,18 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.median_fill_values(unfilled, list(matrix.IMPUTABLE_COLUMNS))
 
 
+def fill_by_missingness_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix with each gap filled by the median of the users who lack the same
+    source, stored as ``feature_matrix_group_filled``. Where no such user has a value, as for
+    payments of users without any, the fill is -1."""
+    unfilled = unfilled_matrix(spark, data_dir)
+    filled = store(spark, data_dir, unfilled.withColumns({c: F.col(c).cast("double") for c in matrix.IMPUTABLE_COLUMNS}),
+                   "feature_matrix_with_gaps")
+    for flag, columns in matrix.GAP_GROUPS.items():
+        filled = matrix.impute(filled, "group_median", columns, (flag,))
+    return store(spark, data_dir, matrix.fill_missing(filled).select(*matrix.MATRIX_COLUMNS), "feature_matrix_group_filled")
+
+
 def validate_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and no-NULL verdicts on the filled matrix."""
     return quality.validate(filled_matrix(spark, data_dir), list(matrix.MATRIX_COLUMNS))
@@ -275,6 +287,14 @@ MEDIAN_IMPUTE_SQL = "WITH " + MATRIX_CTE + "\n" + "\nUNION ALL\n".join(
     for c in matrix.IMPUTABLE_COLUMNS
 )
 
+_GROUP_FILLED = {
+    c: f"coalesce(CAST({c} AS DOUBLE), median(CAST({c} AS DOUBLE)) OVER (PARTITION BY {flag}), -1)"
+    for flag, columns in matrix.GAP_GROUPS.items() for c in columns
+}
+
+FILL_BY_MISSINGNESS_GROUP_SQL = "WITH " + MATRIX_CTE + "\nSELECT msno, is_churn, " + ", ".join(
+    f"{_GROUP_FILLED.get(c, f'coalesce({c}, -1)')} AS {c}" for c in matrix.FEATURE_COLUMNS) + " FROM unfilled"
+
 VALIDATE_FEATURE_MATRIX_SQL = "WITH " + FILLED_MATRIX_CTE + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS rule, CAST({lo} AS DOUBLE) AS min_allowed, CAST({hi} AS DOUBLE) AS max_allowed, "
     f"CAST(min({c}) AS DOUBLE) AS observed_min, CAST(max({c}) AS DOUBLE) AS observed_max, "

@@ -33,24 +33,25 @@ FEATURE_COLUMNS = (
 )
 
 
-def membership_intervals(*extracts: DataFrame, cutoff: str | _dt.date) -> DataFrame:
+def membership_intervals(*extracts: DataFrame, cutoff: str | _dt.date | None = None) -> DataFrame:
     """``(msno, start, end)`` membership intervals of the payment rows dated on or before
-    ``cutoff``, read without the exact-row dedupe.
+    ``cutoff`` (of all dated rows without one), read without the exact-row dedupe.
 
     Coverage is a union of intervals, so a repeated row changes nothing; skipping
     the dedupe avoids a nine-column shuffle and lets the scan read three columns.
     """
     union = None
     for extract in extracts:
-        part = extract.select("msno", "transaction_date", "membership_expire_date").where(
-            F.col("transaction_date") <= F.lit(_yyyymmdd(cutoff)))
+        part = extract.select("msno", "transaction_date", "membership_expire_date")
+        if cutoff is not None:
+            part = part.where(F.col("transaction_date") <= F.lit(_yyyymmdd(cutoff)))
         union = part if union is None else union.unionByName(part)
     parsed = union.select(
         "msno",
         parse_yyyymmdd("transaction_date").alias("start"),
         parse_yyyymmdd("membership_expire_date", strict=True).alias("end"),
     )
-    return parsed.where(F.col("start") <= F.lit(as_date(cutoff)))
+    return parsed.where(F.col("start").isNotNull() if cutoff is None else F.col("start") <= F.lit(as_date(cutoff)))
 
 
 def _yyyymmdd(value: str | _dt.date) -> int:
@@ -183,20 +184,15 @@ def recent_transactions(cut: DataFrame, cutoff: str | _dt.date) -> DataFrame:
     )
 
 
-def covered_days(intervals: DataFrame, keys: tuple[str, ...] = ("msno",), start: str = "start", end: str = "end") -> DataFrame:
-    """Number of distinct days covered by half-open ``[start, end)`` date intervals, per key.
+def interval_events(intervals: DataFrame, keys: tuple[str, ...] = ("msno",), start: str = "start", end: str = "end") -> DataFrame:
+    """How many half-open ``[start, end)`` intervals open, less those that close, per key and ``day``.
 
-    Overlapping, nested and touching intervals merge; an interval whose end is on
-    or before its start covers nothing. Keys with no covering interval get no row.
-
-    Each interval becomes a +1 event at its start and a -1 at its end; events are
-    summed per (key, day) before the per-key sweep, so the sweep sees at most one
-    row per distinct date of a key however many intervals a hot key has.
+    Events are summed per (key, day), so a sweep over the days of a key sees at most one row per
+    distinct date, however many intervals a hot key has. An interval whose end is on or before its
+    start covers nothing and is left out.
     """
-    keys = list(keys)
-    valid = intervals.where(F.col(end) > F.col(start))
-    events = (
-        valid.select(
+    return (
+        intervals.where(F.col(end) > F.col(start)).select(
             *keys,
             F.explode(F.array(
                 F.struct(F.col(start).alias("day"), F.lit(1).alias("delta")),
@@ -206,6 +202,31 @@ def covered_days(intervals: DataFrame, keys: tuple[str, ...] = ("msno",), start:
         .groupBy(*keys, F.col("e.day").alias("day"))
         .agg(F.sum("e.delta").alias("delta"))
     )
+
+
+def merge_intervals(intervals: DataFrame, keys: tuple[str, ...] = ("msno",)) -> DataFrame:
+    """The unbroken ``[start, end)`` runs that the date intervals of each key cover.
+
+    Overlapping, nested and touching intervals become one run. Merging runs again, with each
+    other or with more intervals, gives what merging all intervals at once gives.
+    """
+    days = Window.partitionBy(*keys).orderBy("day")
+    swept = interval_events(intervals, keys).withColumn(
+        "open", F.sum("delta").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A run begins where nothing was open before, and ends where nothing is open any more.
+    edges = swept.where((F.col("open") == F.col("delta")) | (F.col("open") == 0))
+    return edges.select(*keys, F.col("day").alias("start"), F.lead("day").over(days).alias("end"), "open").where(
+        F.col("open") > 0).drop("open")
+
+
+def covered_days(intervals: DataFrame, keys: tuple[str, ...] = ("msno",), start: str = "start", end: str = "end") -> DataFrame:
+    """Number of distinct days covered by half-open ``[start, end)`` date intervals, per key.
+
+    Overlapping, nested and touching intervals merge; an interval whose end is on
+    or before its start covers nothing. Keys with no covering interval get no row.
+    """
+    keys = list(keys)
+    events = interval_events(intervals, keys, start, end)
     w = Window.partitionBy(*keys).orderBy("day")
     swept = events.select(
         *keys, "day",

@@ -450,6 +450,81 @@ def silhouette(points: DataFrame, features: list[str], label: str = "segment", k
     return out.withColumnRenamed("segment", label) if label != "segment" else out
 
 
+def user_silhouettes(points: DataFrame, features: list[str], label: str = "segment", key: str = "msno",
+                     sample_size: int = 4096) -> DataFrame:
+    """How well each point fits its cluster: ``key``, ``label``, ``silhouette`` and ``standard_error``.
+
+    Every point is scored, against about ``sample_size`` points of each cluster (all of them in
+    clusters of up to that size, which gives the exact silhouette). The cost grows with the number
+    of points instead of its square, and what is sent to each task with the number of clusters only.
+
+    The mean *squared* distance to a whole cluster follows exactly from its mean and variance. How
+    far the sample is off there corrects the mean distance, by the regression of distances on their
+    squares. ``standard_error`` is estimated from what that leaves to chance.
+
+    A point alone in its cluster gets 0; with fewer than two clusters every silhouette is null.
+    """
+    points = points.select(key, F.col(label).cast("int").alias(label), F.array(*[F.col(f).cast("double") for f in features]).alias("_v"))
+    totals = points.groupBy(label).agg(F.count(F.lit(1)).alias("n"), *[
+        stat for i in range(len(features)) for stat in (F.avg(F.col("_v")[i]).alias(f"m{i}"), F.var_pop(F.col("_v")[i]).alias(f"s{i}"))]).collect()
+    schema = f"{key} {points.schema[key].dataType.simpleString()}, {label} int, silhouette double, standard_error double"
+    if len(totals) < 2:
+        return points.select(key, label, *(F.lit(None).cast("double").alias(c) for c in ("silhouette", "standard_error")))
+
+    # A fixed hash of the key draws the sample, so that a task that runs again sees the same one.
+    share = F.create_map(*[F.lit(x) for t in totals for x in (t[label], min(1.0, sample_size / t["n"]))])
+    place = F.pmod(F.xxhash64(key, F.lit("silhouette")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    drawn = points.where(place < share[F.col(label)]).select(label, "_v").toPandas()
+    clusters = []
+    for t in totals:
+        rows = drawn.loc[drawn[label] == t[label], "_v"]
+        clusters.append((t[label], t["n"], np.array([t[f"m{i}"] for i in range(len(features))]),
+                         sum(t[f"s{i}"] for i in range(len(features))), np.stack(rows.to_numpy())))
+    summary = points.sparkSession.sparkContext.broadcast(clusters)
+
+    def score(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start:start + 256]
+                yield pd.DataFrame({key: part[key], label: part[label], **_silhouettes_of(
+                    np.stack(part["_v"].to_numpy()), part[label].to_numpy(), summary.value)})
+
+    return points.mapInPandas(score, schema)
+
+
+def _silhouettes_of(x: np.ndarray, labels: np.ndarray, clusters: list[tuple]) -> dict[str, np.ndarray]:
+    """Silhouettes of the rows of ``x`` from the (label, size, mean, variance, sample) of each cluster."""
+    own, own_error, alone = np.zeros(len(x)), np.zeros(len(x)), np.zeros(len(x), dtype=bool)
+    other, other_error = np.full(len(x), np.inf), np.zeros(len(x))
+    for name, n, mean, variance, sample in clusters:
+        # Summed by feature, so that equal points are exactly 0 apart.
+        squares = np.zeros((len(x), len(sample)))
+        for column in range(x.shape[1]):
+            squares += (x[:, column, None] - sample[None, :, column]) ** 2
+        distances = np.sqrt(squares)
+        average, error = distances.mean(axis=1), np.zeros(len(x))
+        if len(sample) < n:
+            exact = ((x - mean) ** 2).sum(axis=1) + variance
+            gaps = squares - squares.mean(axis=1, keepdims=True)
+            slope = (gaps * distances).sum(axis=1) / np.maximum((gaps ** 2).sum(axis=1), 1e-18)
+            average = np.maximum(average + slope * (exact - squares.mean(axis=1)), 0.0)
+            average[average < 1e-8] = 0.0
+            error = (distances - slope[:, None] * squares).std(axis=1) * np.sqrt((1 - len(sample) / n) / len(sample))
+        mine = labels == name
+        if n > 1:
+            own[mine], own_error[mine] = (average * n / (n - 1))[mine], error[mine]
+        alone[mine] = n == 1
+        nearer = ~mine & (average < other)
+        other[nearer], other_error[nearer] = average[nearer], error[nearer]
+    widest = np.maximum(own, other)
+    scale = np.where(widest > 0, widest, 1.0)
+    silhouette = np.where(alone, 0.0, (other - own) / scale)
+    ratio = np.minimum(own, other) / scale
+    # The silhouette is one less the ratio of the two distances, or the reverse.
+    error = np.hypot(np.where(own < other, own_error, other_error), ratio * np.where(own < other, other_error, own_error)) / scale
+    return {"silhouette": silhouette, "standard_error": np.where(alone, 0.0, error)}
+
+
 # ---------------------------------------------------------------- principal components
 
 def principal_components(points: DataFrame, features: list[str], k: int = 2):

@@ -83,6 +83,12 @@ def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.silhouette(uniform_sample(pts, SILHOUETTE_SAMPLE), FEATURES)
 
 
+def user_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each clustered user fits their cohort segment; below 0 another one is nearer."""
+    points = store(spark, data_dir, _with_cohort(spark, data_dir), "cohort_points")
+    return seg.user_silhouettes(points, FEATURES).select("msno", "segment", "silhouette")
+
+
 def _pca(spark: SparkSession, data_dir: str):
     pts = store(spark, data_dir, scaled_points(spark, data_dir), "scaled_points")
     comps, ratios, means = seg.principal_components(pts, FEATURES)

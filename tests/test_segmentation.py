@@ -58,6 +58,40 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert out[7]["silhouette"] == 0.0
 
 
+def _scattered(spark, n):
+    """Three overlapping clusters with long tails, a repeated point and a cluster of one."""
+    rng = np.random.default_rng(8)
+    x = rng.standard_t(4, size=(n, 6)) + np.repeat(np.eye(3, 6) * 4, n // 3, axis=0)
+    x[:40] = x[0]
+    labels = np.repeat([0, 1, 2], n // 3)
+    labels[-1] = 7
+    rows = [(f"u{i}", int(labels[i]), *map(float, x[i])) for i in range(n)]
+    columns = [f"f{j}" for j in range(6)]
+    frame = spark.createDataFrame(rows, "msno string, segment int, " + ", ".join(f"{c} double" for c in columns))
+    return frame, columns, _brute_silhouette(x, labels)
+
+
+@pytest.mark.parametrize("sample_size", [4096, 300])
+def test_every_user_is_scored_within_the_error(spark, sample_size):
+    frame, columns, expected = _scattered(spark, 1500)
+    got = seg.user_silhouettes(frame, columns, sample_size=sample_size).toPandas().set_index("msno").loc[[f"u{i}" for i in range(1500)]]
+    off = np.abs(got["silhouette"] - expected)
+    if sample_size > 1500:
+        assert off.max() < 1e-9 and got["standard_error"].max() == 0
+    else:
+        assert 0 < off.max() < 0.05 and abs(got["silhouette"].mean() - expected.mean()) < 0.01
+        assert (off <= 5 * got["standard_error"] + 0.005).all()
+    assert got["silhouette"].iloc[-1] == 0
+
+
+def test_silhouettes_of_equal_points_and_of_one_cluster(spark):
+    same = spark.createDataFrame([(f"u{i}", i % 2, 0.1) for i in range(50)], "msno string, segment int, x double")
+    for sample_size in (10, 100):
+        assert {r["silhouette"] for r in seg.user_silhouettes(same, ["x"], sample_size=sample_size).collect()} == {0.0}
+    assert {r["silhouette"] for r in seg.user_silhouettes(same.where("segment = 0"), ["x"]).collect()} == {None}
+    assert seg.user_silhouettes(same.limit(0), ["x"]).count() == 0
+
+
 def test_kmeans_recovers_planted_clusters_and_is_a_fixed_point(spark):
     rng = np.random.default_rng(5)
     centres = np.array([[0, 0], [10, 0], [0, 10]])

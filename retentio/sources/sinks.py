@@ -50,22 +50,6 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def store_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Store the output of one micro-batch below ``root``. A batch that is replayed after a
-    stop is written only if its first attempt was not completed."""
-    path = f"{root}/batch-{batch_id:010d}"
-    if latest_version(batch.sparkSession, path) is None:
-        batch.write.parquet(new_version(path))
-
-
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The output of all complete micro-batches below ``root``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = [f"{root}/{status.getPath().getName()}" for status in system.listStatus(path)]
-    return spark.read.parquet(*filter(None, (latest_version(spark, batch) for batch in batches)))
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a fresh folder of the shared storage and read it back.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import activity
 from retentio.sources.schemas import USER_LOGS
-from retentio.sources.sinks import read_batches, store_batch
+from retentio.streaming.batches import GROUP, read_batches, run_to_end
 
 
 def log_stream(spark: SparkSession, data_dir: str, pattern: str = "user_logs*.parquet",
@@ -20,24 +20,14 @@ def log_stream(spark: SparkSession, data_dir: str, pattern: str = "user_logs*.pa
     )
 
 
-def run_rollup_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str) -> DataFrame:
+def run_rollup_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str, group: int = GROUP) -> DataFrame:
     """Process every available log row and return the rollup of all rows seen so far.
 
-    Each micro-batch is rolled up on its own and stored below ``table_path``; the partials are
-    merged when they are read, so a batch costs no more when many users are known already, and
-    rows that arrive late count in full. Progress lives in ``checkpoint``; a restarted run
-    resumes from it without counting any row twice or missing one.
+    Each micro-batch is rolled up on its own and stored below ``table_path``, and every ``group``
+    partials are merged into a larger one. A batch costs no more when many users are known
+    already, a read merges few partials, and rows that arrive late count in full. A restarted run
+    resumes from ``checkpoint`` without counting any row twice or missing one.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store_batch(activity.rollup(activity.clean_logs(batch)), table_path, batch_id)
-
-    query = (
-        log_stream(spark, data_dir)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_to_end(log_stream(spark, data_dir), table_path, checkpoint, group=group, merge=activity.merge_rollups,
+               partial=lambda batch: activity.rollup(activity.clean_logs(batch)))
     return activity.with_rates(activity.merge_rollups(read_batches(spark, table_path)))

@@ -4,9 +4,12 @@ import datetime as dt
 import os
 import shutil
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from retentio.operators.drift import feature_drift
 from retentio.plans import campaign, current, features, models
 from retentio.sources.predictions import load_predictions
 
@@ -26,6 +29,34 @@ def test_current_subscribers_are_scored_once_as_of_the_latest_payment(spark, dat
     assert ((rows["prob_churn"] >= 0.30) == (rows["flagged_0_30"] == 1)).all()
 
 
+def test_every_subscriber_moves_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    moves = current.segment_migration(spark, data_dir).toPandas()
+    later = current.score_current_subscribers(spark, data_dir).toPandas()
+    earlier = current.score_current_subscribers(spark, data_dir, "2016-12-31").toPandas()
+    for side, prob, scores in (("from_segment", "avg_prob_before", earlier), ("to_segment", "avg_prob_after", later)):
+        known = moves[moves[side].notna()]
+        assert known.groupby(side)["n_users"].sum().to_dict() == scores.groupby("segment").size().to_dict()
+        assert (known[prob] * known["n_users"]).sum() == pytest.approx(scores["prob_churn"].sum())
+        assert moves.loc[moves[side].isna(), prob].isna().all()
+    assert moves["n_users"].sum() == len(set(earlier["msno"]) | set(later["msno"]))
+
+
+def test_drift_is_the_largest_gap_of_the_distributions(spark):
+    rng = np.random.default_rng(4)
+    before = pd.DataFrame({"a": [1.0, 2, 3, 4] * 50, "b": rng.normal(size=200), "c": -1.0})
+    now = pd.DataFrame({"a": [3.0, 4, 5, 6] * 75, "b": rng.normal(0.5, 2, size=300), "c": -1.0})
+    rows = {r["feature"]: r for r in feature_drift(spark.createDataFrame(before), spark.createDataFrame(now), ["a", "b", "c"]).collect()}
+    for name in "abc":
+        x = np.concatenate([before[name], now[name]]).round(6)
+        shares = [(np.sort(g[name].round(6))[None, :] <= x[:, None]).mean(axis=1) for g in (before, now)]
+        assert rows[name]["max_gap"] == pytest.approx(np.abs(shares[0] - shares[1]).max())
+        assert (rows[name]["mean_before"], rows[name]["mean_now"]) == pytest.approx((before[name].mean(), now[name].mean()))
+    assert rows["a"]["max_gap"] == pytest.approx(0.5)
+    empty = feature_drift(spark.createDataFrame(before), spark.createDataFrame(now).limit(0), ["a", "b"]).collect()
+    assert [tuple(r) for r in empty] == [("a", None, None, None), ("b", None, None, None)]
+
+
 def test_fitted_segments_cover_the_matrix(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     rows = campaign.churn_by_fitted_segment(spark, data_dir).toPandas()

@@ -13,15 +13,20 @@ def month_of(day: str) -> F.Column:
     return F.trunc(day, "month")
 
 
-def monthly_changes(intervals: DataFrame) -> DataFrame:
-    """How many users became active, came back and left in each month that has such a change.
+def active_months(intervals: DataFrame) -> DataFrame:
+    """The unbroken runs of months, from ``start`` to before ``end``, in which each user is active.
 
-    A user is active in a month with at least one day of a ``[start, end)`` membership. Each user's
-    active months are merged into unbroken runs, so a membership of many years is still one row.
+    A user is active in a month with at least one day of a ``[start, end)`` membership. A membership
+    of many years is still one row.
     """
     months = intervals.where(F.col("end") > F.col("start")).select(
         "msno", month_of("start").alias("start"), F.add_months(F.trunc(F.date_sub("end", 1), "month"), 1).alias("end"))
-    runs = merge_intervals(months).withColumn(
+    return merge_intervals(months)
+
+
+def monthly_changes(intervals: DataFrame) -> DataFrame:
+    """How many users became active, came back and left in each month that has such a change."""
+    runs = active_months(intervals).withColumn(
         "first", F.row_number().over(Window.partitionBy("msno").orderBy("start")) == 1)
     changes = runs.select(F.explode(F.array(
         F.struct(F.col("start").alias("month"), F.when(F.col("first"), "new").otherwise("returned").alias("change")),

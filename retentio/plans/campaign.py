@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import reports, value
 from retentio.plans.inputs import COHORT_CTE, EXPECTED_MONTHS_SQL, SUMMARY_CTE, cohort_scores, raw, store
-from retentio.plans.segments import segment_subscribers
+from retentio.plans.segments import fitted_segments
 from retentio.plans.value import segment_summary
 
 
@@ -68,7 +68,7 @@ def churn_by_fitted_segment(spark: SparkSession, data_dir: str, threshold: float
     """Churn rate and campaign return per fitted behavioural segment, to compare with the
     renewal cohorts. Every user scores the churn rate of their segment, so one row per segment
     is valued instead of one per user."""
-    rates = segment_subscribers(spark, data_dir).groupBy("segment", "segment_name").agg(
+    rates = fitted_segments(spark, data_dir).groupBy("segment", "segment_name").agg(
         F.count(F.lit(1)).alias("n_users"), F.avg("is_churn").alias("churn_rate"))
     flagged = F.when(F.col("churn_rate") >= threshold, F.col("n_users")).otherwise(0)
     summary = value.project_ltv(rates, prob_col="churn_rate").withColumn("n_flagged", flagged).withColumnRenamed(

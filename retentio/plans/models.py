@@ -12,6 +12,7 @@ from retentio.operators.matrix import BEHAVIOURAL_FEATURES, FULL_FEATURES
 from retentio.operators.sampling import stratified_split
 from retentio.plans.features import feature_matrix
 from retentio.plans.inputs import delivery, state_root, store
+from retentio.plans.segments import fitted_segments, segment_subscribers
 from retentio.session import scratch_path
 from retentio.sources.schemas import SUBSCRIBER_TABLES
 from retentio.sources.sinks import latest_version, materialize, new_version, read_table
@@ -118,18 +119,15 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame | None = None) -> DataFrame:
     """Score test users with both stored models and store the prediction table with
-    segment, label and the 0.30 risk flag. ``matrix`` is a stored feature matrix to
-    start from; by default it is built from the raw tables."""
-    from retentio.plans.segments import segment_subscribers
+    segment, label and the 0.30 risk flag. With ``matrix``, a stored feature matrix, the users are
+    clustered anew; without, it is built from the raw tables and their stored segments are used."""
     models = stored_models(spark, data_dir)
-    if matrix is None:
-        matrix = store(spark, data_dir, feature_matrix(spark, data_dir), "feature_matrix")
     test = split_matrix(spark, data_dir, matrix).where(F.col("split") == "test")
     b, f = models["behavioral"], models["full"]
     scored = churn_model.churn_probability(b.model, test, b.features, out="prob_churn_behavioral")
     scored = churn_model.churn_probability(f.model, scored, f.features, out="prob_churn_full")
-    segs = segment_subscribers(spark, data_dir, matrix).select("msno", "segment", "segment_name")
-    out = scored.join(segs, "msno", "left").select(
+    segs = fitted_segments(spark, data_dir) if matrix is None else segment_subscribers(spark, data_dir, matrix)
+    out = scored.join(segs.drop("is_churn"), "msno", "left").select(
         "msno", "segment", "segment_name", "is_churn", "prob_churn_behavioral", "prob_churn_full",
         F.when(F.col("prob_churn_full") >= 0.30, 1).otherwise(0).alias("flagged_0_30"),
     )

@@ -13,12 +13,14 @@ from retentio.operators.cohorts import NO_PAYMENT, attach_segment_names
 from retentio.operators.matrix import CLUSTERING_FEATURES
 from retentio.operators.sampling import uniform_sample
 from retentio.plans.features import feature_matrix
-from retentio.plans.inputs import cohort_scores, raw, state_root, store
+from retentio.plans.inputs import cohort_scores, delivery, raw, state_root, store
 from retentio.session import ensure_checkpoint_dir
+from retentio.sources.schemas import SUBSCRIBER_TABLES
 from retentio.sources.sinks import latest_version, materialize, read_table
 
 FEATURES = list(CLUSTERING_FEATURES)
 N_SEGMENTS = 8
+SEGMENT_COLUMNS = ("msno", "is_churn", "segment", "segment_name")
 SILHOUETTE_SAMPLE = 10_000
 
 
@@ -126,8 +128,20 @@ def segment_subscribers(spark: SparkSession, data_dir: str, matrix: DataFrame |
     held_out = matrix.where(F.col("has_no_transactions") == 1).select("msno", F.lit(NO_PAYMENT).alias("segment"))
     segments = labelled.select("msno", F.col("segment").cast("int")).unionByName(held_out)
     named = attach_segment_names(matrix.join(segments, "msno"), raw(spark, data_dir, "segment_names"))
-    stored = store(spark, data_dir, named, "segmented_matrix")
-    return stored.select("msno", "is_churn", "segment", "segment_name")
+    return store(spark, data_dir, named, _segments_name(spark, data_dir)).select(*SEGMENT_COLUMNS)
+
+
+def _segments_name(spark: SparkSession, data_dir: str) -> str:
+    return f"segmented_matrix/{delivery(spark, data_dir, *SUBSCRIBER_TABLES)}"
+
+
+def fitted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments that :func:`segment_subscribers` stored for the present tables; it runs first
+    when they have none."""
+    stored = state_root(spark, _segments_name(spark, data_dir), data_dir)
+    if latest_version(spark, stored) is None:
+        return segment_subscribers(spark, data_dir)
+    return read_table(spark, stored).select(*SEGMENT_COLUMNS)
 
 
 def stored_segmentation(spark: SparkSession, data_dir: str) -> tuple[seg.ScalerStats, list[list[float]]]:

@@ -103,6 +103,9 @@ def fingerprint_links(classes: DataFrame, max_bits: int = 3) -> DataFrame:
 
     ``classes`` has one row per distinct fingerprint, so the pairs are bounded by the words
     within ``max_bits`` of a fingerprint, whatever number of documents share them.
+
+    Both sides are sorted and merged. Spark estimates them by the small file of ``classes``, of
+    which they are many times the size, and would broadcast one.
     """
     homes = anchored(classes, 1).where(
         # The home anchor is the one within a single bit.
@@ -112,7 +115,7 @@ def fingerprint_links(classes: DataFrame, max_bits: int = 3) -> DataFrame:
     visits = anchored(classes, 1 + max_bits // 2)
     return (
         homes.select("anchor", F.col("fp").alias("fp_a"), F.col("first_id").alias("a"))
-        .join(visits.select("anchor", F.col("fp").alias("fp_b"), F.col("first_id").alias("b")), "anchor")
+        .join(visits.select("anchor", F.col("fp").alias("fp_b"), F.col("first_id").alias("b")).hint("merge"), "anchor")
         .where((F.col("fp_a") < F.col("fp_b"))
                & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_bits))
         .select("a", "b")
@@ -134,9 +137,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     classes = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
     links = fingerprint_links(classes.where("first_id IS NOT NULL"), max_bits)
     components = connected_components(links)
-    named = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+    named = classes.join(components.withColumnRenamed("node", "first_id").hint("merge"), "first_id", "left").select(
         "fp", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(named, "fp").select(
+    return prints.join(named.hint("merge"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -150,4 +153,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     groups = simhash_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
     # Numbers rise with the id, so the smallest one of a group is the row to keep.
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("document.*")

@@ -16,7 +16,7 @@ from retentio.llm.neighbours import nearest_neighbours
 from retentio.llm.packing import pack, plan_packing
 from retentio.llm.passage_dedup import remove_repeated_passages
 from retentio.llm.piece_ids import decode_documents, default_model, encode_documents, processor
-from retentio.llm.simhash import drop_near_duplicates, simhash, simhash_groups
+from retentio.llm.simhash import drop_near_duplicates, fingerprint_links, simhash, simhash_groups
 from retentio.llm.tokens import byte_bpe, default_vocabulary, encode, token_pieces
 from retentio.llm.toxicity import fit_toxicity, score_toxicity
 from retentio.llm.warc import read_records, write_archives
@@ -48,6 +48,16 @@ def test_components_match_brute_force(spark):
     assert all(found.get(i, i) == expected[i] for i in range(300))
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprints_are_never_broadcast(spark, docs, tmp_path):
+    spark.range(50).selectExpr("id AS fp", "id AS first_id").write.parquet(str(tmp_path / "classes"))
+    plans = [fingerprint_links(spark.read.parquet(str(tmp_path / "classes"))), simhash_groups(docs), drop_near_duplicates(docs)]
+    assert not [plan for plan in map(_plan, plans) if "Broadcast" in plan]
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     rows = simhash_groups(docs).collect()
     assert len(rows) == docs.count()

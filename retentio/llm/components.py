@@ -34,11 +34,12 @@ def _hook(links: DataFrame, both_ways: bool) -> DataFrame:
     """Point the neighbours of every node at the smallest node among them and itself.
 
     ``links`` runs from the larger node ``a`` to the smaller ``b``. With ``both_ways`` only
-    larger neighbours are moved; otherwise a node and its smaller neighbours are.
+    larger neighbours are moved; otherwise a node and its smaller neighbours are. Links are merged,
+    not broadcast: their columns compress so well that a small file can hold very many.
     """
     near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else links
     least = near.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    moved = near.join(least, "a")
+    moved = near.join(least.hint("merge"), "a")
     if both_ways:
         pairs = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

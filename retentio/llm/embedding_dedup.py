@@ -165,7 +165,7 @@ def _groups(embeddings: DataFrame, min_cosine: float, cell_rows: int, sample_row
     components = connected_components(found.select(F.col("first_id").alias("a"), F.col("joined_to").alias("b")))
     named = (
         classes.join(links, "first_id", "left")
-        .join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
+        .join(components.withColumnRenamed("node", "first_id").hint("merge"), "first_id", "left")
         .select("label", "embedding", (F.coalesce("n_links", F.lit(0)) + F.col("members") - 1).alias("n_links"),
                 F.coalesce("component", "first_id").alias("component_id"))
     )

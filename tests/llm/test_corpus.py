@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retentio.llm.chat import ChatTemplate, format_turns, transcript_digests
-from retentio.llm.components import connected_components, merge_labels
+from retentio.llm.components import _hook, connected_components, merge_labels
 from retentio.llm.embedding_dedup import embedding_groups
 from retentio.llm.html_text import extract_main_text, main_text
 from retentio.llm.neighbours import nearest_neighbours
@@ -52,6 +52,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_links_are_never_broadcast_while_components_are_sought(spark, tmp_path):
+    spark.range(50).selectExpr("id + 1 AS a", "id AS b").write.parquet(str(tmp_path / "links"))
+    links = spark.read.parquet(str(tmp_path / "links"))
+    assert "Broadcast" not in _plan(_hook(_hook(links, True), False))
+
+
 def test_fingerprints_are_never_broadcast(spark, docs, tmp_path):
     spark.range(50).selectExpr("id AS fp", "id AS first_id").write.parquet(str(tmp_path / "classes"))
     plans = [fingerprint_links(spark.read.parquet(str(tmp_path / "classes"))), simhash_groups(docs), drop_near_duplicates(docs)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.plans.inputs import PAYMENTS_CTE, state_root
 from retentio.streaming.activity import run_rollup_stream
+from retentio.streaming.batches import BATCH_BYTES
 from retentio.streaming.payments import run_auto_renew_stream, run_dedupe_stream
 
 
@@ -24,7 +25,7 @@ def stream_transaction_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_renew_switched_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subscribers who have switched auto-renew off, while payments arrive as a stream."""
     root = state_root(spark, "auto_renew_stream", data_dir)
-    return run_auto_renew_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
+    return run_auto_renew_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", batch_bytes=BATCH_BYTES)
 
 
 # Reference SQL (DuckDB): each payment is numbered in its user's history.

@@ -5,11 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from retentio.sources.sinks import latest_version, new_version
 
 #: How many partials of a level are merged into one of the next.
 GROUP = 8
+#: Bytes of files that a job takes into one micro-batch.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, schema: StructType, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """Rows of the Parquet files below ``path`` as a stream, in the order in which the files arrived.
+
+    A micro-batch takes files up to ``batch_bytes``, and at least one. Its fixed cost, a commit of every
+    state partition and a stored partial, then arises per volume, not per file. Without
+    ``batch_bytes`` each file is a micro-batch of its own.
+    """
+    reader = spark.readStream.schema(schema)
+    limited = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader.option("maxFilesPerTrigger", 1)
+    return limited.parquet(path)
 
 
 def _folder(root: str, first: int, last: int) -> str:

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from retentio.operators import activity, renewals
 from retentio.operators.transactions import merge_extracts
+from retentio.plans import streams
+from retentio.plans.inputs import state_root
 from retentio.plans.streams import AUTO_RENEW_SWITCHED_OFF_SQL
 from retentio.sources.raw import read_raw
 from retentio.streaming.activity import run_rollup_stream
@@ -106,3 +108,12 @@ def test_auto_renew_list_in_any_batching_with_repeats_and_a_stop(spark, data_roo
     assert out.count() > 0
     assert not check_against_sql(out, odd, AUTO_RENEW_SWITCHED_OFF_SQL)
     assert spark.conf.get(STATE_STORE, None) == before
+
+
+@pytest.mark.parametrize("job, table, folder", [
+    (streams.auto_renew_switched_off, "transactions_v1", "auto_renew_stream"),
+])
+def test_small_files_share_a_batch(spark, data_root, tmp_path, job, table, folder):
+    _deal(read_raw(spark, os.path.join(data_root, "odd"), table), tmp_path, 4)
+    assert job(spark, str(tmp_path)).count() > 0
+    assert len(batch_folders(spark, f"{state_root(spark, folder, str(tmp_path))}/table")) == 1

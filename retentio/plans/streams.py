@@ -19,7 +19,7 @@ def stream_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transaction_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a deduplicated, date-parsed payment history current from a stream."""
     root = state_root(spark, "payment_history_stream", data_dir)
-    return run_dedupe_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
+    return run_dedupe_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", batch_bytes=BATCH_BYTES)
 
 
 def auto_renew_switched_off(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from retentio.streaming.payments import run_auto_renew_stream, run_dedupe_stream
 def stream_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user activity rollup current while log rows arrive as a stream."""
     root = state_root(spark, "activity_rollup_stream", data_dir)
-    return run_rollup_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
+    return run_rollup_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", batch_bytes=BATCH_BYTES)
 
 
 def stream_transaction_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,7 @@ def test_auto_renew_list_in_any_batching_with_repeats_and_a_stop(spark, data_roo
 @pytest.mark.parametrize("job, table, folder", [
     (streams.auto_renew_switched_off, "transactions_v1", "auto_renew_stream"),
     (streams.stream_transaction_dedupe, "transactions_v1", "payment_history_stream"),
+    (streams.stream_activity_rollup, "user_logs", "activity_rollup_stream"),
 ])
 def test_small_files_share_a_batch(spark, data_root, tmp_path, job, table, folder):
     _deal(read_raw(spark, os.path.join(data_root, "odd"), table), tmp_path, 4)

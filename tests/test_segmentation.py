@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,19 @@ def test_every_user_is_scored_within_the_error(spark, sample_size):
     assert got["silhouette"].iloc[-1] == 0
 
 
+def test_silhouettes_are_worked_out_in_small_blocks():
+    rng = np.random.default_rng(3)
+    clusters = [(label, 9000, rng.normal(size=5), 5.0, rng.normal(size=(4096, 5))) for label in (0, 1)]
+    points, labels = rng.normal(size=(200, 5)), rng.integers(0, 2, 200)
+    tracemalloc.start()
+    blocks = seg._silhouettes_in_blocks(points, labels, clusters)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 << 20  # All 200 points at once need several arrays of 6.5 MB.
+    whole = seg._silhouettes_of(points, labels, clusters)
+    assert all((blocks[name] == whole[name]).all() for name in whole)
+
+
 def test_silhouettes_of_equal_points_and_of_one_cluster(spark):
     same = spark.createDataFrame([(f"u{i}", i % 2, 0.1) for i in range(50)], "msno string, segment int, x double")
     for sample_size in (10, 100):

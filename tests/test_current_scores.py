@@ -75,6 +75,7 @@ def test_older_predictions_get_the_current_name(spark, out_dir):
 def test_new_data_is_scored_with_the_stored_models(spark, data_root, tmp_path, monkeypatch):
     data_dir = tmp_path / "tables"
     shutil.copytree(os.path.join(data_root, "sf0.001"), data_dir, copy_function=shutil.copyfile)
+    os.chmod(data_dir, 0o755)  # The copy of a read-only folder is read-only as well.
     monkeypatch.setitem(models.MODELS, "full", (models.MODELS["full"][0], 5))  # a short training
     monkeypatch.setitem(models.MODELS, "behavioral", (models.MODELS["behavioral"][0], 5))
     before = current.score_current_subscribers(spark, str(data_dir)).toPandas()

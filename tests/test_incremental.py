@@ -16,7 +16,7 @@ def _inbox(data_root, tmp_path):
     inbox = tmp_path / "tables"
     inbox.mkdir()
     for name in ("user_logs", "user_logs_v2"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), inbox / f"{name}.parquet")
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), inbox / f"{name}.parquet")
     return str(inbox)
 
 
@@ -54,7 +54,7 @@ def test_upsert_merges_each_batch_once(spark, data_root, tmp_path):
 def test_third_batch_merges_after_a_stop(spark, data_root, tmp_path):
     data_dir = _inbox(data_root, tmp_path)
     features.upsert_activity_rollup(spark, data_dir)
-    shutil.copy(os.path.join(data_dir, "user_logs_v2.parquet"), os.path.join(data_dir, "user_logs_v3.parquet"))
+    shutil.copyfile(os.path.join(data_dir, "user_logs_v2.parquet"), os.path.join(data_dir, "user_logs_v3.parquet"))
     # A stop after the rollup, before the list of its batches: that version must not count.
     root = state_root(spark, "activity_rollup_store", data_dir).replace("file:", "")
     os.makedirs(os.path.join(root, "99999999999999999999-stopped", "rollup"))
@@ -79,7 +79,7 @@ def test_extracts_may_have_any_name_and_be_corrected(spark, data_root, tmp_path)
     data_dir = _inbox(data_root, tmp_path)
     extract = os.path.join(data_dir, "2017-04.parquet")
     for source in ("user_logs_v2", "user_logs"):  # the second one corrects the first
-        shutil.copy(os.path.join(data_dir, f"{source}.parquet"), extract)
+        shutil.copyfile(os.path.join(data_dir, f"{source}.parquet"), extract)
         os.utime(extract, ns=(1, 1 if source == "user_logs" else 2_000_000_000))
         out = features.upsert_activity_rollup(spark, data_dir, batch="2017-04")
         logs = read_raw(spark, data_dir, "user_logs").unionByName(read_raw(spark, data_dir, source))

@@ -60,6 +60,14 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert out[7]["silhouette"] == 0.0
 
 
+def test_silhouette_is_exact_when_blocks_grow(spark, monkeypatch):
+    monkeypatch.setattr(seg, "MOST_SMALL_BLOCKS", 3)  # otherwise each point would be sent to 30 blocks
+    frame, columns, expected = _scattered(spark, 240)
+    rows = {r["segment"]: r for r in seg.silhouette(frame, columns, block_size=8).collect()}
+    assert rows[None]["silhouette"] == pytest.approx(expected.mean(), abs=1e-7)
+    assert rows[None]["n_points"] == 240 and rows[7]["silhouette"] == 0.0
+
+
 def _scattered(spark, n):
     """Three overlapping clusters with long tails, a repeated point and a cluster of one."""
     rng = np.random.default_rng(8)

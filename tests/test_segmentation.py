@@ -60,6 +60,19 @@ def test_silhouette_matches_brute_force_across_blocks(spark):
     assert out[7]["silhouette"] == 0.0
 
 
+def test_clusterings_that_share_products_keep_their_own_sums():
+    x = np.random.default_rng(5).normal(size=(200, 4))
+    columns, centres = [0, 2, 3], [x[:3, [0, 2, 3]], x[[4, 4, 9, 7], :][:, [0, 2, 3]]]  # one centre twice
+    got, row = seg.cluster_sums(x, columns, centres), 0
+    for group in centres:
+        squares = ((x[:, None, columns] - group) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        for number in range(len(group)):
+            mine = nearest == number
+            assert np.allclose(got[row], [mine.sum(), squares[mine, number].sum(), *x[mine].sum(axis=0)])
+            row += 1
+
+
 def test_silhouette_is_exact_when_blocks_grow(spark, monkeypatch):
     monkeypatch.setattr(seg, "MOST_SMALL_BLOCKS", 3)  # otherwise each point would be sent to 30 blocks
     frame, columns, expected = _scattered(spark, 240)

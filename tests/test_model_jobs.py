@@ -2,11 +2,14 @@
 recomputation from the stored models' scores, and reloaded models agree."""
 
 import os
+import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from retentio.operators import churn_model
+from retentio.plans import features as features_plan
 from retentio.plans import models, segments
 
 
@@ -78,3 +81,22 @@ def test_importance_and_attributions_rank_every_feature(spark, data_root):
     mean = users.assign(size=users["contribution"].abs()).groupby("feature")["size"].mean()
     assert set(summary.index) == set(models.MODELS["full"][0])
     assert np.allclose(summary["mean_abs_contribution"], mean[summary.index])
+
+
+@pytest.mark.parametrize("job", ["score_subscribers", "compare_models", "attribution_summary"])
+def test_a_run_on_new_tables_builds_the_matrix_once(spark, data_root, tmp_path, monkeypatch, job):
+    for name, (features, _) in models.MODELS.items():
+        monkeypatch.setitem(models.MODELS, name, (features, 2))  # a short training
+    data_dir = str(tmp_path / "tables")  # no models or segments are stored for this folder
+    shutil.copytree(os.path.join(data_root, "sf0.001"), data_dir, copy_function=shutil.copyfile)
+    os.chmod(data_dir, 0o755)  # The copy of a read-only folder is read-only as well.
+    built = []
+
+    def build(*args):
+        built.append(args)
+        return features_plan.feature_matrix(*args)
+
+    for module in (models, segments):
+        monkeypatch.setattr(module, "feature_matrix", build)
+    assert getattr(models, job)(spark, data_dir).count() > 0
+    assert len(built) == 1

@@ -2,6 +2,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from retentio.operators import segmentation as seg
@@ -143,6 +144,21 @@ def test_kmeans_recovers_planted_clusters_and_is_a_fixed_point(spark):
         assert np.allclose(pts[assigned == g].mean(axis=0), final[g])
 
 
+def test_kmeans_starts_keep_their_vectors_while_they_run(spark, monkeypatch):
+    levels = []
+
+    class Watched(seg.KMeans):
+        def fit(self, dataset):
+            levels.append(dataset.storageLevel)
+            return super().fit(dataset)
+
+    monkeypatch.setattr(seg, "KMeans", Watched)
+    df = spark.createDataFrame([(f"u{i}", float(i % 7), float(i % 5)) for i in range(60)], "msno string, x double, y double")
+    seg.kmeans_segments(df, ["x", "y"], k=3, n_init=2)
+    # MLlib only stores the vectors of a dataset that is not stored already.
+    assert levels == [StorageLevel.NONE] * 2
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(200, 4)) @ np.array([[3, 0, 0, 0], [1, 2, 0, 0], [0, 0, 1, 0], [0, 0, 0, 0.5]])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import churn_model
 from retentio.plans import features as features_plan
-from retentio.plans import models, segments
+from retentio.plans import current, models, segments
 
 
 def _auc(scores, labels):
@@ -83,7 +83,8 @@ def test_importance_and_attributions_rank_every_feature(spark, data_root):
     assert np.allclose(summary["mean_abs_contribution"], mean[summary.index])
 
 
-@pytest.mark.parametrize("job", ["score_subscribers", "compare_models", "attribution_summary"])
+@pytest.mark.parametrize("job", ["score_subscribers", "compare_models", "attribution_summary", "score_current_subscribers",
+                                 "segment_migration"])
 def test_a_run_on_new_tables_builds_the_matrix_once(spark, data_root, tmp_path, monkeypatch, job):
     for name, (features, _) in models.MODELS.items():
         monkeypatch.setitem(models.MODELS, name, (features, 2))  # a short training
@@ -98,5 +99,6 @@ def test_a_run_on_new_tables_builds_the_matrix_once(spark, data_root, tmp_path,
 
     for module in (models, segments):
         monkeypatch.setattr(module, "feature_matrix", build)
-    assert getattr(models, job)(spark, data_dir).count() > 0
+    plan = models if hasattr(models, job) else current
+    assert getattr(plan, job)(spark, data_dir).count() > 0
     assert len(built) == 1
